@@ -14,13 +14,13 @@ def strict_date(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(c, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def whole_years(start: Column, end: Column) -> Column:
     """Whole years from ``start`` to ``end``, truncated toward zero
     (2000-02-29 to 2023-02-28 is 22)."""
-    return F.timestampdiff("YEAR", start, end)
+    return F.timestamp_diff("YEAR", start, end)
 
 
 def round_money(c: Column, scale: int = 2) -> Column:

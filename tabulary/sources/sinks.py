@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,25 @@ def commit_batches(spark: SparkSession, root: str, batch_id: str | int,
     append_batch(marker.drop("batch_id"), f"{root}/_commits", batch_id)
 
 
-def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Rows of table ``name`` from committed batches only."""
-    commits = spark.read.parquet(f"{root}/_commits").select("batch_id").distinct()
-    rows = spark.read.parquet(f"{root}/{name}")
-    return rows.join(F.broadcast(commits), "batch_id", "left_semi").drop("batch_id")
+def read_committed(spark: SparkSession, root: str, name: str, batch_id: str | None = None,
+                   keep_batch: bool = False) -> DataFrame:
+    """Rows of table ``name`` from committed batches only (one batch if given).
+
+    The commit list has one row per batch, so broadcasting it is bounded by
+    the number of batches, not by the data.
+    """
+    commits = spark.read.parquet(f"{root}/_commits").select(F.col("batch_id").cast("string")).distinct()
+    rows = spark.read.parquet(f"{root}/{name}").withColumn("batch_id", F.col("batch_id").cast("string"))
+    if batch_id is not None:
+        rows = rows.filter(F.col("batch_id") == str(batch_id))
+    rows = rows.join(F.broadcast(commits), "batch_id", "left_semi")
+    return rows if keep_batch else rows.drop("batch_id")
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
