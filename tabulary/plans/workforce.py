@@ -194,11 +194,14 @@ def best_project_workers(logs: DataFrame, employees: DataFrame, k: int = 3) -> D
 
 
 def _salary(hours: Column, rate: Column) -> Column:
-    h = hours.cast("decimal(20,0)")
-    r = rate.cast("decimal(20,0)")
-    base = F.when(h <= OVERTIME_THRESHOLD_HOURS, h * r).otherwise(
-        OVERTIME_THRESHOLD_HOURS * r + (h - OVERTIME_THRESHOLD_HOURS) * r * F.lit(OVERTIME_FACTOR).cast("decimal(3,2)"))
-    return base.cast("decimal(38,2)")
+    # Each branch is cast on its own: a CASE over decimal(38,0) and decimal(38,2)
+    # would widen to a type without the fraction.
+    h = hours.cast("decimal(18,0)")
+    r = rate.cast("decimal(18,0)")
+    regular = (h * r).cast("decimal(38,2)")
+    overtime = (OVERTIME_THRESHOLD_HOURS * r
+                + (h - OVERTIME_THRESHOLD_HOURS) * r * F.lit(OVERTIME_FACTOR).cast("decimal(3,2)")).cast("decimal(38,2)")
+    return F.when(h <= OVERTIME_THRESHOLD_HOURS, regular).otherwise(overtime)
 
 
 def _payable(logs: DataFrame) -> DataFrame:
