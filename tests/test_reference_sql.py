@@ -9,6 +9,7 @@ import tabulary.plans
 from tabulary.plans import cafe, delivery, statements, workforce
 from tabulary.streaming import jobs as streams
 from tests.compare import duck, same_rows
+from tests.conftest import data_dir
 
 SQL_DIR = Path(tabulary.plans.__file__).parent / "sql"
 MODULES = [cafe, workforce, delivery, statements, streams]
@@ -22,11 +23,13 @@ def job_for(name: str):
     raise LookupError(name)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
-def test_matches_reference_sql(spark, sf001, name):
-    df = job_for(name)(spark, sf001)
+def test_matches_reference_sql(spark, name, tables):
+    root = str(data_dir() / tables)
+    df = job_for(name)(spark, root)
     got = df.collect()
-    cur = duck(sf001).execute((SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"))
+    cur = duck(root).execute((SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"))
     cols = [d[0] for d in cur.description]
     want = cur.fetchall()
     assert df.columns == cols
