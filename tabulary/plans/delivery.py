@@ -63,9 +63,14 @@ def paid_order_ids(statuses: DataFrame) -> DataFrame:
 
 
 def latest_status_rows(statuses: DataFrame) -> DataFrame:
-    """Status rows at their order's latest time (ties and repeats kept)."""
-    w = Window.partitionBy("order_id").orderBy(F.col("status_dt").desc())
-    return statuses.withColumn("_r", F.rank().over(w)).filter(F.col("_r") == 1).drop("_r")
+    """Status rows at their order's latest time (ties and repeats kept).
+
+    The per-order maximum is a map-side combined aggregate, joined back on
+    (order_id, status_dt); unlike a window, an order with very many rows is
+    never sorted in one task, and adaptive execution can split it in the join.
+    """
+    latest = statuses.groupBy("order_id").agg(F.max("status_dt").alias("status_dt"))
+    return statuses.join(latest, ["order_id", "status_dt"], "left_semi")
 
 
 def current_order_status(statuses: DataFrame) -> DataFrame:
@@ -667,11 +672,9 @@ def age_group_preferences_job(spark, root, as_of="2021-10-01", out_dir: str | No
     """Write the day's rows into the summary table's report_date partition
     (other dates untouched) and return that partition."""
     out = out_dir or job_dir(spark, "age_group_preferences", root)
-    rows = age_group_preferences(*_preference_inputs(spark, root), as_of)
+    rows = age_group_preferences(*_preference_inputs(spark, root), as_of).persist()
     overwrite_partitions(rows, out, ["report_date"])
-    report = _d(as_of) - dt.timedelta(days=1)
-    return spark.read.parquet(out).filter(F.col("report_date") == F.lit(report)).select(
-        F.col("report_date").cast("date"), "age_group", "spicy_percentage", "fish_percentage", "meat_percentage")
+    return rows  # at most one row per age band; kept in memory, not re-listed
 
 
 def age_group_preferences_backfill_job(spark, root, from_date="2021-04-02", to_date="2022-01-01",
@@ -679,11 +682,9 @@ def age_group_preferences_backfill_job(spark, root, from_date="2021-04-02", to_d
     """Rebuild the summary for every day of the range; only those days'
     partitions are replaced."""
     out = out_dir or job_dir(spark, "age_group_preferences", root)
-    rows = age_group_preferences_backfill(*_preference_inputs(spark, root), from_date, to_date)
+    rows = age_group_preferences_backfill(*_preference_inputs(spark, root), from_date, to_date).persist()
     overwrite_partitions(rows, out, ["report_date"])
-    lo, hi = _d(from_date) - dt.timedelta(days=1), _d(to_date) - dt.timedelta(days=1)
-    return spark.read.parquet(out).filter(F.col("report_date").between(F.lit(lo), F.lit(hi))).select(
-        F.col("report_date").cast("date"), "age_group", "spicy_percentage", "fish_percentage", "meat_percentage")
+    return rows  # at most days x bands rows; kept in memory, not re-listed
 
 
 def user_actions_job(spark, root, visitor: str | None = None):
