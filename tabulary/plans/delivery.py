@@ -316,18 +316,24 @@ def age_band(age: Column) -> Column:
 
 # ---------------------------------------------------------------- age-band preferences
 
-def _dish_lines(orders: DataFrame, users: DataFrame, items: DataFrame, dishes: DataFrame,
-                before: Column | None) -> DataFrame:
-    """Joined order lines (order, user, dish) with the buyer's birth date and
-    the dish flags, pre-aggregated per (order, item) to shrink later joins."""
+def _order_line_counts(orders: DataFrame, users: DataFrame, items: DataFrame, dishes: DataFrame,
+                       before: Column | None) -> DataFrame:
+    """Per order: its buyer's birth date, its time, and how many of its lines
+    name a known dish, and how many of those are spicy, fish or meat.
+
+    Lines are counted per order straight after the dish lookup (a map-side
+    combined aggregate), so the joins with orders and users carry one row
+    per order instead of one per line.
+    """
+    flags = dishes.select(F.col("object_id").alias("item"), "spicy", "fish", "meat")
+    per_order = items.select("order_id", "item").join(flags, "item").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(_flag_lines(f)).alias(f) for f in ("spicy", "fish", "meat")])
     o = orders.select("order_id", "user_id", "order_dt")
     if before is not None:
         o = o.filter(F.col("order_dt") < before)
     u = users_with_birth_date(users).select("user_id", "birth_date")
-    per_item = items.groupBy("order_id", "item").agg(F.count(F.lit(1)).alias("lines"))
-    flags = dishes.select(F.col("object_id").alias("item"), "spicy", "fish", "meat")
-    return (per_item.join(flags, "item").join(o, "order_id").join(u, "user_id")
-                    .select("order_id", "birth_date", "order_dt", "lines", "spicy", "fish", "meat"))
+    return (per_order.join(o, "order_id").join(u, "user_id")
+                     .select("order_id", "birth_date", "order_dt", "lines", "spicy", "fish", "meat"))
 
 
 def _shares(n: Column, k: Column) -> Column:
@@ -335,7 +341,7 @@ def _shares(n: Column, k: Column) -> Column:
 
 
 def _flag_lines(flag: str) -> Column:
-    return F.when(F.col(flag) == 1, F.col("lines")).otherwise(0)
+    return F.when(F.col(flag) == 1, 1).otherwise(0)
 
 
 def age_group_preferences(orders: DataFrame, users: DataFrame, items: DataFrame, dishes: DataFrame,
@@ -343,10 +349,10 @@ def age_group_preferences(orders: DataFrame, users: DataFrame, items: DataFrame,
     """Share of order lines that are spicy, fish or meat per age band, over
     orders before ``as_of``, ages at ``as_of``, labelled the day before."""
     day = _d(as_of)
-    lines = _dish_lines(orders, users, items, dishes, _midnight(day))
-    banded = lines.withColumn("age_group", age_band(whole_years(F.col("birth_date"), F.lit(day))))
+    per_order = _order_line_counts(orders, users, items, dishes, _midnight(day))
+    banded = per_order.withColumn("age_group", age_band(whole_years(F.col("birth_date"), F.lit(day))))
     agg = banded.groupBy("age_group").agg(
-        F.sum("lines").alias("n"), *[F.sum(_flag_lines(f)).alias(f) for f in ("spicy", "fish", "meat")])
+        F.sum("lines").alias("n"), *[F.sum(f).alias(f) for f in ("spicy", "fish", "meat")])
     return agg.select(F.lit(day - dt.timedelta(days=1)).alias("report_date"), "age_group",
                       *[_shares(F.col("n"), F.col(f)).alias(f"{f}_percentage") for f in ("spicy", "fish", "meat")])
 
@@ -371,9 +377,9 @@ def age_group_preferences_backfill(orders: DataFrame, users: DataFrame, items: D
     totals.  The work is one aggregation of the lines, not one per day.
     """
     start, end = _d(from_date), _d(to_date)
-    lines = _dish_lines(orders, users, items, dishes, _midnight(end))
-    cohorts = lines.groupBy("birth_date", F.date_add(F.to_date("order_dt"), 1).alias("first_as_of")).agg(
-        F.sum("lines").alias("n"), *[F.sum(_flag_lines(f)).alias(f) for f in ("spicy", "fish", "meat")])
+    per_order = _order_line_counts(orders, users, items, dishes, _midnight(end))
+    cohorts = per_order.groupBy("birth_date", F.date_add(F.to_date("order_dt"), 1).alias("first_as_of")).agg(
+        F.sum("lines").alias("n"), *[F.sum(f).alias(f) for f in ("spicy", "fish", "meat")])
     b = F.col("birth_date")
     far_past, far_future = F.lit(start), F.lit(end)  # spans are clipped to the range anyway
     t21, t31, t41 = (_band_threshold(b, y) for y in (21, 31, 41))
@@ -407,6 +413,40 @@ def age_group_preferences_backfill(orders: DataFrame, users: DataFrame, items: D
         *[_shares(F.col("n"), F.col(f)).alias(f"{f}_percentage") for f in ("spicy", "fish", "meat")])
 
 
+def delivery_times_by_city(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per calendar day and city: delivered orders and the mean and longest
+    minutes from order time to the first 'delivered' status.
+
+    The first delivery time is a per-order minimum (map-side combined), so
+    the join with orders carries one row per delivered order.
+    """
+    delivered = statuses.filter(F.col("status_id") == STATUS_DELIVERED) \
+                        .groupBy("order_id").agg(F.min("status_dt").alias("delivered_at"))
+    j = orders.filter(F.col("city_id").isNotNull()).select("order_id", "order_dt", "city_id") \
+              .join(delivered, "order_id")
+    minutes = (F.unix_micros(F.col("delivered_at").cast("timestamp"))
+               - F.unix_micros(F.col("order_dt").cast("timestamp"))) / 60e6
+    return j.groupBy(F.to_date("order_dt").alias("order_date"), "city_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.avg(minutes).alias("avg_minutes"),
+        F.max(minutes).alias("max_minutes"))
+
+
+# Funnel stages of the site activity log, in order.
+FUNNEL_STAGES = ("view_menu", "add_to_cart", "checkout", "payment")
+
+
+def daily_funnel(logs: DataFrame) -> DataFrame:
+    """Per day: distinct visitors reaching each funnel stage.
+
+    Distinct (day, stage, visitor) triples are formed first, so a visitor
+    with very many events (a crawler) collapses map-side.
+    """
+    seen = logs.filter(F.col("event").isin(*FUNNEL_STAGES)) \
+               .select(F.to_date("datetime").alias("day"), "event", "visitor_uuid").distinct()
+    return seen.groupBy("day").agg(*[F.count_if(F.col("event") == st).alias(f"{st}_visitors")
+                                     for st in FUNNEL_STAGES])
+
+
 # ---------------------------------------------------------------- activity log
 
 def user_actions(logs: DataFrame, visitor: str) -> DataFrame:
@@ -687,6 +727,14 @@ def age_group_preferences_backfill_job(spark, root, from_date="2021-04-02", to_d
     return rows  # at most days x bands rows; kept in memory, not re-listed
 
 
+def delivery_times_by_city_job(spark, root):
+    return delivery_times_by_city(_t(spark, root, "food_orders"), _t(spark, root, "order_statuses"))
+
+
+def daily_funnel_job(spark, root):
+    return daily_funnel(_t(spark, root, "user_logs"))
+
+
 def user_actions_job(spark, root, visitor: str | None = None):
     logs = _t(spark, root, "user_logs")
     visitor = visitor or busiest(logs.select("visitor_uuid"), "visitor_uuid")
