@@ -83,18 +83,22 @@ def managers(reports: DataFrame) -> DataFrame:
     return pairs.select(stable_uuid("name", "phone").alias("manager_uuid"), "name", "phone")
 
 
-def manager_tenure(reports: DataFrame) -> DataFrame:
-    """First and last report date of each manager at each restaurant (stints merged)."""
+def manager_tenure(reports: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """First and last report date of each manager at each restaurant (stints merged).
+
+    ``names`` (column cafe_name) may pass restaurant names already computed."""
+    names = restaurant_names(reports) if names is None else names
     rows = reports.filter(F.col("manager").isNotNull() & F.col("manager_phone").isNotNull()) \
-                  .join(restaurant_names(reports), "cafe_name", "left_semi")
+                  .join(names, "cafe_name", "left_semi")
     return rows.groupBy(F.col("cafe_name").alias("restaurant_name"),
                         F.col("manager").alias("manager_name"), "manager_phone") \
                .agg(F.min("report_date").alias("start_date"), F.max("report_date").alias("end_date"))
 
 
-def _sales_keys(reports: DataFrame) -> DataFrame:
+def _sales_keys(reports: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    names = restaurant_names(reports) if names is None else names
     cand = reports.filter(F.col("cafe_name").isNotNull() & F.col("report_date").isNotNull()) \
-                  .join(restaurant_names(reports), "cafe_name", "left_semi")
+                  .join(names, "cafe_name", "left_semi")
     return cand.groupBy("report_date", "cafe_name").agg(
         F.min("avg_check").alias("lo"), F.max("avg_check").alias("hi"),
         F.count("avg_check").alias("filled"), F.count(F.lit(1)).alias("n"))
@@ -104,19 +108,20 @@ def _consistent() -> F.Column:
     return (F.col("filled") == 0) | ((F.col("filled") == F.col("n")) & (F.col("lo") == F.col("hi")))
 
 
-def fact_sales(reports: DataFrame) -> DataFrame:
+def fact_sales(reports: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Daily sales per restaurant; keys with conflicting checks are left out."""
-    return _sales_keys(reports).filter(_consistent()).select(
+    return _sales_keys(reports, names).filter(_consistent()).select(
         F.col("report_date").alias("date"), F.col("cafe_name").alias("restaurant_name"),
         F.col("lo").alias("avg_check"))
 
 
-def rejected_sales_rows(reports: DataFrame) -> DataFrame:
+def rejected_sales_rows(reports: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Report rows kept out of the sales fact, with the reason."""
-    names = restaurant_names(reports).withColumn("_known", F.lit(True))
-    conflicts = _sales_keys(reports).filter(~_consistent()) \
+    names = restaurant_names(reports) if names is None else names
+    conflicts = _sales_keys(reports, names).filter(~_consistent()) \
         .select("report_date", "cafe_name", F.lit(True).alias("_conflict"))
-    tagged = reports.join(names, "cafe_name", "left").join(conflicts, ["report_date", "cafe_name"], "left")
+    tagged = reports.join(names.withColumn("_known", F.lit(True)), "cafe_name", "left") \
+                    .join(conflicts, ["report_date", "cafe_name"], "left")
     reason = (F.when(F.col("cafe_name").isNull(), "null_cafe_name")
                .when(F.col("_known").isNull(), "unknown_restaurant")
                .when(F.col("report_date").isNull(), "null_report_date")
@@ -275,12 +280,13 @@ def cafe_chain_load_job(spark: SparkSession, root: str, out_dir: str | None = No
     out = out_dir or job_dir(spark, "cafe_chain", root)
     reports = _reports(spark, root)
     menus = read_table(spark, root, "cafe_menus")
-    names = restaurant_names(reports)
-    rest = write_snapshot(attach_menus(restaurants(reports), menu_documents(menus, names)), f"{out}/restaurants")
+    derived = restaurant_names(reports)
+    rest = write_snapshot(attach_menus(restaurants(reports), menu_documents(menus, derived)), f"{out}/restaurants")
+    names = rest.select(F.col("name").alias("cafe_name"))  # read back: later tables reuse it
     write_snapshot(managers(reports), f"{out}/managers")
-    write_snapshot(manager_tenure(reports), f"{out}/restaurant_manager_work_dates")
-    write_snapshot(fact_sales(reports), f"{out}/sales")
-    write_snapshot(rejected_sales_rows(reports), f"{out}/rejected_report_rows")
+    write_snapshot(manager_tenure(reports, names), f"{out}/restaurant_manager_work_dates")
+    write_snapshot(fact_sales(reports, names), f"{out}/sales")
+    write_snapshot(rejected_sales_rows(reports, names), f"{out}/rejected_report_rows")
     write_snapshot(rejected_menus(menus, names), f"{out}/rejected_menus")
     return rest
 
