@@ -1,4 +1,4 @@
-"""Small column helpers: strict dates, rounding, stable ids, null-safe ordering."""
+"""Small column helpers: strict dates, whole years, rounding, exact means, stable ids."""
 
 from __future__ import annotations
 
@@ -39,12 +39,3 @@ def stable_uuid(*parts: Column | str) -> Column:
     h = F.md5(F.concat_ws("\u001f", *cols))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
-
-
-def desc_nulls_first(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col.desc_nulls_first()
-
-
-def year_start(year: int) -> Column:
-    return F.make_date(F.lit(year), F.lit(1), F.lit(1))

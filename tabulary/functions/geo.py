@@ -85,10 +85,4 @@ def ecef(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
     return x, y, z
 
 
-def ecef_np(lon, lat):
-    phi, lam = np.radians(lat), np.radians(lon)
-    n = WGS84_A / np.sqrt(1 - WGS84_E2 * np.sin(phi) ** 2)
-    return n * np.cos(phi) * np.cos(lam), n * np.cos(phi) * np.sin(lam), n * (1 - WGS84_E2) * np.sin(phi)
-
-
 EARTH_SPAN_M = 2 * WGS84_A * math.pi

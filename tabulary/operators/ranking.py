@@ -32,19 +32,3 @@ def rows_at_extremes(df: DataFrame, value_col: str, maximum: bool = True,
     if minimum:
         cond = cond | (F.col(value_col) == F.col("_min"))
     return df.crossJoin(F.broadcast(ext)).filter(cond).drop("_max", "_min")
-
-
-def first_by(order: list[Column], *value_cols: str) -> Column:
-    """Aggregate: the struct of ``value_cols`` from the row smallest under ``order``.
-
-    ``order`` holds sort keys already shaped for ascending comparison
-    (negate or flag columns for descending / nulls-last).  Runs as a
-    partial (map-side) aggregate, so hot groups are pre-combined.
-    """
-    keys = [o.alias(f"_k{i}") for i, o in enumerate(order)]
-    return F.min(F.struct(*keys, *[F.col(c) for c in value_cols]))
-
-
-def nulls_last_key(c: Column) -> Column:
-    """Sort key placing NULL after every value in ascending order."""
-    return c.isNull()

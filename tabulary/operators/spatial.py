@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.geo import EARTH_SPAN_M, ecef, geodesic_distance
+from tabulary.functions.geo import EARTH_SPAN_M, ecef, geodesic_distance, haversine
 
 Ring = Sequence[tuple[float, float]]
 
@@ -42,7 +42,25 @@ def _zero_distance_pairs(points: DataFrame) -> DataFrame:
     return second.select("name_1", "name_2", "group_key", F.lit(0.0).alias("distance"))
 
 
-def _distance_bound(points: DataFrame, start_side: float) -> float | None:
+def _distance(metric: str):
+    """Distance expression for a metric: WGS84 geodesic (vectorised UDF) or
+    haversine on a sphere of mean radius (pure expression)."""
+    if metric == "geodesic":
+        return lambda lon1, lat1, lon2, lat2: geodesic_distance(lon1, lat1, lon2, lat2)
+    if metric == "haversine":
+        return lambda lon1, lat1, lon2, lat2: haversine(F.col(lon1) if isinstance(lon1, str) else lon1,
+                                                        F.col(lat1) if isinstance(lat1, str) else lat1,
+                                                        F.col(lon2) if isinstance(lon2, str) else lon2,
+                                                        F.col(lat2) if isinstance(lat2, str) else lat2)
+    raise ValueError(f"unknown metric {metric!r}")
+
+
+# Cell side over the distance bound: chords on the ellipsoid never exceed its
+# geodesics; a sphere of mean radius can be up to ~0.11% shorter than them.
+CELL_MARGIN = {"geodesic": 1e-6, "haversine": 1e-2}
+
+
+def _distance_bound(points: DataFrame, start_side: float, metric: str = "geodesic") -> float | None:
     """An upper bound on the closest same-group distance, from real pairs that
     share a cell; the cell grows until some cell holds two points."""
     side = start_side
@@ -53,7 +71,7 @@ def _distance_bound(points: DataFrame, start_side: float) -> float | None:
                                F.min(F.struct("lon", "lat")).alias("p"),
                                F.max(F.struct("lon", "lat")).alias("q"))
                           .filter(F.col("n") >= 2))
-        best = per_cell.select(geodesic_distance(F.col("p.lon"), F.col("p.lat"),
+        best = per_cell.select(_distance(metric)(F.col("p.lon"), F.col("p.lat"),
                                                  F.col("q.lon"), F.col("q.lat")).alias("d")) \
                        .agg(F.min("d")).first()[0]
         if best is not None:
@@ -62,12 +80,13 @@ def _distance_bound(points: DataFrame, start_side: float) -> float | None:
     return None
 
 
-def closest_pair(points: DataFrame, start_side: float = 1000.0) -> DataFrame:
+def closest_pair(points: DataFrame, start_side: float = 1000.0, metric: str = "geodesic") -> DataFrame:
     """The nearest pair of differently named points of one group.
 
     ``points`` has columns name, group_key, lon, lat (degrees); names are
     unique.  Returns at most one row (name_1 < name_2, group_key, distance
-    in metres); ties go to the smaller name_1, then name_2.
+    in metres); ties go to the smaller name_1, then name_2.  ``metric`` is
+    "geodesic" (WGS84) or "haversine" (sphere, pure expression).
     """
     spark = points.sparkSession
     pts = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("name").isNotNull())
@@ -75,10 +94,10 @@ def closest_pair(points: DataFrame, start_side: float = 1000.0) -> DataFrame:
     if zero.take(1):
         return zero
     # No two names share a point, so each distinct location is one restaurant.
-    bound = _distance_bound(pts, start_side)
+    bound = _distance_bound(pts, start_side, metric)
     if bound is None:
         return spark.createDataFrame([], PAIR_SCHEMA)
-    side = max(bound * (1 + 1e-6), 0.01)
+    side = max(bound * (1 + CELL_MARGIN[metric]), 0.01)
     keyed = pts.select("name", "group_key", "lon", "lat", *_cells(side))
     offsets = spark.createDataFrame([(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)],
                                     "dx int, dy int, dz int")
@@ -92,7 +111,7 @@ def closest_pair(points: DataFrame, start_side: float = 1000.0) -> DataFrame:
     cand = (probe.join(build, ["group_key", "cx", "cy", "cz"])
                  .filter(F.col("name_1") < F.col("name_2")))
     dist = cand.select("name_1", "name_2", "group_key",
-                       geodesic_distance("lon_1", "lat_1", "lon_2", "lat_2").alias("distance"))
+                       _distance(metric)("lon_1", "lat_1", "lon_2", "lat_2").alias("distance"))
     return dist.orderBy("distance", "name_1", "name_2").limit(1)
 
 

@@ -3,7 +3,6 @@
 import itertools
 import random
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from tabulary.functions.geo import vincenty_np
@@ -44,6 +43,21 @@ def test_closest_pair_matches_brute_force(spark):
         assert (got[0].name_1, got[0].name_2) == (a, b) and abs(got[0].distance - d) < 1e-6
 
 
+def test_closest_pair_haversine_mode(spark):
+    import math
+    rng = random.Random(11)
+    pts = [(f"h{i:03d}", "g", 37.3 + rng.random() * 0.6, 55.5 + rng.random() * 0.4) for i in range(80)]
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[3]), math.radians(b[3])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b[2] - a[2]) / 2) ** 2
+        return 2 * 6371008.8 * math.asin(min(1.0, math.sqrt(h)))
+    want = min((hav(a, b), a[0], b[0]) for a, b in itertools.combinations(pts, 2))
+    got = closest_pair(spark.createDataFrame(pts, "name string, group_key string, lon double, lat double"),
+                       metric="haversine").first()
+    assert (got.name_1, got.name_2) == (want[1], want[2]) and abs(got.distance - want[0]) < 1e-6
+
+
 def test_closest_pair_empty_when_no_group_has_two(spark):
     df = spark.createDataFrame([("a", "x", 1.0, 1.0), ("b", "y", 1.0, 1.0)], "name string, group_key string, lon double, lat double")
     assert closest_pair(df).collect() == []
@@ -87,4 +101,3 @@ def test_fold_matches_plain_loop(spark):
 def test_next_rate_rounds_half_up():
     assert next_rate(1001, 50, 500) == 1502  # 1501.5
     assert next_rate(520, -10, 500) == 500
-    assert np.isnan(float("nan"))
