@@ -35,9 +35,17 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
+                         num_tasks: int | None = None) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for.
+
+    Rows are hash-partitioned on the partition columns into ``num_tasks``
+    writers (default: the cluster's parallelism), so each partition value is
+    one file and the files are written in parallel.  An explicit count keeps
+    adaptive execution from merging a small result into a single writer.
+    """
+    n = num_tasks or df.sparkSession.sparkContext.defaultParallelism
+    (df.repartition(n, *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
