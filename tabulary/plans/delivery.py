@@ -424,8 +424,7 @@ def delivery_times_by_city(orders: DataFrame, statuses: DataFrame) -> DataFrame:
                         .groupBy("order_id").agg(F.min("status_dt").alias("delivered_at"))
     j = orders.filter(F.col("city_id").isNotNull()).select("order_id", "order_dt", "city_id") \
               .join(delivered, "order_id")
-    minutes = (F.unix_micros(F.col("delivered_at").cast("timestamp"))
-               - F.unix_micros(F.col("order_dt").cast("timestamp"))) / 60e6
+    minutes = F.timestamp_diff("MICROSECOND", F.col("order_dt"), F.col("delivered_at")) / 60e6
     return j.groupBy(F.to_date("order_dt").alias("order_date"), "city_id").agg(
         F.count(F.lit(1)).alias("delivered_orders"), F.avg(minutes).alias("avg_minutes"),
         F.max(minutes).alias("max_minutes"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabulary.functions.columns import stable_uuid
 from tabulary.operators.folds import fold_rate_changes
 from tabulary.operators.ranking import top_k_per_group
+from tabulary.operators.tables import update_from
 from tabulary.sources.sinks import commit_batches, job_dir, read_committed, write_snapshot
 from tabulary.sources.tables import read_table
 
@@ -58,11 +59,9 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame,
     ids change nothing.
     """
     folded = fold_rate_changes(employees.select(F.col("id").alias("employee_id"), "rate"), changes, floor)
-    finals = folded.filter("is_last").select(F.col("employee_id").alias("id"),
-                                             F.col("rate").alias("_new"), F.lit(True).alias("_hit"))
-    new = employees.join(finals, "id", "left").select(
-        "id", "name", F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("rate")).cast("int").alias("rate"))
-    return new, folded
+    finals = folded.filter("is_last").select(F.col("employee_id").alias("id"), "rate")
+    new = update_from(employees, finals, ["id"], {"rate": "rate"})
+    return new.select("id", "name", F.col("rate").cast("int")), folded
 
 
 def rate_history_rows(folded: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -105,6 +104,16 @@ def capture_rate_history(indexed: DataFrame, as_of: dt.date | str) -> DataFrame:
     return first.unionByName(second).withColumn("from_date", _date(as_of))
 
 
+def diff_rate_history(old: DataFrame, new: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """History rows from two employee snapshots, as a row trigger records them:
+    one per inserted employee and per employee whose rate changed
+    (NULL-safe); deleted employees record nothing."""
+    before = old.select("id", F.col("rate").alias("_old"), F.lit(True).alias("_existed"))
+    j = new.select("id", "rate").join(before, "id", "left")
+    changed = F.col("_existed").isNull() | ~F.col("rate").eqNullSafe(F.col("_old"))
+    return j.filter(changed).select(F.col("id").alias("employee_id"), "rate", _date(as_of).alias("from_date"))
+
+
 def seed_rate_history(employees: DataFrame, from_date: dt.date | str = "2020-12-26") -> tuple[DataFrame, DataFrame]:
     """Initial history (id, employee_id, rate, from_date) for employees with a
     rate, and the employees skipped for a NULL rate."""
@@ -133,11 +142,8 @@ def close_projects(projects: DataFrame, requests: DataFrame) -> tuple[DataFrame,
                 .when(F.col("_active") & (F.col("pos") == F.col("_first")), "closed")
                 .otherwise("already_closed"))
     outcomes = r.select("pos", "project_id", outcome.alias("outcome"))
-    closed = outcomes.filter(F.col("outcome") == "closed").select(F.col("project_id").alias("id"),
-                                                                    F.lit(True).alias("_closed"))
-    new = projects.join(closed, "id", "left").withColumn(
-        "is_active", F.when(F.col("_closed"), F.lit(False)).otherwise(F.col("is_active"))).drop("_closed")
-    return outcomes, new
+    closed = outcomes.filter(F.col("outcome") == "closed").select(F.col("project_id").alias("id"))
+    return outcomes, update_from(projects, closed, ["id"], {"is_active": F.lit(False)})
 
 
 def project_bonus(projects: DataFrame, logs: DataFrame, outcomes: DataFrame,

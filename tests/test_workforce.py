@@ -114,3 +114,10 @@ def test_best_workers_merge_namesakes(spark):
                          ("e", "p", d, None, False, False)])
     got = [(r.employee_name, r.total_work_hours) for r in wf.best_project_workers(logs, emp).collect()]
     assert got == [("Alpha", None), ("Same", 10), ("Other", 9)]
+
+
+def test_snapshot_diff_history(spark):
+    old = spark.createDataFrame([("a", "A", 600), ("b", "B", 600), ("c", "C", None), ("gone", "G", 1)], EMP_SCHEMA)
+    new = spark.createDataFrame([("a", "A", 600), ("b", "B", 700), ("c", "C", 800), ("n", "N", 900)], EMP_SCHEMA)
+    got = sorted((r.employee_id, r.rate) for r in wf.diff_rate_history(old, new, "2024-01-15").collect())
+    assert got == [("b", 700), ("c", 800), ("n", 900)]
