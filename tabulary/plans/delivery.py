@@ -42,9 +42,15 @@ def _ts(value: dt.datetime | str) -> dt.datetime:
     return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
 
 
+def wall_clock(value: dt.datetime | str) -> Column:
+    """A timestamp_ntz literal.  Built from text, so neither the Python
+    process's nor the session's time zone can shift it."""
+    return F.lit(_ts(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _midnight(day: dt.date | str) -> Column:
     d = _d(day)
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    return wall_clock(dt.datetime(d.year, d.month, d.day))
 
 
 # ---------------------------------------------------------------- defaults
@@ -119,8 +125,8 @@ def cities_by_sales(orders: DataFrame, from_ts: dt.datetime | str = "2021-06-01
                     to_ts: dt.datetime | str = "2021-06-02 00:00:00") -> DataFrame:
     """Cities ranked by revenue of orders in [from_ts, to_ts).  The ranking
     window runs over the per-city aggregate, one row per city."""
-    rows = orders.filter((F.col("order_dt") >= F.lit(_ts(from_ts)).cast("timestamp_ntz"))
-                         & (F.col("order_dt") < F.lit(_ts(to_ts)).cast("timestamp_ntz"))
+    rows = orders.filter((F.col("order_dt") >= wall_clock(from_ts))
+                         & (F.col("order_dt") < wall_clock(to_ts))
                          & F.col("city_id").isNotNull())
     totals = rows.groupBy("city_id").agg(_money_sum("final_cost").alias("total"))
     w = Window.orderBy(F.col("total").desc(), "city_id")
@@ -574,7 +580,7 @@ def number_new_orders(orders: DataFrame, new_orders: DataFrame) -> DataFrame:
 def payment_rows(requests: DataFrame, as_of: dt.datetime | str, first_payment_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """(payments, paid status rows) for requests (order_id, payment_sum), in
     order_id order, all stamped with one timestamp."""
-    ts = F.lit(_ts(as_of)).cast("timestamp_ntz")
+    ts = wall_clock(as_of)
     numbered = dense_index(requests, ["order_id"], "payment_id", first_payment_id)
     payments = numbered.select("payment_id", "order_id", F.col("payment_sum").cast("decimal(18,2)"),
                                ts.alias("payment_timestamp"))
