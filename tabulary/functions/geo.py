@@ -3,8 +3,6 @@ and Earth-centred coordinates for grid keys."""
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -84,5 +82,3 @@ def ecef(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
     z = n * (1 - WGS84_E2) * F.sin(phi)
     return x, y, z
 
-
-EARTH_SPAN_M = 2 * WGS84_A * math.pi

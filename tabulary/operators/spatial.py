@@ -1,9 +1,10 @@
 """Spatial joins without a spatial library: grid-cell equi joins plus exact tests.
 
 * :func:`closest_pair` finds the nearest pair of same-group points on the
-  WGS84 ellipsoid.  An upper bound ``d`` comes from real pairs sharing a
-  coarse cell; points are then keyed by Earth-centred cells of side ``d``
-  and joined with the 27 neighbouring cells.  A straight-line chord never
+  WGS84 ellipsoid.  An upper bound ``d`` comes from a real pair sharing a
+  cell of the finest nested grid level where any cell holds two points;
+  points are then keyed by Earth-centred cells of side ``d`` and joined
+  with the 27 neighbouring cells.  A straight-line chord never
   exceeds its geodesic, so no pair closer than ``d`` is missed.  The
   spheroid distance runs on candidates only, in a vectorised pandas UDF.
 * :func:`points_in_polygons` explodes each polygon's bounding box into
@@ -19,17 +20,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulary.functions.geo import EARTH_SPAN_M, ecef, geodesic_distance, haversine
+from tabulary.functions.geo import ecef, geodesic_distance, haversine
 
 Ring = Sequence[tuple[float, float]]
 
 PAIR_SCHEMA = "name_1 string, name_2 string, group_key string, distance double"
 
 
+# Earth-centred coordinates are shifted by this much (metres) so they are
+# positive; grid level j has cells of side 2 ** (TOP_LEVEL_EXP - j) metres,
+# so every level nests inside the one above and level 0 is a single cell.
+ECEF_SHIFT = 8.0e6
+TOP_LEVEL_EXP = 24
+FINEST_LEVEL = 31
+
+
 def _cells(side: float):
     x, y, z = ecef(F.col("lon"), F.col("lat"))
-    s = F.lit(float(side))
-    return (F.floor(x / s).alias("cx"), F.floor(y / s).alias("cy"), F.floor(z / s).alias("cz"))
+    s, o = F.lit(float(side)), F.lit(ECEF_SHIFT)
+    return (F.floor((x + o) / s).alias("cx"), F.floor((y + o) / s).alias("cy"), F.floor((z + o) / s).alias("cz"))
+
+
+def _level_side(level: int) -> float:
+    return float(2.0 ** (TOP_LEVEL_EXP - level))
 
 
 def _zero_distance_pairs(points: DataFrame) -> DataFrame:
@@ -60,27 +73,41 @@ def _distance(metric: str):
 CELL_MARGIN = {"geodesic": 1e-6, "haversine": 1e-2}
 
 
-def _distance_bound(points: DataFrame, start_side: float, metric: str = "geodesic") -> float | None:
-    """An upper bound on the closest same-group distance, from real pairs that
-    share a cell; the cell grows until some cell holds two points."""
-    side = start_side
-    while side <= 4 * EARTH_SPAN_M:
-        per_cell = (points.select("group_key", "lon", "lat", *_cells(side))
-                          .groupBy("group_key", "cx", "cy", "cz")
-                          .agg(F.count(F.lit(1)).alias("n"),
-                               F.min(F.struct("lon", "lat")).alias("p"),
-                               F.max(F.struct("lon", "lat")).alias("q"))
-                          .filter(F.col("n") >= 2))
-        best = per_cell.select(_distance(metric)(F.col("p.lon"), F.col("p.lat"),
-                                                 F.col("q.lon"), F.col("q.lat")).alias("d")) \
-                       .agg(F.min("d")).first()[0]
-        if best is not None:
-            return float(best)
-        side *= 8
-    return None
-
-
-def closest_pair(points: DataFrame, start_side: float = 1000.0, metric: str = "geodesic") -> DataFrame:
+def _shared_cells(points: DataFrame, level: int) -> DataFrame:
+    """Cells of ``level`` holding two or more points of one group, with the
+    smallest and largest point of each (a real pair inside the cell)."""
+    return (points.select("group_key", "lon", "lat", *_cells(_level_side(level)))
+                  .groupBy("group_key", "cx", "cy", "cz")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("lon", "lat")).alias("p"),
+                       F.max(F.struct("lon", "lat")).alias("q"))
+                  .filter(F.col("n") >= 2))
+
+
+def _distance_bound(points: DataFrame, metric: str = "geodesic") -> float | None:
+    """An upper bound on the closest same-group distance, tight enough that a
+    cell of that side holds a bounded number of points.
+
+    Binary search finds the finest nested grid level at which some cell
+    still holds two points of a group (each probe is one aggregation).  One
+    level finer, every cell holds at most one point per group, so a cell of
+    side ``bound`` (at most the diagonal of a level cell) spans at most a
+    few dozen finer cells, hence points.  Returns None when no group has
+    two points.
+    """
+    if not _shared_cells(points, 0).take(1):
+        return None
+    lo, hi = 0, FINEST_LEVEL + 1  # level lo shares a cell; level hi is beyond the finest
+    while hi - lo > 1:
+        mid = (lo + hi) // 2
+        if _shared_cells(points, mid).take(1):
+            lo = mid
+        else:
+            hi = mid
+    dist = _distance(metric)(F.col("p.lon"), F.col("p.lat"), F.col("q.lon"), F.col("q.lat"))
+    return float(_shared_cells(points, lo).select(dist.alias("d")).agg(F.min("d")).first()[0])
+
+
+def closest_pair(points: DataFrame, metric: str = "geodesic") -> DataFrame:
     """The nearest pair of differently named points of one group.
 
     ``points`` has columns name, group_key, lon, lat (degrees); names are
@@ -94,7 +121,8 @@ def closest_pair(points: DataFrame, start_side: float = 1000.0, metric: str = "g
     if zero.take(1):
         return zero
     # No two names share a point, so each distinct location is one restaurant.
-    bound = _distance_bound(pts, start_side, metric)
+    distinct = pts.select("group_key", "lon", "lat").distinct()
+    bound = _distance_bound(distinct, metric)
     if bound is None:
         return spark.createDataFrame([], PAIR_SCHEMA)
     side = max(bound * (1 + CELL_MARGIN[metric]), 0.01)

@@ -43,6 +43,17 @@ def test_closest_pair_matches_brute_force(spark):
         assert (got[0].name_1, got[0].name_2) == (a, b) and abs(got[0].distance - d) < 1e-6
 
 
+def test_closest_pair_dense_cluster(spark):
+    rng = random.Random(5)
+    pts = [(f"c{i:03d}", "g", 37.6 + rng.random() * 1e-4, 55.7 + rng.random() * 1e-4) for i in range(120)]
+    pts += [(f"s{i:03d}", "g", 30 + rng.random() * 20, 50 + rng.random() * 10) for i in range(40)]
+    pts += [("far1", "h", -170.0, -80.0), ("far2", "h", 170.0, 80.0)]
+    df = spark.createDataFrame(pts, "name string, group_key string, lon double, lat double")
+    got = closest_pair(df).first()
+    d, a, b = brute_closest(pts)
+    assert (got.name_1, got.name_2) == (a, b) and abs(got.distance - d) < 1e-6
+
+
 def test_closest_pair_haversine_mode(spark):
     import math
     rng = random.Random(11)
