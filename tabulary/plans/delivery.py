@@ -494,6 +494,29 @@ def partition_user_logs(logs: DataFrame, path: str) -> DataFrame:
     return written.groupBy(F.col("quarter").cast("string").alias("quarter")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def quarters_between(start: dt.datetime, end: dt.datetime) -> list[str]:
+    """Quarter labels (yyyy'q'n) of every quarter that [start, end) touches."""
+    labels, y, q = [], start.year, (start.month - 1) // 3 + 1
+    last = (end - dt.timedelta(microseconds=1))
+    while (y, q) <= (last.year, (last.month - 1) // 3 + 1):
+        labels.append(f"{y}q{q}")
+        y, q = (y + 1, 1) if q == 4 else (y, q + 1)
+    return labels
+
+
+def read_logs_between(spark: SparkSession, path: str, from_ts: dt.datetime | str,
+                      to_ts: dt.datetime | str) -> DataFrame:
+    """Rows of the quarter layout with from_ts <= datetime < to_ts.
+
+    The quarter predicate is derived from the range, so only the partitions
+    of the quarters it touches are listed and read.
+    """
+    start, end = _ts(from_ts), _ts(to_ts)
+    logs = spark.read.parquet(path).withColumn("quarter", F.col("quarter").cast("string"))
+    return logs.filter(F.col("quarter").isin(quarters_between(start, end))
+                       & (F.col("datetime") >= wall_clock(start)) & (F.col("datetime") < wall_clock(end)))
+
+
 # ---------------------------------------------------------------- quality reports
 
 def _multiplicity(df: DataFrame) -> DataFrame:

@@ -65,3 +65,16 @@ def test_results_ignore_partitioning(spark, sf001, name):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert one == many
+
+
+def test_quarter_layout_prunes_partitions(spark, sf001, tmp_path):
+    import datetime as dt
+    path = str(tmp_path / "logs")
+    delivery.partition_user_logs(delivery._t(spark, sf001, "user_logs"), path).collect()
+    assert delivery.quarters_between(dt.datetime(2021, 6, 15), dt.datetime(2021, 7, 2)) == ["2021q2", "2021q3"]
+    df = delivery.read_logs_between(spark, path, "2021-06-15 00:00:00", "2021-07-02 00:00:00")
+    plan = plan_of(df)
+    assert "PartitionFilters" in plan and "2021q4" not in plan.split("PartitionFilters")[1].splitlines()[0]
+    raw = delivery._t(spark, sf001, "user_logs")
+    want = raw.filter("datetime >= '2021-06-15' and datetime < '2021-07-02'").count()
+    assert df.count() == want
