@@ -84,7 +84,7 @@ def constraint_violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The table is aggregated once into distinct rows with their multiplicity;
     every rule reads that aggregate.  unique counts rows sharing a key,
     not_null and in_set count offending rows (in_set ignores NULLs),
-    foreign_key counts rows whose non-null key is missing from the reference.
+    foreign_key counts rows whose non-null key is missing from the referenced table.
     """
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
     parts = []

@@ -76,10 +76,10 @@ def _raise_pct(rate: Column, pct: int) -> Column:
 def index_salaries(employees: DataFrame, p: int = 5, single_pass: bool = False) -> DataFrame:
     """Rates below the mean rise by p+2 percent, the others by p percent.
 
-    By default two updates run in sequence, as written originally: the
-    second compares the already-raised rates with the old mean, so a rate
-    lifted to or past it is raised twice.  ``single_pass`` decides both
-    raises from the original rate.  The result has id, name, rate, plus
+    By default two updates run in sequence: the second compares the
+    already-raised rates with the old mean, so a rate lifted to or past it
+    is raised twice (the established payroll behaviour).  ``single_pass``
+    decides both raises from the rate before indexing.  The result has id, name, rate, plus
     rate_1 (after the first update) for history capture.
     """
     stats = employees.agg(F.sum("rate").alias("_s"), F.count("rate").alias("_n"))
