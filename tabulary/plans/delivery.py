@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulary.functions.columns import strict_date, whole_years
-from tabulary.operators.intervals import value_on_day
+from tabulary.operators.intervals import interval_overlaps, value_on_day
 from tabulary.operators.numbering import dense_index
 from tabulary.sources.sinks import (commit_batches, has_table, job_dir, overwrite_partitions,
                                     read_committed, write_snapshot)
@@ -560,13 +560,9 @@ def dish_price_violations(dishes: DataFrame, prices: DataFrame) -> DataFrame:
     rows = _multiplicity(prices)
     open_ = F.col("date_end").isNull()
     per_dish = rows.groupBy("dishes_id").agg(F.count_if(open_).alias("open_rows"))
-    valid = rows.filter(open_ | (F.col("date_end") >= F.col("date_begin")))
-    end_key = F.coalesce(F.col("date_end"), F.lit(dt.date(9999, 12, 31)))
-    w = Window.partitionBy("dishes_id").orderBy("date_begin", end_key, "price")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    overlaps = valid.select("dishes_id", (
-        F.coalesce(F.max(end_key).over(earlier) >= F.col("date_begin"), F.lit(False))
-        | F.coalesce(F.lead("date_begin").over(w) <= end_key, F.lit(False))).alias("hit"))
+    valid = rows.filter(open_ | (F.col("date_end") >= F.col("date_begin"))).drop("m")
+    overlaps = interval_overlaps(valid, "dishes_id", "date_begin", "date_end", ["price"]) \
+        .select("dishes_id", F.col("overlaps").alias("hit"))
 
     def rule(df: DataFrame, name: str, n: Column) -> DataFrame:
         return df.groupBy("dishes_id").agg(n.alias("n")).select(F.lit(name).alias("rule"), "dishes_id",

@@ -112,3 +112,22 @@ def test_fold_matches_plain_loop(spark):
 def test_next_rate_rounds_half_up():
     assert next_rate(1001, 50, 500) == 1502  # 1501.5
     assert next_rate(520, -10, 500) == 500
+
+
+def test_interval_overlaps_with_a_key_split_across_partitions(spark):
+    import datetime as dt
+    from tabulary.operators.intervals import interval_overlaps
+    rng = random.Random(2)
+    rows = []
+    for i in range(300):  # one hot key, plus a few small ones
+        key = 1 if i < 240 else rng.randrange(2, 6)
+        b = dt.date(2020, 1, 1) + dt.timedelta(days=rng.randrange(2000))
+        e = None if rng.random() < 0.02 else b + dt.timedelta(days=rng.randrange(0, 3))
+        rows.append((key, float(i), b, e))
+    df = spark.createDataFrame(rows, "k int, v double, b date, e date")
+    got = {(r.k, r.v): r.overlaps for r in interval_overlaps(df, "k", "b", "e", ["v"], num_partitions=7).collect()}
+    far = dt.date(9999, 12, 31)
+    want = {}
+    for k, v, b, e in rows:
+        want[(k, v)] = any(k2 == k and v2 != v and b2 <= (e or far) and b <= (e2 or far) for k2, v2, b2, e2 in rows)
+    assert got == want
