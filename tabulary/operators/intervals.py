@@ -1,4 +1,4 @@
-"""Validity-interval lookups (price on a day)."""
+"""Validity intervals: the value valid on a day, and overlapping intervals per key."""
 
 from __future__ import annotations
 
