@@ -17,6 +17,7 @@ from tabulary.functions.columns import exact_mean, round_money, stable_uuid
 from tabulary.functions.menus import is_json_object, json_map, price_value
 from tabulary.operators.ranking import rows_at_extremes, top_k_per_group
 from tabulary.operators.spatial import closest_pair, points_in_polygons
+from tabulary.operators.tables import update_from
 from tabulary.sources.sinks import job_dir, write_snapshot
 from tabulary.sources.tables import read_table
 
@@ -68,12 +69,15 @@ def rejected_menus(menus: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def attach_menus(rest: DataFrame, docs: DataFrame) -> DataFrame:
-    """Restaurants with their menu documents in ascending text order; [] if none."""
+    """Restaurants with their menu documents in ascending text order; [] if none.
+
+    Every restaurant starts with an empty list, which is then updated from
+    the per-restaurant document lists."""
     per_name = docs.groupBy(F.col("cafe_name").alias("name")) \
                    .agg(F.sort_array(F.collect_list("menu")).alias("menu"))
-    return (rest.join(per_name, "name", "left")
-                .withColumn("menu", F.coalesce("menu", F.array().cast("array<string>")))
-                .select("restaurant_uuid", "name", "restaurant_type", "longitude", "latitude", "menu"))
+    empty = rest.withColumn("menu", F.array().cast("array<string>"))
+    return update_from(empty, per_name, ["name"], {"menu": "menu"}) \
+        .select("restaurant_uuid", "name", "restaurant_type", "longitude", "latitude", "menu")
 
 
 def managers(reports: DataFrame) -> DataFrame:
@@ -291,6 +295,18 @@ def cafe_chain_load_job(spark: SparkSession, root: str, out_dir: str | None = No
     return rest
 
 
+def dim_restaurants_job(spark: SparkSession, root: str) -> DataFrame:
+    """The restaurant dimension alone (id, name, type, point)."""
+    return restaurants(_reports(spark, root))
+
+
+def attach_menus_job(spark: SparkSession, root: str) -> DataFrame:
+    """Restaurants with their valid menu documents attached (nothing written)."""
+    reports = _reports(spark, root)
+    docs = menu_documents(read_table(spark, root, "cafe_menus"), restaurant_names(reports))
+    return attach_menus(restaurants(reports), docs)
+
+
 def dim_managers_job(spark: SparkSession, root: str) -> DataFrame:
     return managers(_reports(spark, root))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabulary.functions.columns import strict_date, whole_years
 from tabulary.operators.intervals import interval_overlaps, value_on_day
 from tabulary.operators.numbering import dense_index
+from tabulary.operators.tables import Rule, constraint_violations
 from tabulary.sources.sinks import (commit_batches, has_table, job_dir, overwrite_partitions,
                                     read_committed, write_snapshot)
 from tabulary.sources.tables import read_table
@@ -584,6 +585,27 @@ def dish_price_violations(dishes: DataFrame, prices: DataFrame) -> DataFrame:
     return out.filter(F.col("n") > 0)
 
 
+# Device types an order may carry.
+DEVICE_TYPES = ("Mobile", "Desktop", "Tablet")
+# Status ids the status log may carry.
+STATUS_IDS = (STATUS_CREATED, STATUS_PAID, STATUS_COOKING, STATUS_DELIVERING, STATUS_DELIVERED, STATUS_CANCELLED)
+
+
+def delivery_constraint_violations(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Declared constraints of the order and status tables checked with the
+    generic rule report: (table, rule, key, n)."""
+    order_rules = [Rule("order_id_unique", "unique", ["order_id"]),
+                   Rule("city_id_not_null", "not_null", ["city_id"]),
+                   Rule("device_type_known", "in_set", ["device_type"], values=list(DEVICE_TYPES))]
+    status_rules = [Rule("status_id_known", "in_set", ["status_id"], values=list(STATUS_IDS)),
+                    Rule("order_exists", "foreign_key", ["order_id"], reference=orders,
+                         reference_columns=["order_id"])]
+    o = constraint_violations(orders.select("order_id", "city_id", "device_type"), order_rules)
+    s = constraint_violations(statuses, status_rules)
+    return o.select(F.lit("food_orders").alias("table"), "*").unionByName(
+        s.select(F.lit("order_statuses").alias("table"), "*"))
+
+
 # ---------------------------------------------------------------- appends
 
 def number_new_orders(orders: DataFrame, new_orders: DataFrame) -> DataFrame:
@@ -796,6 +818,10 @@ def order_integrity_violations_job(spark, root):
                                       _t(spark, root, "app_users"))
 
 
+def delivery_constraint_violations_job(spark, root):
+    return delivery_constraint_violations(_t(spark, root, "food_orders"), _t(spark, root, "order_statuses"))
+
+
 def dish_price_violations_job(spark, root):
     return dish_price_violations(_t(spark, root, "dishes"), _t(spark, root, "dishes_prices"))
 
