@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.functions.geo import ecef, geodesic_distance, haversine
+from tabulary.session import checkpoint_root
 
 Ring = Sequence[tuple[float, float]]
 
@@ -116,11 +117,15 @@ def closest_pair(points: DataFrame, metric: str = "geodesic") -> DataFrame:
     "geodesic" (WGS84) or "haversine" (sphere, pure expression).
     """
     spark = points.sparkSession
-    pts = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("name").isNotNull())
+    pts = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull() & F.col("name").isNotNull()) \
+                .select("name", "group_key", "lon", "lat")
     zero = _zero_distance_pairs(pts).orderBy("name_1", "name_2").limit(1)
     if zero.take(1):
         return zero
     # No two names share a point, so each distinct location is one restaurant.
+    # The bound search scans the points several times: fix them once.
+    checkpoint_root(spark)
+    pts = pts.checkpoint(eager=True)
     distinct = pts.select("group_key", "lon", "lat").distinct()
     bound = _distance_bound(distinct, metric)
     if bound is None:
