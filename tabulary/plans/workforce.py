@@ -18,7 +18,7 @@ from tabulary.operators.folds import fold_rate_changes
 from tabulary.operators.ranking import top_k_per_group
 from tabulary.operators.tables import update_from
 from tabulary.sources.sinks import commit_batches, job_dir, read_committed, write_snapshot
-from tabulary.sources.tables import read_table
+from tabulary.sources.tables import load_typed, read_table
 
 RATE_FLOOR = 500
 BONUS_CAP_HOURS = 16
@@ -49,6 +49,18 @@ def parse_change_list(spark: SparkSession, changes_json: str) -> tuple[DataFrame
     return rows.filter(F.col("employee_id").isNotNull()), bad
 
 
+CHANGE_SCHEMA = "seq bigint, employee_id string, rate_change int"
+
+
+def read_change_list(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Load a large change list stored as JSON lines {seq, employee_id,
+    rate_change}; Spark reads the files in parallel.  Returns (changes,
+    rejected): entries without a sequence number or employee id."""
+    rows = load_typed(spark, path, CHANGE_SCHEMA, "json")
+    ok = F.col("seq").isNotNull() & F.col("employee_id").isNotNull()
+    return rows.filter(ok), rows.filter(~ok).withColumn("reason", F.lit("missing_seq_or_employee_id"))
+
+
 def apply_rate_changes(employees: DataFrame, changes: DataFrame,
                        floor: int = RATE_FLOOR) -> tuple[DataFrame, DataFrame]:
     """Apply percent changes (seq, employee_id, rate_change) in seq order.
@@ -79,8 +91,9 @@ def index_salaries(employees: DataFrame, p: int = 5, single_pass: bool = False)
     By default two updates run in sequence: the second compares the
     already-raised rates with the old mean, so a rate lifted to or past it
     is raised twice (the established payroll behaviour).  ``single_pass``
-    decides both raises from the rate before indexing.  The result has id, name, rate, plus
-    rate_1 (after the first update) for history capture.
+    decides both raises from the rate before indexing.  The result has id,
+    name and rate, plus rate_0 (before) and rate_1 (after the first update)
+    for history capture.
     """
     stats = employees.agg(F.sum("rate").alias("_s"), F.count("rate").alias("_n"))
     e = employees.crossJoin(F.broadcast(stats))

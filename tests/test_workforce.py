@@ -121,3 +121,15 @@ def test_snapshot_diff_history(spark):
     new = spark.createDataFrame([("a", "A", 600), ("b", "B", 700), ("c", "C", 800), ("n", "N", 900)], EMP_SCHEMA)
     got = sorted((r.employee_id, r.rate) for r in wf.diff_rate_history(old, new, "2024-01-15").collect())
     assert got == [("b", 700), ("c", 800), ("n", 900)]
+
+
+def test_change_list_from_json_lines(spark, tmp_path):
+    path = tmp_path / "changes"
+    path.mkdir()
+    (path / "part-0.json").write_text('{"seq": 0, "employee_id": "a", "rate_change": -10}\n'
+                                      '{"seq": 1, "employee_id": "a", "rate_change": 10}\n'
+                                      '{"employee_id": "b", "rate_change": 1}\n', encoding="utf-8")
+    changes, bad = wf.read_change_list(spark, str(path))
+    emp = spark.createDataFrame([("a", "A", 520)], EMP_SCHEMA)
+    new, _ = wf.apply_rate_changes(emp, changes)
+    assert rates(new) == {"a": 550} and bad.count() == 1
