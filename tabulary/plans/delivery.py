@@ -205,11 +205,13 @@ def expensive_dishes(prices: DataFrame, threshold: str | float = "1000.00") -> D
                                 F.count(F.lit(1)).cast("double")).alias("share"))
 
 
-def average_dish_price(dishes: DataFrame, prices: DataFrame, rest: str,
+def average_dish_price(dishes: DataFrame, prices: DataFrame, rest: str | None,
                        as_of: dt.date | str = "2021-06-15") -> DataFrame:
-    """Mean price valid on ``as_of`` of dishes whose partner id contains ``rest``."""
+    """Mean price valid on ``as_of`` of dishes whose partner id contains
+    ``rest`` (None matches no partner)."""
     d = F.lit(_d(as_of))
-    partner = dishes.filter(F.col("rest_id").contains(rest)).select(F.col("object_id").alias("dishes_id"))
+    match = F.col("rest_id").contains(rest) if rest is not None else F.lit(False)
+    partner = dishes.filter(match).select(F.col("object_id").alias("dishes_id"))
     valid = prices.filter((F.col("date_begin") <= d) & (F.col("date_end").isNull() | (F.col("date_end") >= d)))
     return valid.join(partner, "dishes_id").agg(_mean_double(F.col("price")).alias("avg_price"))
 
@@ -699,7 +701,7 @@ def average_dish_price_job(spark, root, rest: str | None = None, as_of="2021-06-
     dishes = _t(spark, root, "dishes")
     if rest is None:
         first = dishes.filter(F.col("object_id") == 1).select("rest_id").first()
-        rest = first[0] if first else ""
+        rest = first[0] if first else None
     return average_dish_price(dishes, _t(spark, root, "dishes_prices"), rest, as_of)
 
 
