@@ -276,15 +276,22 @@ def work_log_violations(logs: DataFrame, employees: DataFrame, projects: DataFra
 
 # ---------------------------------------------------------------- jobs
 
-def apply_rate_changes_job(spark: SparkSession, root: str, changes: DataFrame,
+def apply_rate_changes_job(spark: SparkSession, root: str, changes: DataFrame | str,
                            as_of: dt.date | str = "2024-01-15", out_dir: str | None = None) -> DataFrame:
-    """Apply a change list; publish the new employees snapshot and the history
-    rows together (rerunning the same list replaces the same batch)."""
+    """Apply a change list (a DataFrame, or the path of JSON lines files that
+    are read and validated); publish the new employees snapshot, the history
+    rows and the rejected entries together (rerunning the same list replaces
+    the same batch)."""
     out = out_dir or job_dir(spark, "rate_changes", root)
+    if isinstance(changes, str):
+        changes, rejected = read_change_list(spark, changes)
+    else:
+        rejected = changes.limit(0).withColumn("reason", F.lit(None).cast("string"))
     employees = read_table(spark, root, "employees")
     new, folded = apply_rate_changes(employees, changes)
     history = rate_history_rows(folded, as_of)
-    commit_batches(spark, out, f"rates-{as_of}", {"employees": new, "employee_rate_history": history})
+    commit_batches(spark, out, f"rates-{as_of}", {"employees": new, "employee_rate_history": history,
+                                                  "rejected_changes": rejected})
     return read_committed(spark, out, "employees").select("id", "name", "rate")
 
 
