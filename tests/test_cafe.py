@@ -74,6 +74,7 @@ def test_menu_prices_and_pizza_leaders(spark):
         ("P2", '{"Пицца": {"a": 10, "b": 20}, "Салат": {"s": 1}}'),
         ("P2", '{"Пицца": {"c": 30, "d": 40}'),        # truncated: not a JSON object
         ("P3", '{"Пицца": "not an object", "Напитки": {"x": 1}}'),
+        ("P3", '{"Напитки": {"junk": 1}} trailing text'),  # invalid: content after the object
         ("Nobody", '{"Пицца": {"z": 1}}')], MENU_SCHEMA)
     docs = cafe.menu_documents(menus, cafe.restaurant_names(r))
     items = cafe.menu_items(docs)
@@ -81,7 +82,7 @@ def test_menu_prices_and_pizza_leaders(spark):
     assert prices[("P1", "a")] == D("450.00") and prices[("P1", "b")] == D("450.01")
     assert prices[("P1", "c")] == D("12.35")
     assert prices[("P1", "d")] is None and prices[("P1", "e")] is None and prices[("P1", "f")] is None
-    assert ("Nobody", "z") not in prices and ("P3", "x") in prices
+    assert ("Nobody", "z") not in prices and ("P3", "x") in prices and ("P3", "junk") not in prices
     rest = cafe.restaurants(r)
     leaders = {(x.restaurant_name, x.pizza_count) for x in cafe.most_pizzas(items, rest).collect()}
     assert leaders == {("P1", 6)}
