@@ -110,11 +110,11 @@ def index_salaries(employees: DataFrame, p: int = 5, single_pass: bool = False)
 def capture_rate_history(indexed: DataFrame, as_of: dt.date | str) -> DataFrame:
     """One history row per update that changed a row's rate (NULL-safe):
     first update, then second; an employee raised twice gets two rows."""
-    first = indexed.filter(~F.col("rate_1").eqNullSafe(F.col("rate_0"))).select(
-        F.col("id").alias("employee_id"), F.col("rate_1").alias("rate"))
-    second = indexed.filter(~F.col("rate").eqNullSafe(F.col("rate_1"))).select(
-        F.col("id").alias("employee_id"), "rate")
-    return first.unionByName(second).withColumn("from_date", _date(as_of))
+    steps = F.array(
+        F.when(~F.col("rate_1").eqNullSafe(F.col("rate_0")), F.struct(F.lit(1).alias("step"), F.col("rate_1").alias("rate"))),
+        F.when(~F.col("rate").eqNullSafe(F.col("rate_1")), F.struct(F.lit(2).alias("step"), F.col("rate").alias("rate"))))
+    rows = indexed.select(F.col("id").alias("employee_id"), F.explode(F.filter(steps, lambda x: x.isNotNull())).alias("h"))
+    return rows.select("employee_id", F.col("h.rate").alias("rate"), _date(as_of).alias("from_date"))
 
 
 def diff_rate_history(old: DataFrame, new: DataFrame, as_of: dt.date | str) -> DataFrame:
