@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 from tabulary.session import warehouse_root
 
 
+# Version of the written-table layout; raised whenever a sink's columns or a
+# stream's state change, so new code never resumes from an older layout.
+LAYOUT_VERSION = 2
+
+
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Folder for a job's written tables; keyed by its source when given,
     so runs over different inputs never mix."""
-    base = f"{warehouse_root(spark)}/tabulary/{job}"
+    base = f"{warehouse_root(spark)}/tabulary/v{LAYOUT_VERSION}/{job}"
     if source is not None:
         base += "/" + hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
     return base

@@ -79,28 +79,34 @@ def stream_log_work(entries: DataFrame, projects: DataFrame, out: str,
 # ---------------------------------------------------------------- rate history
 
 HISTORY_SCHEMA = "seq bigint, employee_id string, rate int, from_date date"
+RATE_EVENT_SCHEMA = HISTORY_SCHEMA + ", kind string"
 
 
 def _rate_state(as_of: dt.date, floor: int):
     def step(key, batches: Iterator[pd.DataFrame], state):
         pdf = pd.concat(list(batches)).sort_values("seq")
         if state.exists:
-            known, rate = state.get
+            known, rate, last_seq = state.get
             rate = None if pd.isna(rate) else int(rate)
         else:
             first = pdf.iloc[0]
             known = bool(first["known"]) if not pd.isna(first["known"]) else False
             rate = None if pd.isna(first["start_rate"]) else int(first["start_rate"])
+            last_seq = -1
         out = []
         if known:
             for seq, change in zip(pdf["seq"].tolist(), pdf["rate_change"].tolist()):
+                if seq <= last_seq:  # behind a change already applied: set aside
+                    out.append((int(seq), key[0], None, as_of, "rejected"))
+                    continue
                 new = next_rate(rate, None if pd.isna(change) else int(change), floor)
                 if new != rate:
-                    out.append((int(seq), key[0], new, as_of))
-                rate = new
-        state.update((known, rate))
+                    out.append((int(seq), key[0], new, as_of, "history"))
+                rate, last_seq = new, int(seq)
+        state.update((known, rate, last_seq))
         if out:
-            yield pd.DataFrame(out, columns=["seq", "employee_id", "rate", "from_date"]).astype({"rate": "Int32"})
+            yield pd.DataFrame(out, columns=["seq", "employee_id", "rate", "from_date", "kind"]) \
+                .astype({"rate": "Int32"})
     return step
 
 
@@ -108,18 +114,27 @@ def stream_rate_history(changes: DataFrame, employees: DataFrame, out: str,
                         as_of: dt.date | str = "2024-01-15", floor: int = RATE_FLOOR) -> DataFrame:
     """Fold streamed changes (seq, employee_id, rate_change), in seq order, onto
     each employee's last stored rate; write one history row per change that
-    alters it.  The stored rate lives in the checkpointed state store."""
+    alters it.  The stored rate and the last applied sequence number live in
+    the checkpointed state store; a change arriving behind an applied one is
+    written to the rejected rows instead (see :func:`rejected_rate_changes`)."""
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     start = employees.select(F.col("id").alias("employee_id"), F.col("rate").alias("start_rate"),
                              F.lit(True).alias("known"))
     keyed = changes.join(start, "employee_id", "left")
-    history = keyed.groupBy("employee_id").applyInPandasWithState(
-        _rate_state(day, floor), HISTORY_SCHEMA, "known boolean, rate int", "append",
+    events = keyed.groupBy("employee_id").applyInPandasWithState(
+        _rate_state(day, floor), RATE_EVENT_SCHEMA, "known boolean, rate int, last_seq bigint", "append",
         GroupStateTimeout.NoTimeout)
-    _drain(history.writeStream.format("parquet").option("path", f"{out}/history")
-                  .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
-                  .trigger(availableNow=True).start())
-    return changes.sparkSession.read.schema(HISTORY_SCHEMA).parquet(f"{out}/history")
+    _drain(events.writeStream.format("parquet").option("path", f"{out}/history")
+                 .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
+                 .trigger(availableNow=True).start())
+    written = changes.sparkSession.read.schema(RATE_EVENT_SCHEMA).parquet(f"{out}/history")
+    return written.filter(F.col("kind") == "history").select("seq", "employee_id", "rate", "from_date")
+
+
+def rejected_rate_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Changes set aside by :func:`stream_rate_history` for arriving out of order."""
+    written = spark.read.schema(RATE_EVENT_SCHEMA).parquet(f"{out}/history")
+    return written.filter(F.col("kind") == "rejected").select("seq", "employee_id")
 
 
 # ---------------------------------------------------------------- current order status

@@ -79,3 +79,17 @@ def test_rate_history_stream_in_batches(spark):
     out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
     got = sorted((r.seq, r.employee_id, r.rate) for r in jobs.stream_rate_history(stream, emp, out).collect())
     assert got == [(0, "a", 500), (2, "a", 550), (5, "b", 1100)]
+
+
+def test_rate_history_rejects_changes_behind_applied_ones(spark):
+    emp = spark.createDataFrame([("a", "A", 1000)], "id string, name string, rate int")
+    src = tempfile.mkdtemp(prefix="changes-", dir="/tmp")
+    schema = "seq bigint, employee_id string, rate_change int"
+    spark.createDataFrame([(0, "a", 10), (2, "a", 10)], schema).coalesce(1).write.parquet(f"{src}/part00")
+    spark.createDataFrame([(1, "a", 50), (3, "a", -10)], schema).coalesce(1).write.parquet(f"{src}/part01")
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(src))
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    got = sorted((r.seq, r.rate) for r in jobs.stream_rate_history(stream, emp, out).collect())
+    assert got == [(0, 1100), (2, 1210), (3, 1089)]
+    assert [(r.seq, r.employee_id) for r in jobs.rejected_rate_changes(spark, out).collect()] == [(1, "a")]
