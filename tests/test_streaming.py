@@ -79,6 +79,8 @@ def test_rate_history_stream_in_batches(spark):
     out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
     got = sorted((r.seq, r.employee_id, r.rate) for r in jobs.stream_rate_history(stream, emp, out).collect())
     assert got == [(0, "a", 500), (2, "a", 550), (5, "b", 1100)]
+    again = sorted((r.seq, r.employee_id, r.rate) for r in jobs.stream_rate_history(stream, emp, out).collect())
+    assert again == got  # restarted from the checkpoint: nothing written twice
 
 
 def test_rate_history_rejects_changes_behind_applied_ones(spark):
