@@ -30,16 +30,22 @@ from tabulary.operators.folds import next_rate
 from tabulary.plans.delivery import quarter_label
 from tabulary.plans.workforce import RATE_FLOOR, log_work
 from tabulary.sources.sinks import job_dir
-from tabulary.sources.tables import SCHEMAS, read_table
+from tabulary.sources.tables import SCHEMAS, read_table, table_path
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` under ``root`` (``<name>.parquet``
-    or a folder of that name) under the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*")
+def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None,
+                folder: bool = False) -> DataFrame:
+    """Stream table ``name`` under ``root`` with its declared schema.
+
+    By default the table is the file ``<root>/<name>.parquet`` (picked out of
+    ``root`` by name, since a stream source reads folders); with ``folder``
+    the table is a folder of that name whose files arrive over time."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(root)
+    if folder:
+        return reader.parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _batch_path(path: str, batch_id: int) -> str:

@@ -95,3 +95,13 @@ def test_rate_history_rejects_changes_behind_applied_ones(spark):
     got = sorted((r.seq, r.rate) for r in jobs.stream_rate_history(stream, emp, out).collect())
     assert got == [(0, 1100), (2, 1210), (3, 1089)]
     assert [(r.seq, r.employee_id) for r in jobs.rejected_rate_changes(spark, out).collect()] == [(1, "a")]
+
+
+def test_read_stream_from_a_table_folder(spark, sf001, tmp_path):
+    root = tmp_path / "raw"
+    read_table(spark, sf001, "food_orders").repartition(3).write.parquet(str(root / "food_orders.parquet"))
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    got = jobs.stream_city_daily_revenue(jobs.read_stream(spark, str(root), "food_orders", folder=True), out)
+    want = jobs.stream_city_daily_revenue(jobs.read_stream(spark, sf001, "food_orders"),
+                                          tempfile.mkdtemp(prefix="out-", dir="/tmp"))
+    assert same_rows(got.collect(), want.collect())[0]
