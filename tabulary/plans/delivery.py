@@ -20,7 +20,7 @@ from tabulary.operators.intervals import interval_overlaps, value_on_day
 from tabulary.operators.numbering import dense_index
 from tabulary.operators.tables import Rule, constraint_violations
 from tabulary.sources.sinks import (commit_batches, has_table, job_dir, overwrite_partitions,
-                                    read_committed, write_snapshot)
+                                    read_committed, write_snapshot, write_sorted)
 from tabulary.sources.tables import read_table
 
 # Order status ids.
@@ -520,6 +520,23 @@ def read_logs_between(spark: SparkSession, path: str, from_ts: dt.datetime | str
                        & (F.col("datetime") >= wall_clock(start)) & (F.col("datetime") < wall_clock(end)))
 
 
+# Lookup keys of the delivery tables: the columns point queries filter on.
+LOOKUP_KEYS = {"food_orders": ["user_id", "order_id"], "order_statuses": ["order_id", "status_dt"],
+               "user_logs": ["visitor_uuid", "datetime"], "order_items": ["order_id"]}
+
+
+def layout_for_lookups_job(spark, root, out_dir: str | None = None, num_files: int | None = None):
+    """Rewrite the delivery tables sorted on their lookup keys under
+    ``out_dir`` (same table names), so per-user, per-order and per-visitor
+    lookups read a few files and row groups.  Returns (table, rows, files)."""
+    out = out_dir or job_dir(spark, "lookup_layout", root)
+    summary = []
+    for name, keys in LOOKUP_KEYS.items():
+        written = write_sorted(_t(spark, root, name), f"{out}/{name}.parquet", keys, num_files)
+        summary.append((name, written.count(), len(written.inputFiles())))
+    return spark.createDataFrame(summary, "table string, rows bigint, files bigint")
+
+
 # ---------------------------------------------------------------- quality reports
 
 def _multiplicity(df: DataFrame) -> DataFrame:

@@ -40,6 +40,19 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
+def write_sorted(df: DataFrame, path: str, keys: list[str], num_files: int | None = None) -> DataFrame:
+    """Write ``df`` range-partitioned and sorted on ``keys`` (replacing ``path``)
+    and return it read back.
+
+    Each file then covers its own key range and row groups are sorted, so
+    Parquet min/max statistics let a lookup on the keys skip the other files
+    and row groups: the layout does for point lookups what an index does.
+    """
+    ranged = df.repartitionByRange(num_files, *keys) if num_files else df.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          num_tasks: int | None = None) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.

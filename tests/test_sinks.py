@@ -68,3 +68,17 @@ def test_payments_and_statuses_share_one_batch(spark, tmp_path):
     st = read_committed(spark, out, "order_statuses_appended")
     assert sorted((r.order_id, r.status_id) for r in st.collect()) == [(10, 2), (30, 2)]
     assert st.select(F.countDistinct("status_dt")).first()[0] == 1
+
+
+def test_sorted_layout_gives_disjoint_key_ranges(spark, sf001, tmp_path):
+    out = str(tmp_path / "layout")
+    summary = {r.table: (r.rows, r.files) for r in delivery.layout_for_lookups_job(spark, sf001, out, 4).collect()}
+    assert summary["food_orders"][1] == 4
+    orders = spark.read.parquet(f"{out}/food_orders.parquet")
+    ranges = sorted((r.lo, r.hi) for r in orders.groupBy(F.input_file_name()).agg(
+        F.min("user_id").alias("lo"), F.max("user_id").alias("hi")).collect())
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    raw = delivery._t(spark, sf001, "food_orders")
+    user = delivery.busiest(raw.select("user_id"), "user_id")
+    assert orders.filter(F.col("user_id") == user).count() == raw.filter(F.col("user_id") == user).count()
+    assert summary["order_statuses"][0] == delivery._t(spark, sf001, "order_statuses").count()
