@@ -8,3 +8,12 @@ maintains first).
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python tasks (the rate fold, stateful stream steps,
+# the geodesic UDF) are shipped by value, so executors need not have this
+# package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
