@@ -72,7 +72,9 @@ def fold_rate_changes(start_rates: DataFrame, changes: DataFrame, floor: int = 5
     last change.  Rows are hash-partitioned by employee and sorted by
     (employee, seq); each task streams its sorted rows once, so an employee
     with very many changes costs time, not memory.  Changes for unknown
-    employees have no start row and are skipped.
+    employees have no start row and are skipped.  Sequence numbers must be
+    unique per employee, so a recomputed task (after a lost executor) folds
+    in the same order.
     """
     ch = changes.select("employee_id", F.col("seq").cast("bigint"),
                         F.lit(None).cast("int").alias("rate"),
