@@ -68,13 +68,14 @@ MENU_SCHEMA = "cafe_name string, menu string"
 
 
 def test_menu_prices_and_pizza_leaders(spark):
+    # Restaurants, menus and prices below are made up for the test.
     r = reports(spark, [(dt.date(2021, 1, 1), n, "pizzeria", D(1), None, None, 1.0, 1.0) for n in ("P1", "P2", "P3")])
     menus = spark.createDataFrame([
         ("P1", '{"Пицца": {"a": 450, "b": "450.005", "c": " 12.345 ", "d": true, "e": {"x": 1}, "f": null}}'),
         ("P2", '{"Пицца": {"a": 10, "b": 20}, "Салат": {"s": 1}}'),
-        ("P2", '{"Пицца": {"c": 30, "d": 40}'),        # truncated: not a JSON object
+        ("P2", '{"Пицца": {"c": 30, "d": 40}'),        # made-up truncated document: not a JSON object
         ("P3", '{"Пицца": "not an object", "Напитки": {"x": 1}}'),
-        ("P3", '{"Напитки": {"junk": 1}} trailing text'),  # invalid: content after the object
+        ("P3", '{"Напитки": {"junk": 1}} trailing text'),  # made-up invalid document: text after the object
         ("Nobody", '{"Пицца": {"z": 1}}')], MENU_SCHEMA)
     docs = cafe.menu_documents(menus, cafe.restaurant_names(r))
     items = cafe.menu_items(docs)

@@ -55,6 +55,7 @@ USER = "user_id string, first_name string, last_name string, city_id int, gender
 
 def test_age_bands_first_match(spark):
     as_of = dt.date(2021, 10, 1)
+    # Made-up users; "1987-02-29" is a deliberately impossible date.
     births = {"u20": "2001-10-01", "u21": "2000-10-01", "u40": "1981-10-01", "u41": "1980-10-01",
               "unull": None, "ubad": "1987-02-29", "ufuture": "2022-09-30", "ufar": "2022-10-02"}
     users = spark.createDataFrame([(u, "F", "L", 1, "m", b) for u, b in births.items()], USER)
