@@ -439,6 +439,25 @@ def delivery_times_by_city(orders: DataFrame, statuses: DataFrame) -> DataFrame:
         F.max(minutes).alias("max_minutes"))
 
 
+# Status names, by status id, for per-status columns.
+STATUS_NAMES = ((STATUS_CREATED, "created"), (STATUS_PAID, "paid"), (STATUS_COOKING, "cooking"),
+                (STATUS_DELIVERING, "delivering"), (STATUS_DELIVERED, "delivered"),
+                (STATUS_CANCELLED, "cancelled"))
+
+
+def order_status_counts_by_city(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per calendar day and city: orders, and how many of them ever reached
+    each status.  Per-order status flags are a map-side combined aggregate,
+    so the join with orders carries one row per order."""
+    flags = statuses.groupBy("order_id").agg(*[
+        F.max(F.when(F.col("status_id") == sid, 1).otherwise(0)).alias(name) for sid, name in STATUS_NAMES])
+    j = orders.filter(F.col("city_id").isNotNull()).select("order_id", "order_dt", "city_id") \
+              .join(flags, "order_id", "left")
+    return j.groupBy(F.to_date("order_dt").alias("order_date"), "city_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        *[F.sum(F.coalesce(F.col(name), F.lit(0))).cast("bigint").alias(name) for _, name in STATUS_NAMES])
+
+
 # Funnel stages of the site activity log, in order.
 FUNNEL_STAGES = ("view_menu", "add_to_cart", "checkout", "payment")
 
@@ -796,6 +815,10 @@ def delivery_times_by_city_job(spark, root):
     return delivery_times_by_city(_t(spark, root, "food_orders"), _t(spark, root, "order_statuses"))
 
 
+def order_status_counts_by_city_job(spark, root):
+    return order_status_counts_by_city(_t(spark, root, "food_orders"), _t(spark, root, "order_statuses"))
+
+
 def daily_funnel_job(spark, root):
     return daily_funnel(_t(spark, root, "user_logs"))
 
