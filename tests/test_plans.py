@@ -52,7 +52,8 @@ def test_no_cartesian_products(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["current_order_status", "unpaid_orders_by_city", "order_line_prices",
-                                  "user_order_summary", "dish_price_violations", "city_sales_by_day"])
+                                  "user_order_summary", "dish_price_violations", "city_sales_by_day",
+                                  "order_status_counts_by_city", "delivery_times_by_city", "daily_funnel"])
 def test_results_ignore_partitioning(spark, sf001, name):
     job = getattr(delivery, f"{name}_job")
     try:
