@@ -433,10 +433,13 @@ def delivery_times_by_city(orders: DataFrame, statuses: DataFrame) -> DataFrame:
                         .groupBy("order_id").agg(F.min("status_dt").alias("delivered_at"))
     j = orders.filter(F.col("city_id").isNotNull()).select("order_id", "order_dt", "city_id") \
               .join(delivered, "order_id")
-    minutes = F.timestamp_diff("MICROSECOND", F.col("order_dt"), F.col("delivered_at")) / 60e6
-    return j.groupBy(F.to_date("order_dt").alias("order_date"), "city_id").agg(
-        F.count(F.lit(1)).alias("delivered_orders"), F.avg(minutes).alias("avg_minutes"),
-        F.max(minutes).alias("max_minutes"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("order_dt"), F.col("delivered_at"))
+    per_day = j.groupBy(F.to_date("order_dt").alias("order_date"), "city_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.sum(micros).alias("_total"), F.max(micros).alias("_max"))
+    # Integer sums are exact in any order, so the mean does not depend on partitioning.
+    return per_day.select("order_date", "city_id", "delivered_orders",
+                          (F.col("_total") / F.col("delivered_orders") / 60e6).alias("avg_minutes"),
+                          (F.col("_max") / 60e6).alias("max_minutes"))
 
 
 # Status names, by status id, for per-status columns.

@@ -16,11 +16,15 @@ from tabulary.sources.tables import read_table
 
 def slowest_statements(log: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` statements by total time, with calls, mean, maximum and rows."""
+    # Durations are summed as decimals: exact in any order, so totals and
+    # means do not depend on how the log is partitioned.
+    ms = F.col("duration_ms").cast("decimal(38,9)")
     per = log.groupBy("query").agg(
-        F.count(F.lit(1)).alias("calls"), F.sum("duration_ms").alias("total_time"),
-        F.avg("duration_ms").alias("avg_time"), F.max("duration_ms").alias("max_time"),
-        F.sum("rows").cast("bigint").alias("rows"))
-    return per.orderBy(F.col("total_time").desc(), "query").limit(k)
+        F.count(F.lit(1)).alias("calls"), F.sum(ms).alias("_total"), F.count(ms).alias("_timed"),
+        F.max("duration_ms").alias("max_time"), F.sum("rows").cast("bigint").alias("rows"))
+    out = per.select("query", "calls", F.col("_total").cast("double").alias("total_time"),
+                     (F.col("_total") / F.col("_timed")).cast("double").alias("avg_time"), "max_time", "rows")
+    return out.orderBy(F.col("total_time").desc(), "query").limit(k)
 
 
 def events_as_statement_log(events: DataFrame) -> DataFrame:
