@@ -23,7 +23,7 @@ def slowest_statements(log: DataFrame, k: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("calls"), F.sum(ms).alias("_total"), F.count(ms).alias("_timed"),
         F.max("duration_ms").alias("max_time"), F.sum("rows").cast("bigint").alias("rows"))
     out = per.select("query", "calls", F.col("_total").cast("double").alias("total_time"),
-                     (F.col("_total") / F.col("_timed")).cast("double").alias("avg_time"), "max_time", "rows")
+                     F.try_divide(F.col("_total"), F.col("_timed")).cast("double").alias("avg_time"), "max_time", "rows")
     return out.orderBy(F.col("total_time").desc(), "query").limit(k)
 
 
