@@ -123,3 +123,15 @@ def test_constraint_violations(spark):
     got = {(x.rule, x.key): x.n for x in cafe.cafe_constraint_violations(r).collect()}
     assert got == {("repeated_row", "A"): 2, ("conflicting_check", "A|2021-01-01"): 4, ("null_cafe_name", ""): 1,
                    ("null_report_date", ""): 1, ("null_type", ""): 1, ("bad_type", "Bar "): 1}
+
+
+def test_yearly_change_with_zero_or_missing_previous_mean(spark):
+    rows = [(dt.date(2019, 5, 1), "A", "bar", D(0), None, None, 1.0, 1.0),
+            (dt.date(2020, 5, 1), "A", "bar", D(50), None, None, 1.0, 1.0),
+            (dt.date(2019, 5, 1), "B", "bar", None, None, None, 1.0, 1.0),
+            (dt.date(2020, 5, 1), "B", "bar", D(70), None, None, 1.0, 1.0)]
+    r = reports(spark, rows)
+    got = {(x.restaurant_name, x.year): (x.avg_check, x.prev_year_avg_check, x.avg_check_change_percentage)
+           for x in cafe.yearly_avg_check_changes(cafe.fact_sales(r), cafe.restaurants(r)).collect()}
+    assert got[("A", 2020)] == (D("50.00"), D("0.00"), None)
+    assert got[("B", 2019)] == (None, None, None) and got[("B", 2020)] == (D("70.00"), None, None)

@@ -133,3 +133,15 @@ def test_change_list_from_json_lines(spark, tmp_path):
     emp = spark.createDataFrame([("a", "A", 520)], EMP_SCHEMA)
     new, _ = wf.apply_rate_changes(emp, changes)
     assert rates(new) == {"a": 550} and bad.count() == 1
+
+
+def test_index_salaries_without_known_rates(spark):
+    emp = spark.createDataFrame([("x", "X", None), ("y", "Y", None)], EMP_SCHEMA)
+    assert rates(wf.index_salaries(emp, 5).select("id", "rate")) == {"x": None, "y": None}
+
+
+def test_exactly_160_hours_has_no_overtime(spark):
+    emp = spark.createDataFrame([("e", "E", 1000)], EMP_SCHEMA)
+    d = dt.date(2023, 10, 2)
+    pay = wf.month_salary(_logs(spark, [("e", "p", d, 16, False, False)] * 10), emp, "2023-10-01", "2023-10-31").first()
+    assert pay.worked_hours == 160 and float(pay.salary) == 160000.0
