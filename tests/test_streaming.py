@@ -1,6 +1,8 @@
 """Streams read in several batches end where the batch jobs end, and a rerun
 from the checkpoint adds nothing."""
 
+import os
+import shutil
 import tempfile
 
 from pyspark.sql import Window
@@ -105,3 +107,21 @@ def test_read_stream_from_a_table_folder(spark, sf001, tmp_path):
     want = jobs.stream_city_daily_revenue(jobs.read_stream(spark, sf001, "food_orders"),
                                           tempfile.mkdtemp(prefix="out-", dir="/tmp"))
     assert same_rows(got.collect(), want.collect())[0]
+
+
+def test_streams_resume_with_new_files(spark, sf001):
+    src = split_table(spark, sf001, "food_orders", 4, "order_id")
+    parts = sorted(p for p in os.listdir(src) if p.startswith("food_orders_part"))
+    live = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    for p in parts[:2]:
+        shutil.copytree(f"{src}/{p}", f"{live}/{p}")
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    first = jobs.stream_city_daily_revenue(stream_of(spark, live, "food_orders"), out).collect()
+    for p in parts[2:]:
+        shutil.copytree(f"{src}/{p}", f"{live}/{p}")
+    final = jobs.stream_city_daily_revenue(stream_of(spark, live, "food_orders"), out).collect()
+    orders = read_table(spark, sf001, "food_orders").filter("city_id is not null")
+    want = orders.groupBy(F.to_date("order_dt").alias("order_date"), "city_id").agg(
+        F.count(F.lit(1)), F.sum("final_cost")).collect()
+    assert len(first) < len(want) or sum(r.orders for r in first) < orders.count()
+    assert same_rows(final, want)[0]
