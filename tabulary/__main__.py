@@ -1,11 +1,12 @@
 """Run one job from the command line.
 
-    python -m tabulary <job> <root> [--show N] [--out PATH] [--master URL]
+    python -m tabulary <job> <root> [--param KEY=VALUE ...] [--show N] [--out PATH] [--master URL]
 
 ``<job>`` is a job name such as ``top_restaurants_by_avg_check`` (the
 function ``<job>_job`` of the cafe, workforce, delivery, statements or
 streaming module); ``<root>`` is the folder holding ``<table>.parquet``.
-The result is shown, or written as Parquet to ``--out``.
+Parameters are passed by name (``--param as_of=2021-10-01``); whole numbers
+become integers.  The result is shown, or written as Parquet to ``--out``.
 """
 
 from __future__ import annotations
@@ -32,10 +33,22 @@ def job_names() -> list[str]:
     return sorted(n[:-4] for m in MODULES for n in dir(m) if n.endswith("_job") and not n.startswith("_"))
 
 
+def parse_param(text: str) -> tuple[str, object]:
+    key, _, value = text.partition("=")
+    if not key or not _:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    try:
+        return key, int(value)
+    except ValueError:
+        return key, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tabulary", description="Run one tabulary job.")
     parser.add_argument("job", help="job name, e.g. top_restaurants_by_avg_check")
     parser.add_argument("root", help="folder holding <table>.parquet")
+    parser.add_argument("--param", type=parse_param, action="append", default=[],
+                        help="job parameter KEY=VALUE (repeatable)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--out", help="write the result as Parquet to this path instead")
     parser.add_argument("--master", help="Spark master URL (default: the environment's)")
@@ -45,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; jobs: {', '.join(job_names())}", file=sys.stderr)
         return 2
     spark = build_session(args.master)
-    result = job(spark, args.root)
+    result = job(spark, args.root, **dict(args.param))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

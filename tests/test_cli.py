@@ -13,3 +13,14 @@ def test_cli_rejects_unknown_jobs(capsys):
     assert main(["no_such_job", "/nowhere"]) == 2
     assert "unknown job" in capsys.readouterr().err
     assert "order_info" in job_names() and "stream_log_work" in job_names()
+
+
+def test_cli_passes_parameters(spark, sf001, tmp_path):
+    out = str(tmp_path / "cities")
+    assert main(["cities_by_sales", sf001, "--param", "from_ts=2021-07-01 00:00:00",
+                 "--param", "to_ts=2021-07-02 00:00:00", "--out", out]) == 0
+    from tabulary.plans import delivery
+    want = delivery.cities_by_sales_job(spark, sf001, "2021-07-01 00:00:00", "2021-07-02 00:00:00").collect()
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, want))
+    assert main(["unpaid_orders", sf001, "--param", "city_id=2", "--out", str(tmp_path / "u")]) == 0
+    assert spark.read.parquet(str(tmp_path / "u")).first().n == delivery.unpaid_orders_job(spark, sf001, 2).first().n
