@@ -12,6 +12,7 @@ become integers.  The result is shown, or written as Parquet to ``--out``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from tabulary.plans import cafe, delivery, statements, workforce
@@ -57,8 +58,14 @@ def main(argv: list[str] | None = None) -> int:
     if job is None:
         print(f"unknown job {args.job!r}; jobs: {', '.join(job_names())}", file=sys.stderr)
         return 2
+    params = dict(args.param)
+    try:
+        inspect.signature(job).bind(None, args.root, **params)
+    except TypeError as err:
+        print(f"{args.job}: {err}; signature {inspect.signature(job)}", file=sys.stderr)
+        return 2
     spark = build_session(args.master)
-    result = job(spark, args.root, **dict(args.param))
+    result = job(spark, args.root, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

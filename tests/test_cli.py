@@ -9,9 +9,12 @@ def test_cli_runs_a_job_and_writes_its_result(spark, sf001, tmp_path):
     assert spark.read.parquet(out).columns == ["restaurant_name", "restaurant_type", "avg_check"]
 
 
-def test_cli_rejects_unknown_jobs(capsys):
+def test_cli_rejects_unknown_jobs_and_missing_parameters(capsys):
     assert main(["no_such_job", "/nowhere"]) == 2
     assert "unknown job" in capsys.readouterr().err
+    assert main(["close_projects", "/nowhere"]) == 2
+    assert "requests" in capsys.readouterr().err
+    assert main(["order_info", "/nowhere", "--param", "colour=red"]) == 2
     assert "order_info" in job_names() and "stream_log_work" in job_names()
 
 
