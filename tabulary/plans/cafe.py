@@ -155,8 +155,10 @@ def yearly_avg_check_changes(fact: DataFrame, rest: DataFrame, excluded_year: in
     """Yearly mean check per restaurant and percent change against its previous
     year present (computed from the rounded means)."""
     from pyspark.sql import Window
-    yearly = (_with_type(fact, rest).withColumn("year", F.year("date"))
-              .filter(F.col("year") != excluded_year)
+    # A date range rather than year(date): it is pushed down to the file scan.
+    outside = (F.col("date") < F.make_date(F.lit(excluded_year), F.lit(1), F.lit(1))) | \
+              (F.col("date") >= F.make_date(F.lit(excluded_year + 1), F.lit(1), F.lit(1)))
+    yearly = (_with_type(fact.filter(outside), rest).withColumn("year", F.year("date"))
               .groupBy("year", "restaurant_name", "restaurant_type")
               .agg(round_money(exact_mean(F.sum("avg_check"), F.count("avg_check"))).alias("avg_check")))
     prev = F.lag("avg_check").over(Window.partitionBy("restaurant_name").orderBy("year"))
