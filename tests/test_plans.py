@@ -26,6 +26,12 @@ def plan_of(df) -> str:
     (lambda s, r: delivery.user_order_count_job(s, r, "u-1"), "EqualTo(user_id,u-1)"),
     (lambda s, r: delivery.unpaid_orders_job(s, r), "EqualTo(status_id,2)"),
     (lambda s, r: delivery.cities_by_sales_job(s, r), "LessThan(order_dt,2021-06-02T00:00)"),
+    (lambda s, r: delivery.salads_job(s, r), "StringStartsWith(name,salat)"),
+    (lambda s, r: delivery.users_by_last_name_job(s, r, ["X", "Y"]), "In(last_name, [X,Y])"),
+    (lambda s, r: delivery.average_dish_price_job(s, r, "ab"), "StringContains(rest_id,ab)"),
+    (lambda s, r: cafe.yearly_avg_check_changes(cafe.fact_sales(delivery._t(s, r, "cafe_reports")),
+                                                cafe.restaurants(delivery._t(s, r, "cafe_reports"))),
+     "LessThan(report_date,2023-01-01)"),
 ])
 def test_filters_are_pushed_to_the_scan(spark, sf001, job, expected):
     plan = plan_of(job(spark, sf001))
