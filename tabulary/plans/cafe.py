@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulary.functions.columns import exact_mean, round_money, stable_uuid
@@ -154,7 +154,6 @@ def top_restaurants_by_avg_check(fact: DataFrame, rest: DataFrame, k: int = 3) -
 def yearly_avg_check_changes(fact: DataFrame, rest: DataFrame, excluded_year: int = 2023) -> DataFrame:
     """Yearly mean check per restaurant and percent change against its previous
     year present (computed from the rounded means)."""
-    from pyspark.sql import Window
     # A date range rather than year(date): it is pushed down to the file scan.
     outside = (F.col("date") < F.make_date(F.lit(excluded_year), F.lit(1), F.lit(1))) | \
               (F.col("date") >= F.make_date(F.lit(excluded_year + 1), F.lit(1), F.lit(1)))
