@@ -82,3 +82,15 @@ def test_sorted_layout_gives_disjoint_key_ranges(spark, sf001, tmp_path):
     user = delivery.busiest(raw.select("user_id"), "user_id")
     assert orders.filter(F.col("user_id") == user).count() == raw.filter(F.col("user_id") == user).count()
     assert summary["order_statuses"][0] == delivery._t(spark, sf001, "order_statuses").count()
+
+
+def test_cafe_load_writes_all_tables_and_reruns_replace(spark, sf001, tmp_path):
+    from tabulary.plans import cafe
+    out = str(tmp_path / "cafe")
+    tables = ["restaurants", "managers", "restaurant_manager_work_dates", "sales", "rejected_report_rows",
+              "rejected_menus"]
+    first = cafe.cafe_chain_load_job(spark, sf001, out).count()
+    counts = {t: spark.read.parquet(f"{out}/{t}").count() for t in tables}
+    assert cafe.cafe_chain_load_job(spark, sf001, out).count() == first
+    assert {t: spark.read.parquet(f"{out}/{t}").count() for t in tables} == counts
+    assert counts["restaurants"] == first and counts["sales"] > 0 and counts["rejected_report_rows"] > 0
