@@ -94,3 +94,17 @@ def test_cafe_load_writes_all_tables_and_reruns_replace(spark, sf001, tmp_path):
     assert cafe.cafe_chain_load_job(spark, sf001, out).count() == first
     assert {t: spark.read.parquet(f"{out}/{t}").count() for t in tables} == counts
     assert counts["restaurants"] == first and counts["sales"] > 0 and counts["rejected_report_rows"] > 0
+
+
+def test_retype_quarantines_exactly_the_invalid_texts(spark, tmp_path):
+    from tests.conftest import data_dir
+    odd = str(data_dir() / "odd")
+    out = str(tmp_path / "retype")
+    users = delivery.retype_birth_dates_job(spark, odd, out)
+    raw = delivery._t(spark, odd, "app_users")
+    bad = spark.read.parquet(f"{out}/rejected_birth_dates")
+    valid = raw.filter(F.col("birth_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+                       & F.try_to_date("birth_date", "yyyy-MM-dd").isNotNull())
+    assert users.count() == raw.count()
+    assert bad.count() == raw.filter(F.col("birth_date").isNotNull()).count() - valid.count()
+    assert users.filter(F.col("birth_date").isNotNull()).count() == valid.count()
