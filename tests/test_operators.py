@@ -2,7 +2,10 @@
 
 import itertools
 import random
+from decimal import ROUND_HALF_UP, Decimal
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabulary.functions.geo import vincenty_np
@@ -131,3 +134,12 @@ def test_interval_overlaps_with_a_key_split_across_partitions(spark):
     for k, v, b, e in rows:
         want[(k, v)] = any(k2 == k and v2 != v and b2 <= (e or far) and b <= (e2 or far) for k2, v2, b2, e2 in rows)
     assert got == want
+
+
+def test_next_rate_equals_exact_decimal_rule():
+    @given(st.integers(min_value=0, max_value=10**7), st.integers(min_value=-100, max_value=300))
+    def check(rate, change):
+        new = Decimal(rate) + Decimal(rate) * Decimal(change) / Decimal(100)
+        new = max(new, Decimal(500))
+        assert next_rate(rate, change, 500) == int(new.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    check()
