@@ -43,10 +43,11 @@ def span_report(found: DataFrame, id_col: str, spans_col: str, plain_kinds: Sequ
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s.plain & (s.kind == kind))).cast("bigint").alias(f"n_{kind}")
+
     spans = F.col(spans_col)
     return found.select(
-        id_col,
-        *[F.size(F.filter(spans, lambda s, k=k: s.plain & (s.kind == k))).cast("bigint").alias(f"n_{k}")
-          for k in plain_kinds],
+        id_col, *[count(kind) for kind in plain_kinds],
         F.sha2(written(F.filter(spans, lambda s: s.plain)), 256).alias("base_sha256"),
         written(spans).alias("spans"))
