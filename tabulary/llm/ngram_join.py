@@ -1,7 +1,7 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
-N-grams have one global order that puts the most common ones last.  Two sets
-that are similar enough share an n-gram among the first few of each, so only
+N-grams have one global order: those with a rare word first, the most common
+ones last.  Two sets that are similar enough share an n-gram among the first few of each, so only
 documents that do are compared.  To keep a large family of copies together,
 all documents that hold an n-gram among their first are sent to one of them,
 their leader; a pair meets at the leader of any n-gram it shares.
@@ -14,6 +14,7 @@ soon as what remains cannot bring the overlap up to the threshold.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,44 @@ from tabulary.llm.storage import materialize, numbered
 
 WORDS = 3
 PERCENT = 90
-#: N-grams that the global order puts last, and the share of a batch's
-#: documents that must hold one for it to be considered.
-COMMON = 50_000
+#: Words and n-grams whose counts decide the global order, and the share of a
+#: batch's documents that must hold one for it to be considered.
+COMMON_WORDS = 100_000
+COMMON_NGRAMS = 50_000
 COMMON_SHARE = 0.001
 #: Sets compared at once; larger groups are split into blocks.
 BLOCK = 1024
 #: Bits that tell which sets are needed for comparison; a set too many does no harm.
 FILTER_BITS = 1 << 26
 
-_LAST = np.uint64(1 << 63)
+
+@dataclass
+class Order:
+    """Common words with a level that grows with their count, and common n-grams; both sorted by hash."""
+
+    words: np.ndarray
+    levels: np.ndarray
+    ngrams: np.ndarray
+
+    LAST = 63
+
+    def of_words(self, words: np.ndarray) -> np.ndarray:
+        """Level of each word; 0 for a rare one."""
+        if not len(self.words):
+            return np.zeros(len(words), np.uint64)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.levels[at], np.uint64(0))
+
+    def placed(self, ngrams: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """Numbers that identify n-grams and sort them in global order."""
+        ngrams = ngrams >> np.uint64(6)
+        if len(self.ngrams):
+            at = np.minimum(np.searchsorted(self.ngrams, ngrams), len(self.ngrams) - 1)
+            levels = np.where(self.ngrams[at] == ngrams, np.uint64(self.LAST), levels)
+        return ngrams | (levels << np.uint64(58))
+
+
+NO_ORDER = Order(*np.zeros((3, 0), np.uint64))
 
 
 def smallest_overlap(percent: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -44,26 +73,27 @@ def smallest_overlap(percent: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def ngram_sets(chunk: T.Chunk, words: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ngram_sets(chunk: T.Chunk, words: int, order: Order) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of each document in global order, and their bounds.
 
     A document with fewer words than an n-gram has its whole sequence as one.
-    ``common`` holds the common n-grams, sorted; they come after all others.
     """
     grams, first = T.windows(chunk, words)
-    document = chunk.document_of_words()[first]
+    document = chunk.document_of_words()
+    level = order.of_words(chunk.words)
+    rarest = level[first]
+    for k in range(1, words):
+        rarest = np.minimum(rarest, level[first + k])
+    grams = order.placed(grams, rarest)
     count = np.diff(chunk.word_bounds)
     short = np.flatnonzero((count > 0) & (count < words))
     if len(short):
-        whole = T.segment_hash(np.where(np.isin(chunk.document_of_words(), short), chunk.words, np.uint64(0)),
+        whole = T.segment_hash(np.where(np.isin(document, short), chunk.words, np.uint64(0)),
                                chunk.word_bounds[:-1][short])
-        grams, document = np.concatenate([grams, whole]), np.concatenate([document, short])
-    grams = grams >> np.uint64(1)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-        grams = np.where(common[at] == grams, grams | _LAST, grams)
-    order = np.lexsort((grams, document))
-    grams, document = grams[order], document[order]
+        grams = np.concatenate([grams, order.placed(whole, np.zeros(len(short), np.uint64))])
+    document = np.concatenate([document[first], short])
+    by_document = np.lexsort((grams, document))
+    grams, document = grams[by_document], document[by_document]
     new = np.ones(len(grams), bool)
     new[1:] = (grams[1:] != grams[:-1]) | (document[1:] != document[:-1])
     return grams[new], np.searchsorted(document[new], np.arange(len(chunk) + 1))
@@ -80,25 +110,37 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def common_ngrams(texts: DataFrame, words: int) -> np.ndarray:
-    """The n-grams held by most documents, sorted; at most ``COMMON``.
+def global_order(texts: DataFrame, words: int) -> Order:
+    """Order the n-grams by how common they and their words are in all texts.
 
-    They only decide the global order, so one missed costs time, not links.
+    Only the order depends on these counts, so a common word or n-gram that is
+    missed costs time, not links.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [ngram_sets(c, words, np.zeros(0, np.uint64))[0] for c in T.chunks(batch.column(0), T.LOWER)]
-            parts = [np.unique(p, return_counts=True) for p in parts if len(p)]
-            if parts:
-                grams, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-                n = np.bincount(which, np.concatenate([p[1] for p in parts])).astype(np.int64)
-                often = n > max(2, COMMON_SHARE * batch.num_rows)
-                yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(n[often])],
-                                                 names=["gram", "n"])
+            found = [(np.unique(c.words, return_counts=True),
+                      np.unique(ngram_sets(c, words, NO_ORDER)[0], return_counts=True))
+                     for c in T.chunks(batch.column(0), T.LOWER)]
+            for is_gram, parts in enumerate(zip(*found)):
+                keys, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+                n = np.bincount(which, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
+                often = n > (max(2, COMMON_SHARE * batch.num_rows) if is_gram else 2)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(often.sum(), bool(is_gram))), pa.array(keys[often].view(np.int64)),
+                     pa.array(n[often])], names=["is_gram", "key", "n"])
+
+    counts = materialize(texts.mapInArrow(count, "is_gram boolean, key bigint, n bigint")
+                              .groupBy("is_gram", "key").agg(F.sum("n").alias("n")), "ngram-order")
+
+    def top(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+        found = rows.orderBy(F.desc("n"), "key").limit(most).select("key", "n").toPandas()
+        keys = found["key"].to_numpy(np.int64).view(np.uint64)
+        by_key = np.argsort(keys)
+        return keys[by_key], found["n"].to_numpy(np.int64)[by_key]
 
-    top = (texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "gram").limit(COMMON).select("gram").toPandas())
-    return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
+    common, n = top(counts.filter("not is_gram"), COMMON_WORDS)
+    level = np.clip(np.log2(np.maximum(n, 1)), 1, Order.LAST - 1).astype(np.uint64)
+    return Order(common, level, top(counts.filter("is_gram"), COMMON_NGRAMS)[0])
 
 
 class PrefixTree:
@@ -232,12 +274,12 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     words, a null text included, is linked with nothing.
     """
     texts = documents.select(F.col(text_col).cast("string").alias("text"))
-    common = common_ngrams(texts, words)
+    order = global_order(texts, words)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in T.chunks(batch.column("text"), T.LOWER):
-                grams, bounds = ngram_sets(chunk, words, common)
+                grams, bounds = ngram_sets(chunk, words, order)
                 size = np.diff(bounds)
                 ahead = np.where(size > 0, size + percent * size // -100 + 1, 0)
                 place = np.arange(len(grams)) - np.repeat(bounds[:-1], size)
@@ -256,8 +298,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     # equal sets are one node from here on
     nodes = materialize(signed.filter("size > 0").groupBy("key", "key2")
                               .agg(F.min("row").alias("node"), F.min("id").alias("smallest")), "ngram-nodes")
-    held = (signed.select("row", F.explode("first").alias("gram"))
-                  .join(nodes.select(F.col("node").alias("row")), "row", "left_semi"))
+    held = (signed.select("row", "first").join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
+                  .select("row", F.explode("first").alias("gram")))
     leaders = held.groupBy("gram").agg(F.min("row").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
     met = materialize(held.join(leaders, "gram").select("leader", F.col("row").alias("node")).distinct(), "ngram-groups")
 
@@ -271,7 +313,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in T.chunks(batch.column(0), T.LOWER):
-                grams, bounds = ngram_sets(chunk, words, common)
+                grams, bounds = ngram_sets(chunk, words, order)
                 key, key2 = set_keys(grams, bounds)
                 at = key % FILTER_BITS
                 use = (sieve[at // 64] >> (at % 64)) & 1 == 1
