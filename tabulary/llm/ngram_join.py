@@ -2,9 +2,11 @@
 
 N-grams have one global order: those with a rare word first, the most common
 ones last.  Two sets that are similar enough share an n-gram among the first few of each, so only
-documents that do are compared.  To keep a large family of copies together,
-all documents that hold an n-gram among their first are sent to one of them,
-their leader; a pair meets at the leader of any n-gram it shares.
+documents that do are compared.  Among about twice as many first n-grams they
+even share half, so a document that has fewer in common with all others
+together, say a quotation, is left out first.  To keep a large family of copies
+together, all documents that hold an n-gram among their first are sent to one of
+them, their leader; a pair meets at the leader of any n-gram it shares.
 
 The sets that meet are stored in a prefix tree and each is walked through it.
 Sets below one node share the overlap counted so far, and a subtree is left as
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm import text as T
@@ -281,7 +283,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
             for chunk in T.chunks(batch.column("text"), T.LOWER):
                 grams, bounds = ngram_sets(chunk, words, order)
                 size = np.diff(bounds)
-                ahead = np.where(size > 0, size + percent * size // -100 + 1, 0)
+                spare = size + percent * size // -100  # n-grams that a similar document may lack
+                ahead = np.where(size > 0, np.minimum(2 * spare + 1, size), 0)
                 place = np.arange(len(grams)) - np.repeat(bounds[:-1], size)
                 first = place < np.repeat(ahead, size)
                 part = batch.slice(chunk.first, len(chunk))
@@ -298,8 +301,16 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     # equal sets are one node from here on
     nodes = materialize(signed.filter("size > 0").groupBy("key", "key2")
                               .agg(F.min("row").alias("node"), F.min("id").alias("smallest")), "ngram-nodes")
-    held = (signed.select("row", "first").join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-                  .select("row", F.explode("first").alias("gram")))
+    def spare(size: Column) -> Column:
+        return size - F.ceil(size * percent / 100)
+
+    held = (signed.select("row", "size", "first").join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
+                  .select("row", "size", F.posexplode("first").alias("place", "gram")))
+    shared = held.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    # the smallest similar document needs the fewest n-grams in common
+    able = materialize(held.join(shared, "gram").groupBy("row").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+                           .filter(F.col("n") > spare(F.ceil(F.col("size") * percent / 100))).select("row"), "ngram-able")
+    held = held.join(able, "row", "left_semi").filter(F.col("place") <= spare(F.col("size"))).select("row", "gram")
     leaders = held.groupBy("gram").agg(F.min("row").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
     met = materialize(held.join(leaders, "gram").select("leader", F.col("row").alias("node")).distinct(), "ngram-groups")
 
