@@ -172,23 +172,25 @@ class PrefixTree:
 
 
 def tree_links(sets: list[np.ndarray], size: np.ndarray, held: np.ndarray, settled: np.ndarray,
-               crossing: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+               half: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of similar sets, those with both sets ``settled`` left out.
 
     ``sets`` hold numbers in global order, ``size`` the full size of each set,
-    ``held`` tells which set holds which number and ``crossing`` which half of
-    the group a set is from (pairs within a half are left out; -1: none are).
+    ``held`` tells which set holds which number and ``half`` which half of
+    the group a set is from (pairs within a half may be left out; -1: none are).
     """
     tree = PrefixTree(sets, size)
-    held, settled, half = held[tree.order], settled[tree.order], crossing[tree.order]
+    held, settled, half = held[tree.order], settled[tree.order], half[tree.order]
     n = len(sets)
-    # open work: walker set x tree node, with the overlap counted so far
+    # open work: walker set x tree node, with the overlap counted so far;
+    # pairs left to find have a set that is not settled, which walks
     first, last = np.zeros(1, np.int64), np.full(1, n - 1)
-    walker, node, overlap = np.arange(n), np.zeros(n, np.int64), np.zeros(n, np.int64)
-    passed = np.zeros(n, np.int64)  # n-grams of the walker up to the node's
+    walker = np.flatnonzero(~settled)
+    node, overlap = np.zeros(len(walker), np.int64), np.zeros(len(walker), np.int64)
     found_a, found_b = [], []
-    unsettled = np.concatenate([[0], np.cumsum(~settled)])
-    rank = np.cumsum(held, axis=1)
+    line = np.cumsum(~settled) - 1
+    rank = np.cumsum(held[walker], axis=1, dtype=np.int32)  # n-grams of a walker up to each
+    at_once = max(1, (1 << 22) // held.shape[1])
     depth = 0
     while len(walker):
         open_nodes, node = np.unique(node, return_inverse=True)
@@ -201,25 +203,23 @@ def tree_links(sets: list[np.ndarray], size: np.ndarray, held: np.ndarray, settl
         child = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + begin[pick]
         walker = walker[pick]
         overlap = overlap[pick] + held[walker, gram[child]]
-        passed = rank[walker, gram[child]]
-        low = first[child]
+        passed = rank[line[walker], gram[child]]
         # what the walker and the longest set below still have
         below = np.column_stack([first, last + 1]).ravel()[:-1]
         most, least = np.maximum.reduceat(tree.length, below)[::2], np.minimum.reduceat(tree.size, below)[::2]
         ahead = np.minimum(tree.length[walker] - passed, most[child] - depth - 1)
-        keep = ((overlap + ahead >= smallest_overlap(percent, tree.size[walker], least[child]))
-                & (last[child] > walker)
-                & (~settled[walker] | (unsettled[last[child] + 1] > unsettled[low])))
+        keep = overlap + ahead >= smallest_overlap(percent, tree.size[walker], least[child])
         walker, node, overlap = walker[keep], child[keep], overlap[keep]
         depth += 1
         # below a node with a single set nothing is shared any more: compare the rest at once
         alone = first[node] == last[node]
         a, b = walker[alone], first[node[alone]]
-        for start in range(0, len(a), 4096):
-            x, y = a[start:start + 4096], b[start:start + 4096]
+        a, b = a[a != b], b[a != b]
+        for start in range(0, len(a), at_once):
+            x, y = a[start:start + at_once], b[start:start + at_once]
             both = (held[x] & held[y]).sum(axis=1)
             similar = ((both >= smallest_overlap(percent, tree.size[x], tree.size[y]))
-                       & (x != y) & ((half[x] != half[y]) | (half[x] < 0)))
+                       & ((half[x] != half[y]) | (half[x] < 0)))
             found_a.append(x[similar])
             found_b.append(y[similar])
         walker, node, overlap = walker[~alone], node[~alone], overlap[~alone]
