@@ -209,18 +209,15 @@ def strictly_inside(px: F.Column, py: F.Column, edges: F.Column) -> F.Column:
 
 
 def points_in_polygons(points: DataFrame, polygons: Sequence[tuple[str, Sequence[Ring]]],
-                       cell: float | None = None, broadcast_rows: int = 1_000_000) -> DataFrame:
+                       cell: float | None = None) -> DataFrame:
     """Pairs (poly_id, poly_name, point columns) for points strictly inside a polygon.
 
-    ``points`` needs columns lon and lat.  The polygon side is broadcast
-    only when its cell count, known exactly on the driver, is at most
-    ``broadcast_rows``; otherwise both sides shuffle on the cell key.
+    ``points`` needs columns lon and lat.  Both sides meet on the grid cell;
+    Spark chooses the join from their measured sizes.
     """
     spark = points.sparkSession
     cell = cell or _grid_size(polygons)
-    cells, n_cells = polygon_cells_frame(spark, polygons, cell)
-    if n_cells <= broadcast_rows:
-        cells = F.broadcast(cells)
+    cells, _ = polygon_cells_frame(spark, polygons, cell)
     keyed = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumns({
         "gx": F.floor(F.col("lon") / cell), "gy": F.floor(F.col("lat") / cell)})
     joined = keyed.join(cells, ["gx", "gy"])

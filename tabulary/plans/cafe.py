@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulary.functions.columns import exact_mean, round_money, stable_uuid
-from tabulary.functions.menus import is_json_object, json_map, price_value
+from tabulary.functions.menus import is_json_object, json_map, object_keys, price_value
 from tabulary.operators.ranking import rows_at_extremes, top_k_per_group
 from tabulary.operators.spatial import closest_pair, points_in_polygons
 from tabulary.operators.tables import update_from
@@ -208,8 +208,9 @@ def cafe_constraint_violations(reports: DataFrame) -> DataFrame:
 def menu_items(docs: DataFrame) -> DataFrame:
     """One row per (document, category, dish) entry with the numeric price."""
     cats = docs.select(F.col("cafe_name").alias("restaurant_name"),
+                       object_keys(F.col("menu")).alias("objects"),
                        F.explode(json_map(F.col("menu"))).alias("category", "body"))
-    dishes = cats.filter(is_json_object(F.col("body"))).select(
+    dishes = cats.filter(F.array_contains("objects", F.col("category"))).select(
         "restaurant_name", "category", F.explode(json_map(F.col("body"))).alias("dish", "raw"))
     return dishes.select("restaurant_name", "category", "dish", price_value(F.col("raw")).alias("price"))
 

@@ -81,8 +81,15 @@ def latest_status_rows(statuses: DataFrame) -> DataFrame:
 
 
 def current_order_status(statuses: DataFrame) -> DataFrame:
-    """Distinct (status_id, status_dt) at each order's latest status time."""
-    return latest_status_rows(statuses).select("order_id", "status_id", "status_dt").distinct()
+    """Distinct (status_id, status_dt) at each order's latest status time.
+
+    The latest time per order and status is combined before the shuffle and
+    leaves a handful of rows per order to compare.
+    """
+    latest = statuses.groupBy("order_id", "status_id").agg(F.max("status_dt").alias("status_dt"))
+    return (latest.withColumn("_last", F.max("status_dt").over(Window.partitionBy("order_id")))
+                  .filter(F.col("status_dt") == F.col("_last")).drop("_last")
+                  .filter(F.col("order_id").isNotNull()))
 
 
 def order_info(orders: DataFrame, statuses: DataFrame, user_id: str) -> DataFrame:
@@ -346,7 +353,9 @@ def _order_line_counts(orders: DataFrame, users: DataFrame, items: DataFrame, di
 
 
 def _shares(n: Column, k: Column) -> Column:
-    return F.round(k.cast("decimal(38,0)") * 100 / n, 2).cast("decimal(5,2)")
+    """``k`` of ``n`` in percent, rounded half up to 2 places from the exact ratio."""
+    doubled, half_up = (n * 2).cast("bigint"), (k * 20000 + n).cast("bigint")
+    return (F.round((half_up - half_up % doubled) / doubled).cast("decimal(7,0)") / 100).cast("decimal(5,2)")
 
 
 def _flag_lines(flag: str) -> Column:

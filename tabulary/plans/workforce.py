@@ -165,7 +165,7 @@ def project_bonus(projects: DataFrame, logs: DataFrame, outcomes: DataFrame,
     floor(min(0.75 * unused / team, 16)) each, when positive."""
     closed = outcomes.filter(F.col("outcome") == "closed").select("project_id").distinct()
     proj_logs = logs.join(closed, "project_id", "left_semi")
-    stats = proj_logs.groupBy("project_id").agg(F.sum("work_hours").alias("logged"),
+    stats = proj_logs.groupBy("project_id").agg(F.coalesce(F.sum("work_hours"), F.lit(0)).alias("logged"),
                                                 F.count_distinct("employee_id").alias("team"))
     est = projects.select(F.col("id").alias("project_id"), "estimated_time")
     unused = F.col("estimated_time") - F.col("logged")
@@ -277,34 +277,43 @@ def work_log_violations(logs: DataFrame, employees: DataFrame, projects: DataFra
 # ---------------------------------------------------------------- jobs
 
 def apply_rate_changes_job(spark: SparkSession, root: str, changes: DataFrame | str,
-                           as_of: dt.date | str = "2024-01-15", out_dir: str | None = None) -> DataFrame:
+                           as_of: dt.date | str = "2024-01-15", out_dir: str | None = None,
+                           employees: DataFrame | None = None, list_id: str = "") -> DataFrame:
     """Apply a change list (a DataFrame, or the path of JSON lines files that
     are read and validated); publish the new employees snapshot, the history
     rows and the rejected entries together (rerunning the same list replaces
-    the same batch)."""
+    the same batch).
+
+    ``employees`` is the snapshot to start from, such as an earlier call's
+    result; by default the raw table.  ``list_id`` tells several lists of one
+    day apart."""
     out = out_dir or job_dir(spark, "rate_changes", root)
     if isinstance(changes, str):
         changes, rejected = read_change_list(spark, changes)
     else:
         rejected = changes.limit(0).withColumn("reason", F.lit(None).cast("string"))
-    employees = read_table(spark, root, "employees")
+    employees = employees or read_table(spark, root, "employees")
     new, folded = apply_rate_changes(employees, changes)
     history = rate_history_rows(folded, as_of)
-    commit_batches(spark, out, f"rates-{as_of}", {"employees": new, "employee_rate_history": history,
+    batch = f"rates-{as_of}{list_id and '-'}{list_id}"
+    commit_batches(spark, out, batch, {"employees": new, "employee_rate_history": history,
                                                   "rejected_changes": rejected})
-    return read_committed(spark, out, "employees").select("id", "name", "rate")
+    return read_committed(spark, out, "employees", batch).select("id", "name", "rate")
 
 
 def index_salaries_job(spark: SparkSession, root: str, p: int = 5, as_of: dt.date | str = "2024-01-15",
-                       single_pass: bool = False, out_dir: str | None = None) -> DataFrame:
-    """Index rates; publish the new employees snapshot and its history rows together."""
+                       single_pass: bool = False, out_dir: str | None = None,
+                       employees: DataFrame | None = None) -> DataFrame:
+    """Index rates; publish the new employees snapshot and its history rows together.
+
+    ``employees`` is the snapshot to start from; by default the raw table."""
     out = out_dir or job_dir(spark, "index_salaries", root)
-    indexed = index_salaries(read_table(spark, root, "employees"), p, single_pass)
+    indexed = index_salaries(employees or read_table(spark, root, "employees"), p, single_pass)
     indexed = write_snapshot(indexed, f"{out}/_staged_{p}_{as_of}")
     commit_batches(spark, out, f"index-{p}-{as_of}", {
         "employees": indexed.select("id", "name", "rate"),
         "employee_rate_history": capture_rate_history(indexed, as_of)})
-    return read_committed(spark, out, "employees").select("id", "name", "rate")
+    return read_committed(spark, out, "employees", f"index-{p}-{as_of}").select("id", "name", "rate")
 
 
 def capture_rate_history_job(spark: SparkSession, root: str, p: int = 5,
@@ -322,15 +331,20 @@ def seed_rate_history_job(spark: SparkSession, root: str, from_date: dt.date | s
 
 
 def close_projects_job(spark: SparkSession, root: str, requests: DataFrame,
-                       as_of: dt.date | str = "2024-01-15", out_dir: str | None = None) -> DataFrame:
+                       as_of: dt.date | str = "2024-01-15", out_dir: str | None = None,
+                       projects: DataFrame | None = None, list_id: str = "") -> DataFrame:
     """Close projects: publish the new projects snapshot, the bonus log rows and
-    the rejected requests as one batch.  Returns (project_id, outcome)."""
+    the rejected requests as one batch.  Returns (project_id, outcome).
+
+    ``projects`` is the snapshot to start from; by default the raw table.
+    ``list_id`` tells several request lists of one day apart."""
     out = out_dir or job_dir(spark, "close_projects", root)
-    projects = read_table(spark, root, "projects")
+    projects = projects or read_table(spark, root, "projects")
     logs = read_table(spark, root, "work_logs")
+    batch = f"close-{as_of}{list_id and '-'}{list_id}"
     outcomes, new = close_projects(projects, requests)
-    outcomes = write_snapshot(outcomes, f"{out}/_staged_outcomes_{as_of}")
-    commit_batches(spark, out, f"close-{as_of}", {
+    outcomes = write_snapshot(outcomes, f"{out}/_staged_outcomes_{batch}")
+    commit_batches(spark, out, batch, {
         "projects": new,
         "work_logs_bonus": project_bonus(projects, logs, outcomes, as_of),
         "rejected_requests": outcomes.filter(F.col("outcome") != "closed")})
@@ -359,8 +373,12 @@ def log_work_job(spark: SparkSession, root: str, as_of: dt.date | str = "2023-12
     return checked
 
 
-def best_project_workers_job(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    return best_project_workers(read_table(spark, root, "work_logs"), read_table(spark, root, "employees"), k)
+def best_project_workers_job(spark: SparkSession, root: str, k: int = 3, project_id: str | None = None) -> DataFrame:
+    """The hardest workers of every project, or of ``project_id`` only."""
+    logs = read_table(spark, root, "work_logs")
+    if project_id is not None:
+        logs = logs.filter(F.col("project_id") == project_id)
+    return best_project_workers(logs, read_table(spark, root, "employees"), k)
 
 
 def month_salary_job(spark: SparkSession, root: str, start: dt.date | str = "2023-10-01",

@@ -9,17 +9,19 @@ written after all the data.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabulary.session import warehouse_root
 
 
 # Version of the written-table layout; raised whenever a sink's columns or a
 # stream's state change, so new code never resumes from an older layout.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
@@ -83,23 +85,26 @@ def commit_batches(spark: SparkSession, root: str, batch_id: str | int,
     """
     for name, df in tables.items():
         append_batch(df, f"{root}/{name}", batch_id)
-    marker = spark.range(1).select(F.lit(str(batch_id)).alias("batch_id"),
-                                   F.lit(",".join(sorted(tables))).alias("tables"))
-    append_batch(marker.drop("batch_id"), f"{root}/_commits", batch_id)
+    marker = spark.createDataFrame([(name, df.schema.json()) for name, df in sorted(tables.items())],
+                                   "table string, columns string")
+    append_batch(marker.coalesce(1), f"{root}/_commits", batch_id)
 
 
 def read_committed(spark: SparkSession, root: str, name: str, batch_id: str | None = None,
                    keep_batch: bool = False) -> DataFrame:
     """Rows of table ``name`` from committed batches only (one batch if given).
 
-    The commit list has one row per batch, so broadcasting it is bounded by
-    the number of batches, not by the data.
+    The columns are those noted with the commit, so a table whose batches
+    are all empty reads as an empty table.
     """
-    commits = spark.read.parquet(f"{root}/_commits").select(F.col("batch_id").cast("string")).distinct()
-    rows = spark.read.parquet(f"{root}/{name}").withColumn("batch_id", F.col("batch_id").cast("string"))
+    commits = (spark.read.schema("table string, columns string, batch_id string").parquet(f"{root}/_commits")
+                    .filter(F.col("table") == name))
+    columns = StructType.fromJson(json.loads(commits.select(F.max_by("columns", "batch_id")).first()[0]))
+    commits = commits.select("batch_id").distinct()
+    rows = spark.read.schema(StructType([*columns, StructField("batch_id", StringType())])).parquet(f"{root}/{name}")
     if batch_id is not None:
         rows = rows.filter(F.col("batch_id") == str(batch_id))
-    rows = rows.join(F.broadcast(commits), "batch_id", "left_semi")
+    rows = rows.join(commits, "batch_id", "left_semi")
     return rows if keep_batch else rows.drop("batch_id")
 
 

@@ -33,19 +33,15 @@ from tabulary.sources.sinks import job_dir
 from tabulary.sources.tables import SCHEMAS, read_table, table_path
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None,
-                folder: bool = False) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream table ``name`` under ``root`` with its declared schema.
 
-    By default the table is the file ``<root>/<name>.parquet`` (picked out of
-    ``root`` by name, since a stream source reads folders); with ``folder``
-    the table is a folder of that name whose files arrive over time."""
+    ``<root>/<name>.parquet`` may be a file or a folder whose files arrive over
+    time.  A stream source takes a pattern for either, but not a file's path."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    if folder:
-        return reader.parquet(table_path(root, name))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(f"{table_path(root, name)[:-1]}[t]")
 
 
 def _batch_path(path: str, batch_id: int) -> str:

@@ -103,7 +103,7 @@ def test_read_stream_from_a_table_folder(spark, sf001, tmp_path):
     root = tmp_path / "raw"
     read_table(spark, sf001, "food_orders").repartition(3).write.parquet(str(root / "food_orders.parquet"))
     out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
-    got = jobs.stream_city_daily_revenue(jobs.read_stream(spark, str(root), "food_orders", folder=True), out)
+    got = jobs.stream_city_daily_revenue(jobs.read_stream(spark, str(root), "food_orders"), out)
     want = jobs.stream_city_daily_revenue(jobs.read_stream(spark, sf001, "food_orders"),
                                           tempfile.mkdtemp(prefix="out-", dir="/tmp"))
     assert same_rows(got.collect(), want.collect())[0]
