@@ -3,8 +3,8 @@
     python -m tabulary <job> <root> [--param KEY=VALUE ...] [--show N] [--out PATH] [--master URL]
 
 ``<job>`` is a job name such as ``top_restaurants_by_avg_check`` (the
-function ``<job>_job`` of the cafe, workforce, delivery, statements or
-streaming module); ``<root>`` is the folder holding ``<table>.parquet``.
+function ``<job>_job`` of the cafe, workforce, delivery, sales, statements
+or streaming module); ``<root>`` is the folder holding ``<table>.parquet``.
 Parameters are passed by name (``--param as_of=2021-10-01``); whole numbers
 become integers.  The result is shown, or written as Parquet to ``--out``.
 """
@@ -15,11 +15,11 @@ import argparse
 import inspect
 import sys
 
-from tabulary.plans import cafe, delivery, statements, workforce
+from tabulary.plans import cafe, delivery, sales, statements, workforce
 from tabulary.session import build_session
 from tabulary.streaming import jobs as streams
 
-MODULES = (cafe, workforce, delivery, statements, streams)
+MODULES = (cafe, workforce, delivery, sales, statements, streams)
 
 
 def find_job(name: str):

@@ -99,6 +99,26 @@ def manager_tenure(reports: DataFrame, names: DataFrame | None = None) -> DataFr
                .agg(F.min("report_date").alias("start_date"), F.max("report_date").alias("end_date"))
 
 
+def manager_stints(reports: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Every continuous stint of a manager at a restaurant.
+
+    Numbering a restaurant's report dates and each manager's own ones, the two
+    numbers keep their distance until a date comes that is only another
+    manager's: that ends a stint, while days without reports do not.
+    """
+    names = restaurant_names(reports) if names is None else names
+    keys = ("restaurant_name", "manager_name", "manager_phone")
+    days = (reports.filter(F.col("manager").isNotNull() & F.col("manager_phone").isNotNull()
+                           & F.col("report_date").isNotNull())
+                   .join(names, "cafe_name", "left_semi")
+                   .select(F.col("cafe_name").alias("restaurant_name"), F.col("manager").alias("manager_name"),
+                           "manager_phone", "report_date").distinct())
+    of_all = F.dense_rank().over(Window.partitionBy("restaurant_name").orderBy("report_date"))
+    own = F.row_number().over(Window.partitionBy(*keys).orderBy("report_date"))
+    return (days.withColumn("_stint", of_all - own).groupBy(*keys, "_stint")
+                .agg(F.min("report_date").alias("start_date"), F.max("report_date").alias("end_date")).drop("_stint"))
+
+
 def _sales_keys(reports: DataFrame, names: DataFrame | None = None) -> DataFrame:
     names = restaurant_names(reports) if names is None else names
     cand = reports.filter(F.col("cafe_name").isNotNull() & F.col("report_date").isNotNull()) \
@@ -151,6 +171,10 @@ def top_restaurants_by_avg_check(fact: DataFrame, rest: DataFrame, k: int = 3) -
                                               round_money(F.col("mean")).alias("avg_check"))
 
 
+def _percent_change(new: F.Column, old: F.Column) -> F.Column:
+    return F.when(old != 0, F.round((new - old) / old * 100, 2)).cast("decimal(18,2)")
+
+
 def yearly_avg_check_changes(fact: DataFrame, rest: DataFrame, excluded_year: int = 2023) -> DataFrame:
     """Yearly mean check per restaurant and percent change against its previous
     year present (computed from the rounded means)."""
@@ -162,13 +186,50 @@ def yearly_avg_check_changes(fact: DataFrame, rest: DataFrame, excluded_year: in
               .agg(round_money(exact_mean(F.sum("avg_check"), F.count("avg_check"))).alias("avg_check")))
     prev = F.lag("avg_check").over(Window.partitionBy("restaurant_name").orderBy("year"))
     yearly = yearly.withColumn("prev_year_avg_check", prev)
-    change = F.when(F.col("prev_year_avg_check") != 0,
-                    F.round((F.col("avg_check") - F.col("prev_year_avg_check"))
-                            / F.col("prev_year_avg_check") * 100, 2)).cast("decimal(18,2)")
+    change = _percent_change(F.col("avg_check"), F.col("prev_year_avg_check"))
     return yearly.select(F.col("year").cast("int"), "restaurant_name", "restaurant_type", "avg_check",
                          "prev_year_avg_check", change.alias("avg_check_change_percentage"))
 
 
+def manager_change_effect(reports: DataFrame) -> DataFrame:
+    """Mean check of each stint against the restaurant's stint before.
+
+    A stint starts and ends on report dates, so its sum is the difference of
+    two running sums, looked up by date.
+    """
+    names = restaurant_names(reports)
+    check = F.coalesce(F.when(_consistent(), F.col("lo")), F.lit(0))
+    filled = (_consistent() & F.col("lo").isNotNull()).cast("int")
+    upto = Window.partitionBy("restaurant_name").orderBy("report_date")
+    running = _sales_keys(reports, names).withColumnRenamed("cafe_name", "restaurant_name").select(
+        "restaurant_name", "report_date", check.alias("check"), filled.alias("filled"),
+        F.sum(check).over(upto).alias("sum"), F.sum(filled).over(upto).alias("n"))
+    before = running.select("restaurant_name", F.col("report_date").alias("start_date"),
+                            (F.col("sum") - F.col("check")).alias("sum_before"), (F.col("n") - F.col("filled")).alias("n_before"))
+    after = running.select("restaurant_name", F.col("report_date").alias("end_date"), "sum", "n")
+    means = (manager_stints(reports, names).join(before, ["restaurant_name", "start_date"])
+             .join(after, ["restaurant_name", "end_date"]).withColumn("n", F.col("n") - F.col("n_before"))
+             .withColumn("avg_check", F.when(F.col("n") > 0, round_money(
+                 exact_mean(F.col("sum") - F.col("sum_before"), F.col("n"))))))
+    in_order = Window.partitionBy("restaurant_name").orderBy("start_date", "end_date", "manager_name", "manager_phone")
+    previous = [F.lag(c).over(in_order).alias(f"prev_{c}") for c in ("manager_name", "manager_phone", "avg_check")]
+    return means.select("*", *previous).filter(F.col("prev_manager_name").isNotNull()).select(
+        "restaurant_name", "manager_name", "manager_phone", "start_date", "prev_manager_name", "prev_manager_phone",
+        "avg_check", "prev_avg_check",
+        _percent_change(F.col("avg_check"), F.col("prev_avg_check")).alias("change_percentage"))
+
+
+def restaurant_aliases(reports: DataFrame) -> DataFrame:
+    """Each restaurant name with the main one of its spellings: the most reported
+    among names that differ in case and white space only."""
+    names = (reports.groupBy(F.col("cafe_name").alias("name"))
+                    .agg(F.count("*").alias("reports"), F.count_if(F.col("type").isin(*VENUE_TYPES)).alias("eligible"))
+                    .filter(F.col("name").isNotNull() & (F.col("eligible") > 0)))
+    spelling = F.trim(F.regexp_replace(F.lower("name"), r"(?U)\s+", " "))
+    main = F.first("name").over(Window.partitionBy(spelling).orderBy(F.desc("reports"), "name"))
+    return names.select("name", main.alias("main_name"), "reports")
+
+
 def manager_turnover(tenure: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` restaurants with the most distinct managers (ties by name)."""
     counts = tenure.groupBy("restaurant_name").agg(
@@ -317,8 +378,23 @@ def manager_tenure_job(spark: SparkSession, root: str) -> DataFrame:
     return manager_tenure(_reports(spark, root))
 
 
-def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    return fact_sales(_reports(spark, root))
+def manager_stints_job(spark: SparkSession, root: str) -> DataFrame:
+    return manager_stints(_reports(spark, root))
+
+
+def manager_change_effect_job(spark: SparkSession, root: str) -> DataFrame:
+    return manager_change_effect(_reports(spark, root))
+
+
+def restaurant_aliases_job(spark: SparkSession, root: str) -> DataFrame:
+    return restaurant_aliases(_reports(spark, root))
+
+
+def fact_sales_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The sales fact; report rows kept out of it are written with their reason."""
+    reports = _reports(spark, root)
+    write_snapshot(rejected_sales_rows(reports), f"{out_dir or job_dir(spark, 'fact_sales', root)}/rejected_report_rows")
+    return fact_sales(reports)
 
 
 def top_restaurants_by_avg_check_job(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

@@ -163,10 +163,11 @@ def user_order_count(orders: DataFrame, user_id: str) -> DataFrame:
     return orders.filter(F.col("user_id") == user_id).agg(F.count(F.lit(1)).alias("n"))
 
 
-def max_min_payment(orders: DataFrame, statuses: DataFrame, city_id: int = 2) -> DataFrame:
-    """Largest and smallest payment (final cost of a paid order) in a city."""
-    paid = orders.filter(F.col("city_id") == city_id).join(paid_order_ids(statuses), "order_id", "left_semi")
-    return paid.agg(F.max("final_cost").alias("max_payment"), F.min("final_cost").alias("min_payment"))
+def max_min_payment(orders: DataFrame, payments: DataFrame, city_id: int = 2) -> DataFrame:
+    """Largest and smallest payment received for a city's orders."""
+    city = orders.filter(F.col("city_id") == city_id).select("order_id")
+    return payments.join(city, "order_id", "left_semi").agg(
+        F.max("payment_sum").alias("max_payment"), F.min("payment_sum").alias("min_payment"))
 
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -241,24 +242,11 @@ def dishes_above_avg_sales(items: DataFrame, dishes: DataFrame) -> DataFrame:
                 .orderBy(F.col("orders_quantity").desc(), "name")
 
 
-def dish_category(name: Column) -> Column:
-    """A dish's category: the first word of its name, lower-cased."""
-    return F.lower(F.split(F.trim(name), " ")[0])
-
-
-def partners_by_type(dishes: DataFrame, orders: DataFrame, items: DataFrame,
-                     partner_type: str = "pizza", city_id: int = 1) -> DataFrame:
-    """Partners offering dishes of a category that received orders from a city:
-    partner_id, number of its dishes of that category, its orders there."""
-    offered = dishes.filter(dish_category(F.col("name")) == partner_type) \
-                    .groupBy(F.col("rest_id").alias("partner_id")).agg(F.count(F.lit(1)).alias("dishes"))
-    city_orders = orders.filter(F.col("city_id") == city_id).select("order_id")
-    lines = items.select("order_id", "item").join(city_orders, "order_id", "left_semi") \
-                 .join(dishes.select(F.col("object_id").alias("item"), F.col("rest_id").alias("partner_id")), "item")
-    served = lines.groupBy("partner_id").agg(F.count_distinct("order_id").alias("orders_in_city"))
-    return offered.join(served, "partner_id").select(
-        "partner_id", F.lit(partner_type).alias("partner_type"), "dishes", "orders_in_city") \
-        .orderBy(F.col("orders_in_city").desc(), "partner_id")
+def partners_by_type(partners: DataFrame, cities: DataFrame, partner_type: str, city_name: str) -> DataFrame:
+    """Partners of a type, whatever its case and outer spaces, in every city of that name."""
+    wanted = cities.filter(F.col("city_name") == city_name)
+    return (partners.filter(F.lower(F.trim("type")) == partner_type.strip().lower()).join(wanted, "city_id")
+                    .select(F.col("id").alias("partner_id"), "chain", F.trim("type").alias("type"), "city_id", "city_name"))
 
 
 def order_line_prices(orders: DataFrame, items: DataFrame, prices: DataFrame) -> DataFrame:
@@ -564,7 +552,7 @@ def layout_for_lookups_job(spark, root, out_dir: str | None = None, num_files: i
     summary = []
     for name, keys in LOOKUP_KEYS.items():
         written = write_sorted(_t(spark, root, name), f"{out}/{name}.parquet", keys, num_files)
-        summary.append((name, written.count(), len(written.inputFiles())))
+        summary.append((name, *written.agg(F.count("*"), F.count_distinct("_metadata.file_path")).first()))
     return spark.createDataFrame(summary, "table string, rows bigint, files bigint")
 
 
@@ -726,7 +714,7 @@ def user_order_count_job(spark, root, user_id: str | None = None):
 
 
 def max_min_payment_job(spark, root, city_id: int = 2):
-    return max_min_payment(_t(spark, root, "food_orders"), _t(spark, root, "order_statuses"), city_id)
+    return max_min_payment(_t(spark, root, "food_orders"), _t(spark, root, "payments"), city_id)
 
 
 def approx_order_value_quantiles_job(spark, root):
@@ -761,9 +749,12 @@ def dishes_above_avg_sales_job(spark, root):
     return dishes_above_avg_sales(_t(spark, root, "order_items"), _t(spark, root, "dishes"))
 
 
-def partners_by_type_job(spark, root, partner_type: str = "pizza", city_id: int = 1):
-    return partners_by_type(_t(spark, root, "dishes"), _t(spark, root, "food_orders"),
-                            _t(spark, root, "order_items"), partner_type, city_id)
+def partners_by_type_job(spark, root, partner_type: str = "Кафе", city_name: str | None = None):
+    """Partners of a type in the named city, by default the city with the smallest id."""
+    cities = _t(spark, root, "cities")
+    if city_name is None:
+        city_name = cities.agg(F.min_by("city_name", "city_id")).first()[0] or ""
+    return partners_by_type(_t(spark, root, "partners"), cities, partner_type, city_name)
 
 
 def order_line_prices_job(spark, root):

@@ -1,3 +1,3 @@
--- Largest and smallest paid order value in city 2.
-SELECT max(final_cost) AS max_payment, min(final_cost) AS min_payment FROM food_orders
-WHERE city_id = 2 AND order_id IN (SELECT order_id FROM order_statuses WHERE status_id = 2)
+-- Largest and smallest payment for orders of city 2.
+SELECT max(payment_sum) AS max_payment, min(payment_sum) AS min_payment FROM payments
+WHERE order_id IN (SELECT order_id FROM food_orders WHERE city_id = 2)

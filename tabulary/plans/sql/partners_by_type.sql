@@ -1,11 +1,4 @@
--- Partners offering pizza that served orders from city 1.
-WITH offered AS (
-    SELECT rest_id AS partner_id, count(*) AS dishes FROM dishes
-    WHERE lower(split_part(trim(name), ' ', 1)) = 'pizza' GROUP BY 1
-), served AS (
-    SELECT d.rest_id AS partner_id, count(DISTINCT i.order_id) AS orders_in_city
-    FROM order_items i JOIN food_orders o ON o.order_id = i.order_id AND o.city_id = 1
-    JOIN dishes d ON d.object_id = i.item GROUP BY 1
-)
-SELECT o.partner_id, 'pizza' AS partner_type, o.dishes, s.orders_in_city
-FROM offered o JOIN served s ON s.partner_id = o.partner_id
+-- Cafes in the cities that bear the first city's name.
+SELECT p.id AS partner_id, p.chain, trim(p.type) AS type, p.city_id, c.city_name
+FROM partners p JOIN cities c USING (city_id)
+WHERE lower(trim(p.type)) = 'кафе' AND c.city_name = (SELECT arg_min(city_name, city_id) FROM cities)

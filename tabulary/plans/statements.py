@@ -1,10 +1,4 @@
-"""Statement timing report: the statements with the largest total run time.
-
-Works over any statement log with columns (query, duration_ms, rows).  The
-job reads the shared ``events`` table as such a log: the event type is the
-statement, ``value`` its duration in milliseconds and the ``k`` field of
-``props`` the rows it returned.
-"""
+"""Statement timing report: the statements with the largest total run time."""
 
 from __future__ import annotations
 
@@ -15,22 +9,21 @@ from tabulary.sources.tables import read_table
 
 
 def slowest_statements(log: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` statements by total time, with calls, mean, maximum and rows."""
-    # Durations are summed as decimals: exact in any order, so totals and
-    # means do not depend on how the log is partitioned.
-    ms = F.col("duration_ms").cast("decimal(38,9)")
-    per = log.groupBy("query").agg(
-        F.count(F.lit(1)).alias("calls"), F.sum(ms).alias("_total"), F.count(ms).alias("_timed"),
-        F.max("duration_ms").alias("max_time"), F.sum("rows").cast("bigint").alias("rows"))
-    out = per.select("query", "calls", F.col("_total").cast("double").alias("total_time"),
-                     F.try_divide(F.col("_total"), F.col("_timed")).cast("double").alias("avg_time"), "max_time", "rows")
-    return out.orderBy(F.col("total_time").desc(), "query").limit(k)
-
-
-def events_as_statement_log(events: DataFrame) -> DataFrame:
-    return events.select(F.col("event_type").alias("query"), F.col("value").alias("duration_ms"),
-                         F.get_json_object("props", "$.k").cast("bigint").alias("rows"))
+    """Top ``k`` statements by total run time, in milliseconds.
+
+    Texts that differ in case, white space or a closing semicolon only are one
+    statement, shown in its smallest spelling.  Failed calls, which have no
+    run time, count as calls.
+    """
+    text = F.regexp_replace(F.trim(F.regexp_replace(F.lower("query"), r"\s+", " ")), r"[ ;]+$", "")
+    per = log.groupBy(text.alias("_text")).agg(
+        F.min("query").alias("query"), F.count("*").alias("calls"), F.sum("duration_us").alias("_total"),
+        F.count("duration_us").alias("_timed"), F.max("duration_us").alias("_max"), F.sum("rows").alias("rows"))
+    return (per.orderBy(F.desc_nulls_last("_total"), "_text").limit(k)
+               .select("query", "calls", (F.col("_total") / 1000).alias("total_time"),
+                       F.try_divide(F.col("_total") / 1000, "_timed").alias("avg_time"),
+                       (F.col("_max") / 1000).alias("max_time"), "rows"))
 
 
 def slowest_statements_job(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return slowest_statements(events_as_statement_log(read_table(spark, root, "events")), k)
+    return slowest_statements(read_table(spark, root, "statement_log"), k)

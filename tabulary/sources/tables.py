@@ -34,8 +34,11 @@ SCHEMAS: dict[str, str] = {
     "dishes_prices": f"dishes_id bigint, price {MONEY}, date_begin date, date_end date",
     "user_logs": ("log_id bigint, visitor_uuid string, user_id string, event string, "
                   "datetime timestamp_ntz, page string"),
-    # generic event stream, used as a statement-timing log
-    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
+    "payments": f"payment_id bigint, order_id bigint, payment_sum {MONEY}, payment_timestamp timestamp_ntz",
+    "cities": "city_id bigint, city_name string",
+    "partners": "id string, chain string, type string, city_id bigint",
+    # database statements, one row per call
+    "statement_log": "call_id bigint, started_at timestamp_ntz, query string, duration_us bigint, rows bigint",
 }
 
 

@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["cafe_reports", "cafe_menus", "employees", "projects", "work_logs", "app_users", "food_orders",
-          "order_statuses", "order_items", "dishes", "dishes_prices", "user_logs", "events"]
+          "order_statuses", "order_items", "dishes", "dishes_prices", "user_logs", "payments", "cities", "partners",
+          "statement_log"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
