@@ -16,41 +16,72 @@ WGS84_B = WGS84_A * (1 - WGS84_F)
 WGS84_E2 = WGS84_F * (2 - WGS84_F)
 
 
-def vincenty_np(lon1, lat1, lon2, lat2, iterations: int = 200, tol: float = 1e-12) -> np.ndarray:
-    """Geodesic distance in metres between arrays of points on WGS84."""
-    lon1, lat1, lon2, lat2 = (np.radians(np.asarray(x, dtype="float64")) for x in (lon1, lat1, lon2, lat2))
+def _arc(u1: np.ndarray, u2: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Geodesic between reduced latitudes ``u1`` and ``u2`` whose longitudes on the
+    auxiliary sphere are ``pi - rest`` apart: its length in metres, and by how
+    much that angle exceeds the one on the ellipsoid."""
     a, b, f = WGS84_A, WGS84_B, WGS84_F
-    L = lon2 - lon1
-    U1 = np.arctan((1 - f) * np.tan(lat1))
-    U2 = np.arctan((1 - f) * np.tan(lat2))
-    sinU1, cosU1, sinU2, cosU2 = np.sin(U1), np.cos(U1), np.sin(U2), np.cos(U2)
-    lam = L.copy()
-    sin_sigma = cos_sigma = sigma = cos2_alpha = cos_2sm = np.zeros_like(L)
-    active = np.ones_like(L, dtype=bool)
+    sin_both, cos_both = np.sin(u1) * np.sin(u2), np.cos(u1) * np.cos(u2)
+    # written with the sum of the latitudes, to stay exact close to the antipode
+    north = np.sin(u1 + u2) - 2 * np.sin(u1) * np.cos(u2) * np.sin(rest / 2) ** 2
+    sin_sigma = np.hypot(np.cos(u2) * np.sin(rest), north)
+    cos_sigma = sin_both - cos_both * np.cos(rest)
+    sigma = np.arctan2(sin_sigma, cos_sigma)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        sin_alpha = np.where(sin_sigma == 0, 0.0, cos_both * np.sin(rest) / sin_sigma)
+        cos2_alpha = 1 - sin_alpha ** 2
+        cos_2sm = np.where(cos2_alpha <= 0, 0.0, cos_sigma - 2 * sin_both / cos2_alpha)
+    c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
+    excess = (1 - c) * f * sin_alpha * (
+        sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1 + 2 * cos_2sm ** 2)))
+    k2 = cos2_alpha * (a * a - b * b) / (b * b)
+    scale = 1 + k2 / 16384 * (4096 + k2 * (-768 + k2 * (320 - 175 * k2)))
+    bend = k2 / 1024 * (256 + k2 * (-128 + k2 * (74 - 47 * k2)))
+    d_sigma = bend * sin_sigma * (cos_2sm + bend / 4 * (
+        cos_sigma * (-1 + 2 * cos_2sm ** 2) - bend / 6 * cos_2sm * (-3 + 4 * sin_sigma ** 2) * (-3 + 4 * cos_2sm ** 2)))
+    return b * scale * (sigma - d_sigma), excess
+
+
+def _nearly_antipodal(u1: np.ndarray, u2: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """Length of the geodesic by bisection of the angle on the auxiliary sphere.
+
+    The angle on the ellipsoid grows with it from 0 to pi, so halving the range
+    until doubles have no value in between always finds it.  Latitudes that are
+    exactly opposite are moved by some micrometres to keep the azimuth defined.
+    """
+    u2 = np.where(np.abs(u1 + u2) < 1e-12, 1e-12 - u1, u2)
+    low, high = np.zeros_like(apart), np.full_like(apart, np.pi)
+    while True:
+        middle = (low + high) / 2
+        if ((middle <= low) | (middle >= high) | (high < 1e-18)).all():
+            return _arc(u1, u2, high)[0]
+        too_far = middle + _arc(u1, u2, middle)[1] < np.pi - apart
+        low, high = np.where(too_far, middle, low), np.where(too_far, high, middle)
+
+
+def vincenty_np(lon1, lat1, lon2, lat2, iterations: int = 20, tol: float = 1e-12) -> np.ndarray:
+    """Geodesic distance in metres between arrays of points on WGS84.
+
+    The usual iteration settles within a few steps except for nearly antipodal
+    points; what it has not settled after ``iterations`` is found by bisection.
+    """
+    lon1, lat1, lon2, lat2 = (np.radians(np.asarray(x, dtype="float64")) for x in (lon1, lat1, lon2, lat2))
+    u1, u2 = (np.arctan((1 - WGS84_F) * np.tan(lat)) for lat in (lat1, lat2))
+    apart = np.abs(lon2 - lon1) % (2 * np.pi)
+    apart = np.minimum(apart, 2 * np.pi - apart)
+    same = (apart == 0) & (lat1 == lat2)
+    angle, settled = apart, np.zeros(apart.shape, bool)
     for _ in range(iterations):
-        sin_lam, cos_lam = np.sin(lam), np.cos(lam)
-        sin_sigma = np.sqrt((cosU2 * sin_lam) ** 2 + (cosU1 * sinU2 - sinU1 * cosU2 * cos_lam) ** 2)
-        cos_sigma = sinU1 * sinU2 + cosU1 * cosU2 * cos_lam
-        sigma = np.arctan2(sin_sigma, cos_sigma)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            sin_alpha = np.where(sin_sigma == 0, 0.0, cosU1 * cosU2 * sin_lam / sin_sigma)
-            cos2_alpha = 1 - sin_alpha ** 2
-            cos_2sm = np.where(cos2_alpha == 0, 0.0, cos_sigma - 2 * sinU1 * sinU2 / cos2_alpha)
-        C = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
-        lam_new = L + (1 - C) * f * sin_alpha * (
-            sigma + C * sin_sigma * (cos_2sm + C * cos_sigma * (-1 + 2 * cos_2sm ** 2)))
-        done = np.abs(lam_new - lam) <= tol
-        lam = np.where(active, lam_new, lam)
-        active &= ~done
-        if not active.any():
+        new = apart + _arc(u1, u2, np.pi - angle)[1]
+        settled = (np.abs(new - angle) <= tol) & (new <= np.pi)
+        angle = new
+        if settled.all():
             break
-    u2 = cos2_alpha * (a * a - b * b) / (b * b)
-    A = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
-    B = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
-    d_sigma = B * sin_sigma * (cos_2sm + B / 4 * (
-        cos_sigma * (-1 + 2 * cos_2sm ** 2) - B / 6 * cos_2sm * (-3 + 4 * sin_sigma ** 2) * (-3 + 4 * cos_2sm ** 2)))
-    dist = b * A * (sigma - d_sigma)
-    return np.where(sin_sigma == 0, 0.0, dist)
+    distance = _arc(u1, u2, np.pi - angle)[0]
+    open_ = ~settled & ~np.isnan(apart + u1 + u2)
+    if open_.any():
+        distance[open_] = _nearly_antipodal(u1[open_], u2[open_], apart[open_])
+    return np.where(same, 0.0, distance)
 
 
 @F.pandas_udf(DoubleType())

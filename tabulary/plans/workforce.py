@@ -9,6 +9,7 @@ set aside) instead of mutating rows in place.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,8 +139,39 @@ def seed_rate_history(employees: DataFrame, from_date: dt.date | str = "2020-12-
     return rows, skipped
 
 
+def indexed_rate_history(employees: DataFrame, run_dates: Sequence[str], out: str, p: int = 5) -> DataFrame:
+    """Rates over time when salaries are indexed on each of ``run_dates``:
+    (employee_id, rate, from_date), kept as a table under ``out``.
+
+    The rates before the first run have no start date.  Each run starts from
+    the stored rates that the run before left.
+    """
+    history = employees.select(F.col("id").alias("employee_id"), "rate", F.lit(None).cast("date").alias("from_date"))
+    for day in sorted(run_dates):
+        indexed = write_snapshot(index_salaries(employees, p), f"{out}/employees_{day}")
+        changed = indexed.filter(~F.col("rate").eqNullSafe(F.col("rate_0")))
+        history = history.unionByName(changed.select(F.col("id").alias("employee_id"), "rate", _date(day).alias("from_date")))
+        employees = indexed.select("id", "name", "rate")
+    return write_snapshot(history, f"{out}/employee_rate_history")
+
+
 # ---------------------------------------------------------------- projects
 
+def project_labour_cost(logs: DataFrame, history: DataFrame) -> DataFrame:
+    """Hours and cost per project and month, each entry at the rate in force on its day.
+
+    An employee's rates are one short list, so every entry meets one row."""
+    rates = history.groupBy("employee_id").agg(F.sort_array(F.collect_list(F.struct("from_date", "rate"))).alias("rates"))
+    begun = F.filter("rates", lambda r: r.from_date.isNull() | (r.from_date <= F.col("work_date")))
+    rate = F.try_element_at(begun, F.lit(-1)).getField("rate")
+    hours = F.coalesce(F.col("work_hours"), F.lit(0)).cast("bigint")
+    entries = logs.join(rates, "employee_id", "left").select(
+        "project_id", F.trunc("work_date", "month").alias("month"), hours.alias("hours"), rate.alias("rate"))
+    return entries.groupBy("project_id", "month").agg(
+        F.sum("hours").alias("hours"), F.coalesce(F.sum(F.col("hours") * F.col("rate")), F.lit(0)).alias("cost"),
+        F.sum(F.when(F.col("rate").isNull(), F.col("hours")).otherwise(0)).alias("unpriced_hours"))
+
+
 def close_projects(projects: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Close requested projects (requests: pos, project_id).
 
@@ -279,8 +311,8 @@ def work_log_violations(logs: DataFrame, employees: DataFrame, projects: DataFra
 def apply_rate_changes_job(spark: SparkSession, root: str, changes: DataFrame | str,
                            as_of: dt.date | str = "2024-01-15", out_dir: str | None = None,
                            employees: DataFrame | None = None, list_id: str = "") -> DataFrame:
-    """Apply a change list (a DataFrame, or the path of JSON lines files that
-    are read and validated); publish the new employees snapshot, the history
+    """Apply a change list (a DataFrame, a JSON array, or the path of JSON lines
+    files; text is validated); publish the new employees snapshot, the history
     rows and the rejected entries together (rerunning the same list replaces
     the same batch).
 
@@ -289,7 +321,8 @@ def apply_rate_changes_job(spark: SparkSession, root: str, changes: DataFrame |
     day apart."""
     out = out_dir or job_dir(spark, "rate_changes", root)
     if isinstance(changes, str):
-        changes, rejected = read_change_list(spark, changes)
+        read = parse_change_list if changes.lstrip().startswith("[") else read_change_list
+        changes, rejected = read(spark, changes)
     else:
         rejected = changes.limit(0).withColumn("reason", F.lit(None).cast("string"))
     employees = employees or read_table(spark, root, "employees")
@@ -351,6 +384,14 @@ def close_projects_job(spark: SparkSession, root: str, requests: DataFrame,
     return outcomes.orderBy("pos").select("project_id", "outcome")
 
 
+def project_labour_cost_job(spark: SparkSession, root: str, run_dates: Sequence[str],
+                            out_dir: str | None = None) -> DataFrame:
+    """Monthly cost of every project when salaries are indexed on ``run_dates``."""
+    out = out_dir or job_dir(spark, "project_labour_cost", root)
+    history = indexed_rate_history(read_table(spark, root, "employees"), run_dates, out)
+    return project_labour_cost(read_table(spark, root, "work_logs"), history)
+
+
 def project_bonus_job(spark: SparkSession, root: str, requests: DataFrame,
                       as_of: dt.date | str = "2024-01-15") -> DataFrame:
     projects = read_table(spark, root, "projects")

@@ -20,6 +20,13 @@ def test_vincenty_known_distance():
     assert vincenty_np([37.5], [55.7], [37.5], [55.7])[0] == 0.0
 
 
+def test_geodesic_between_nearly_antipodal_points():
+    # Published values; a quarter meridian is 10001965.729 m.
+    got = vincenty_np([0.0, 0.0, 0.0, 10.0], [0.0, 0.0, 0.0, -90.0], [179.5, 179.7, 180.0, 70.0], [0.5, 0.5, 0.0, 90.0])
+    want = [19936288.579, 19944127.421, 2 * 10001965.729, 2 * 10001965.729]
+    assert all(abs(a - b) < 0.01 for a, b in zip(got, want)), got
+
+
 def brute_closest(points):
     best = None
     for (n1, g1, x1, y1), (n2, g2, x2, y2) in itertools.combinations(points, 2):
