@@ -19,7 +19,7 @@ from tabulary.functions.columns import strict_date, whole_years
 from tabulary.operators.intervals import interval_overlaps, value_on_day
 from tabulary.operators.numbering import dense_index
 from tabulary.operators.tables import Rule, constraint_violations
-from tabulary.sources.sinks import (commit_batches, has_table, job_dir, overwrite_partitions,
+from tabulary.sources.sinks import (commit_batches, has_table, job_dir, overwrite_dates,
                                     read_committed, write_snapshot, write_sorted)
 from tabulary.sources.tables import read_table
 
@@ -800,7 +800,8 @@ def age_group_preferences_job(spark, root, as_of="2021-10-01", out_dir: str | No
     (other dates untouched) and return that partition."""
     out = out_dir or job_dir(spark, "age_group_preferences", root)
     rows = age_group_preferences(*_preference_inputs(spark, root), as_of).persist()
-    overwrite_partitions(rows, out, ["report_date"])
+    reported = _d(as_of) - dt.timedelta(days=1)
+    overwrite_dates(rows, out, "report_date", reported, reported)
     return rows  # at most one row per age band; kept in memory, not re-listed
 
 
@@ -810,7 +811,8 @@ def age_group_preferences_backfill_job(spark, root, from_date="2021-04-02", to_d
     partitions are replaced."""
     out = out_dir or job_dir(spark, "age_group_preferences", root)
     rows = age_group_preferences_backfill(*_preference_inputs(spark, root), from_date, to_date).persist()
-    overwrite_partitions(rows, out, ["report_date"])
+    day = dt.timedelta(days=1)
+    overwrite_dates(rows, out, "report_date", _d(from_date) - day, _d(to_date) - day)
     return rows  # at most days x bands rows; kept in memory, not re-listed
 
 

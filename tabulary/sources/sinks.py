@@ -8,6 +8,7 @@ written after all the data.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 
@@ -21,7 +22,7 @@ from tabulary.session import warehouse_root
 
 # Version of the written-table layout; raised whenever a sink's columns or a
 # stream's state change, so new code never resumes from an older layout.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
@@ -70,6 +71,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
        .partitionBy(*partition_by).parquet(path))
 
 
+def overwrite_dates(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> None:
+    """Replace the partitions of ``path`` dated ``first`` to ``last``; a date that
+    ``df`` has no rows for becomes empty."""
+    spark = df.sparkSession
+
+    def dates(rows: DataFrame) -> set[dt.date]:
+        return {r[0] for r in rows.select(column).filter(F.col(column).between(first, last)).distinct().collect()}
+
+    stored = dates(spark.read.parquet(path)) if has_table(spark, path) else set()
+    overwrite_partitions(df, path, [column])
+    for day in sorted(stored - dates(df)) if stored else ():
+        write_snapshot(spark.createDataFrame([], df.drop(column).schema), f"{path}/{column}={day}")
+
+
 def append_batch(df: DataFrame, path: str, batch_id: str | int) -> None:
     """Append ``df`` as batch ``batch_id``; writing the same batch again replaces it."""
     (df.withColumn("batch_id", F.lit(str(batch_id))).write.mode("overwrite")

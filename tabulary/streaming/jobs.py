@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tabulary.operators.folds import next_rate
-from tabulary.plans.delivery import quarter_label
+from tabulary.plans.delivery import current_order_status, quarter_label
 from tabulary.plans.workforce import RATE_FLOOR, log_work
 from tabulary.sources.sinks import job_dir
 from tabulary.sources.tables import SCHEMAS, read_table, table_path
@@ -141,52 +141,25 @@ def rejected_rate_changes(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current order status
 
-STATUS_SCHEMA = "order_id bigint, status_id int, status_dt timestamp_ntz, version bigint"
-
-
-def _status_state(key, batches: Iterator[pd.DataFrame], state):
-    pdf = pd.concat(list(batches))
-    latest = pdf["status_dt"].max()
-    at_latest = set(pdf.loc[pdf["status_dt"] == latest, "status_id"].astype(int).tolist())
-    if state.exists:
-        cur_dt, cur_ids, version = state.get
-        cur_dt = pd.Timestamp(cur_dt)
-        if latest < cur_dt:
-            return
-        if latest == cur_dt:
-            merged = set(cur_ids) | at_latest
-            if merged == set(cur_ids):
-                return
-            at_latest = merged
-        version += 1
-    else:
-        version = 0
-    ids = sorted(at_latest)
-    state.update((latest.to_pydatetime(), ids, version))
-    yield pd.DataFrame({"order_id": [key[0]] * len(ids), "status_id": ids,
-                        "status_dt": [latest] * len(ids), "version": [version] * len(ids)})
-
-
 def current_status_table(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted current status: for each order, the rows of its newest version."""
-    updates = spark.read.schema(STATUS_SCHEMA).parquet(path)
-    newest = updates.groupBy("order_id").agg(F.max("version").alias("version"))
-    return updates.join(newest, ["order_id", "version"]).select("order_id", "status_id", "status_dt")
+    """The current status of every order, from the updates written so far."""
+    return current_order_status(
+        spark.read.schema("order_id bigint, status_id int, status_dt timestamp_ntz").parquet(path))
 
 
 def stream_order_current_status(statuses: DataFrame, out: str) -> DataFrame:
     """Keep each order's latest status (ties kept) current as rows stream in.
 
-    State per order holds its latest time and the statuses at that time; an
-    update is emitted only when they change, with a rising version, and
-    the table view keeps each order's newest version.
+    State is the latest time per order and status; each batch writes those it
+    changed, and late rows change nothing that is newer.
     """
-    updates = statuses.groupBy("order_id").applyInPandasWithState(
-        _status_state, STATUS_SCHEMA, "status_dt timestamp_ntz, status_ids array<int>, version bigint",
-        "append", GroupStateTimeout.NoTimeout)
-    _drain(updates.writeStream.format("parquet").option("path", f"{out}/updates")
-                  .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
-                  .trigger(availableNow=True).start())
+    latest = statuses.groupBy("order_id", "status_id").agg(F.max("status_dt").alias("status_dt"))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(f"{out}/updates", batch_id))
+
+    _drain(latest.writeStream.foreachBatch(keep).outputMode("update")
+                 .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     return current_status_table(statuses.sparkSession, f"{out}/updates")
 
 

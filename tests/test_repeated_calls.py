@@ -1,11 +1,13 @@
 """Jobs that build on earlier results, and exact rounding and parsing."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tabulary.functions.menus import is_json_object, price_value
-from tabulary.plans import delivery, workforce
+from tabulary.plans import delivery, sales, workforce
 from tabulary.plans.cafe import menu_items
-from tabulary.sources.sinks import commit_batches, read_committed
+from tabulary.sources.sinks import commit_batches, overwrite_dates, read_committed
 from tabulary.streaming.jobs import read_stream
 
 
@@ -56,3 +58,32 @@ def test_only_whole_objects_are_menus(spark):
     assert [r[0] for r in docs.select(F.coalesce(is_json_object(F.col("menu")), F.lit(False))).collect()] == [True] + [False] * 5
     docs = spark.createDataFrame([("x", '{"a":{"b":"1.50"},"text":"{\\"c\\":2}"}')], "cafe_name string, menu string")
     assert [(r.category, r.dish) for r in menu_items(docs).collect()] == [("a", "b")]
+
+
+def test_a_date_without_rows_loses_its_old_ones(spark, tmp_path):
+    days = [dt.date(2021, 1, d) for d in (1, 2, 5)]
+    rows = spark.createDataFrame([(d, d.day) for d in days], "day date, v int")
+    overwrite_dates(rows, str(tmp_path / "t"), "day", days[0], days[2])
+    overwrite_dates(rows.filter("v = 1"), str(tmp_path / "t"), "day", days[0], days[1])
+    assert {r.v for r in spark.read.parquet(str(tmp_path / "t")).collect()} == {1, 5}
+
+
+def test_order_intake_adds_the_payment_time_and_goes_on_numbering(spark, tmp_path):
+    root, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    spark.sql("select 7L order_id").write.parquet(f"{root}/food_orders.parquet")
+    spark.sql("select 3L payment_id, 7L order_id, cast(5 as decimal(18,2)) payment_sum").write.parquet(f"{root}/payments.parquet")
+    requests = spark.createDataFrame([(2, "b", None, 20), (1, "a", 4, 10)], "pos int, user_id string, city_id int, total_cost int")
+    for batch, first in (("x", 8), ("x", 8), ("y", 10)):
+        got = sales.order_intake_job(spark, root, requests, batch_id=batch, out_dir=out).orderBy("order_id").collect()
+        assert [(r.order_id, r.user_id, r.payment_id, r.device_type) for r in got] == [
+            (first, "a", first - 4, "Mobile"), (first + 1, "b", first - 3, "Mobile")]
+    assert read_committed(spark, out, "payments", "x").select("payment_id", "payment_timestamp").collect() == [(3, None)]
+    assert sales.order_intake_job(spark, root, requests.limit(0), batch_id="none", out_dir=out).count() == 0
+
+
+def test_rate_changes_as_one_json_array(spark, sf001, tmp_path):
+    who = spark.read.parquet(f"{sf001}/employees.parquet").filter("rate > 1000").first()
+    changes = f'[{{"employee_id": "{who.id}", "rate_change": 100}}, {{"rate_change": 5}}]'
+    new = workforce.apply_rate_changes_job(spark, sf001, changes, out_dir=str(tmp_path))
+    assert new.filter(F.col("id") == who.id).first().rate == 2 * who.rate
+    assert read_committed(spark, str(tmp_path), "rejected_changes").count() == 1
