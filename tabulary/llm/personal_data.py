@@ -3,16 +3,18 @@
 Plain identifiers are found by patterns in the text as it stands.  For
 disguised ones the text is rewritten by small transducers: characters that
 look like ASCII ones become those, spelled digits become digits, and "(at)" or
-"dot" become the signs they stand for.  Every rewritten character remembers
-the source characters it came from, so what the same patterns find in the
-rewritten text is reported at its place in the source.
+"dot" become the signs they stand for.  Every part of the rewritten text
+remembers the source characters it came from, so what the same patterns find
+there is reported at its place in the source.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +82,7 @@ def identifiers(text: str) -> list[Span]:
     """Plain identifiers, leftmost and not overlapping within a kind."""
     found: list[Span] = [("email", *s) for s in emails(text)]
     found += [("ip", *s) for s in addresses(text)
-              if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in text[slice(*s)].split("."))]
+              if all(len(x.lstrip("0")) <= 3 and int(x[-3:]) <= 255 for x in text[slice(*s)].split("."))]
     for m in _CARD.finditer(text):
         if 12 <= m.end() - m.start() and 12 <= len(d := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(d):
             found.append(("card", *m.span()))
@@ -109,39 +111,50 @@ def may_be_disguised(text: str) -> bool:
     return any(hint in spaced for hint in _HINTS)
 
 
-def rewritten(text: str) -> tuple[str, list[tuple[int, int]]] | None:
-    """The text without disguises and, for each of its characters, the span of
-    source characters it stands for; None if nothing is disguised."""
+#: A part of a rewritten text: its first character there, and the source span it
+#: stands for.  The end is None if the part copies its source character by character.
+Part = tuple[int, int, int | None]
+
+
+def rewritten(text: str) -> tuple[str, list[Part]] | None:
+    """The text without disguises and the parts it consists of; None if nothing is disguised."""
     folded = _UNUSUAL.sub(lambda m: plain_character(m[0]), text) if _UNUSUAL.search(text) else text
     out: list[str] = []
-    source: list[tuple[int, int]] = []
-    done = 0
+    parts: list[Part] = []
+    length = done = 0
 
-    def keep(upto: int) -> None:
-        out.append(folded[done:upto])
-        source.extend((i, i + 1) for i in range(done, upto))
+    def put(written: str, start: int, end: int | None = None) -> None:
+        nonlocal length
+        if written:
+            out.append(written)
+            parts.append((length, start, end))
+            length += len(written)
 
     for m in _DISGUISE.finditer(folded) if may_be_disguised(folded) else ():
-        keep(m.start())
+        put(folded[done:m.start()], done)
         if m.lastgroup in ("at", "dot"):
-            out.append("@" if m.lastgroup == "at" else ".")
-            source.append(m.span())
+            put("@" if m.lastgroup == "at" else ".", *m.span())
         else:
             for word in _WORD.finditer(folded, m.start(), m.end()):
                 w = word[1].lower()
                 sign = _DIGITS.get(w) if m.lastgroup == "digits" else None
                 sign = sign or {"dot": ".", "plus": "+", "at": "@"}.get(w)
                 if sign:
-                    out.append(sign)
-                    source.append(word.span(1))
+                    put(sign, *word.span(1))
                 else:
-                    out.append(word[1])
-                    source.extend((i, i + 1) for i in range(*word.span(1)))
+                    put(word[1], word.start(1))
         done = m.end()
-    if not done and folded is text:
+    if not done and folded == text:
         return None
-    keep(len(folded))
-    return "".join(out), source
+    put(folded[done:], done)
+    return "".join(out), parts
+
+
+def source_span(parts: list[Part], start: int, end: int) -> tuple[int, int]:
+    """Where in the source the characters ``start`` to ``end`` of a rewritten text come from."""
+    at, first, _ = parts[bisect_right(parts, start, key=itemgetter(0)) - 1]
+    last_at, last, upto = parts[bisect_right(parts, end - 1, key=itemgetter(0)) - 1]
+    return first + start - at, last + end - last_at if upto is None else upto
 
 
 def find_personal_data(text: str) -> tuple[list[Span], list[Span]]:
@@ -150,9 +163,15 @@ def find_personal_data(text: str) -> tuple[list[Span], list[Span]]:
     other = rewritten(text)
     if other is None:
         return plain, []
-    clear, source = other
-    hidden = [(kind, source[a][0], source[b - 1][1]) for kind, a, b in identifiers(clear)]
-    return plain, [(k, a, b) for k, a, b in hidden if not any(k == p and a < q and o < b for p, o, q in plain)]
+    clear, parts = other
+    known = {kind: [(a, b) for k, a, b in plain if k == kind] for kind in KINDS}
+    hidden: list[Span] = []
+    for kind, *span in identifiers(clear):
+        start, end = source_span(parts, *span)
+        before = bisect_left(known[kind], (end,))  # known spans that begin before this one ends
+        if not before or known[kind][before - 1][1] <= start:
+            hidden.append((kind, start, end))
+    return plain, hidden
 
 
 def personal_data(documents: DataFrame, text_col: str = "text", out_col: str = "personal_data") -> DataFrame:

@@ -27,15 +27,22 @@ _NAMES = ("password", "passwd", "secret", "token", "api")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# Encoded values are at least this long; shorter ones hold no key or signed token.
-_ENCODED = re.compile(r"[A-Za-z0-9+/_=.-]{60,}(?:\r?\n[A-Za-z0-9+/=]+)*")
+# Base64 of a JSON object begins with "e".
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])e[A-Za-z0-9_-]++={0,2}\.[A-Za-z0-9_-]++={0,2}\.[A-Za-z0-9_-]++")
+# Line breaks within a key, also as they are written in JSON strings.
+_BREAK = re.compile(r"\r?\n|(?:\\r)?\\n")
+# Keys are at least this long, and may go on over several lines.
+_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\n))[A-Za-z0-9+/_-]{60,}+={0,2}"
+                  rf"(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]++={{0,2}})*+")
+#: No encoded secret is shorter.
+SHORTEST = 60
 _SSH_KEY = b"openssh-key-v1\0"
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
 
 
 def decoded(text: str) -> bytes | None:
     """Bytes of a hex or base64 string (either alphabet, padding optional)."""
-    text = "".join(text.split())
+    text = _BREAK.sub("", text)
     try:
         if re.fullmatch(r"(?:[0-9A-Fa-f]{2})+", text):
             return bytes.fromhex(text)
@@ -90,6 +97,17 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(body, dict)
 
 
+def key_end(block: str) -> int | None:
+    """Where the private key at the start of ``block`` ends; None if there is none.
+
+    A last line may be a word that only follows the key, and so may all lines
+    after the first.
+    """
+    breaks = [m.start() for m in _BREAK.finditer(block)]
+    ends = dict.fromkeys([len(block), *breaks[-1:], *breaks[:1]])
+    return next((end for end in ends if is_private_key(decoded(block[:end]) or b"")), None)
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets by pattern, and encoded keys and tokens by structure."""
     plain: list[Span] = []
@@ -99,13 +117,12 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     plain += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     plain += [("hex", *m.span()) for m in _HEX.finditer(text)]
     more: list[Span] = []
-    if max(map(len, text.split()), default=0) >= 60:
-        for m in _ENCODED.finditer(text):
-            start, end = m.start(), m.start() + len(m[0].rstrip("."))
-            if is_signed_token(text[start:end]):
-                more.append(("token", start, end))
-            elif is_private_key(decoded(text[start:end]) or b""):
-                more.append(("key", start, end))
+    if max(map(len, text.split()), default=0) >= SHORTEST:
+        more += [("token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
+        for m in _KEY.finditer(text):
+            end = key_end(m[0])
+            if end:
+                more.append(("key", m.start(), m.start() + end))
     return plain, more
 
 

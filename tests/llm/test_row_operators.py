@@ -55,6 +55,16 @@ def test_disguised_identifiers_are_found_at_their_place(spark):
     assert not any(got[i] for i in range(5, len(texts)))
 
 
+def test_long_texts_with_many_identifiers():
+    # made-up addresses; one look-alike letter makes the whole text be rewritten
+    text = "a@b.cc 10.0.0.1 " * 20_000 + "іvan@example.com " + "0" * 5000 + "1.2.3.4"
+    plain, hidden = personal_data.find_personal_data(text)
+    assert len(plain) == 40_002 and plain[-1][0] == "ip"
+    assert hidden == []
+    _, hidden = personal_data.find_personal_data("a@b.cc " * 3 + "jo (at) ехample [dot] com, 1.2.3.4")
+    assert hidden == [("email", 21, 46)]
+
+
 def der(tag, *parts):
     body = b"".join(parts)
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")
@@ -71,6 +81,8 @@ def test_encoded_secrets_are_confirmed_by_structure(spark):
     certificate = base64.b64encode(der(0x30, der(0x30, *[der(2, bytes(range(1, 60)))] * 3))).decode()
     texts = [f"key {key[:64]}\n{key[64:]} end", f"bearer {token}", f"public {certificate}", "x" * 90,
              "password = 'hunter22' and token:short", *ODD]
+    more = [f"jwt={token}\nNext line", f"pem={key}\nNext line", f"{key[:64]}\n{key[64:]}\nend",
+            "-----BEGIN PRIVATE KEY-----\\n" + f"{key[:64]}\\n{key[64:]}\\n-----END", "a/" * 4000 + "e." * 4000]
     got = found(secret_scan.secrets(table(spark, texts)), "secrets")
     assert got[0] == [("key", f"{key[:64]}\n{key[64:]}", False)]
     assert got[1] == [("token", token, False)]
@@ -78,3 +90,7 @@ def test_encoded_secrets_are_confirmed_by_structure(spark):
     assert got[4] == [("assign", "password = 'hunter22", True)]
     clean = [r.text for r in secret_scan.redact_secrets(table(spark, texts)).orderBy("doc_id").collect()]
     assert clean[1] == "bearer [secret]" and clean[4] == "[secret]' and token:short" and clean[5:] == ODD
+
+    got = [[(kind, text[a:b]) for kind, a, b in secret_scan.find_secrets(text)[1]] for text in more]
+    assert got == [[("token", token)], [("key", key)], [("key", f"{key[:64]}\n{key[64:]}")],
+                   [("key", f"{key[:64]}\\n{key[64:]}")], []]
