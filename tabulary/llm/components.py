@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulary.llm.storage import materialize
+from tabulary.llm.storage import discard, materialize
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     lo, hi = F.least("a", "b"), F.greatest("a", "b")
     links = links.filter("a != b").select(hi.alias("a"), lo.alias("b")).distinct()
-    links = materialize(links, "links")
+    links = written = materialize(links, "links")
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -46,6 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = (near.filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                      .unionByName(low.select("a", F.col("m").alias("b"))).distinct())
         links = materialize(links, "links")
+        discard(written)
+        written = links
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == state:
             break

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm import text as T
-from tabulary.llm.storage import materialize, numbered
+from tabulary.llm.storage import discard, materialize, numbered
 
 #: A document with fewer words, before or after lines are removed, is rejected.
 MIN_WORDS = 10
@@ -170,7 +170,8 @@ def apply_quality_rules(documents: DataFrame, id_col: str = "doc_id", text_col:
     rows_of = numbered(documents)
     plain = rows_of.select(F.col("_row").alias("doc"), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
     rows = materialize(measured(plain, "doc", "text", "host"), "line-quality")
-    verdict = _verdict(rows, boilerplate(rows)).select(F.col("id").alias("_row"), "kept", "removed")
+    verdict = materialize(_verdict(rows, boilerplate(rows)).select(F.col("id").alias("_row"), "kept", "removed"), "verdicts")
+    discard(rows)
     clean = F.arrow_udf(without_lines, "string")
     return (rows_of.join(verdict.filter("kept").drop("kept"), "_row")
                     .withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col))

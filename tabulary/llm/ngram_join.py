@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tabulary.llm import text as T
 from tabulary.llm.components import connected_components, smallest_reachable
 from tabulary.llm.groups import in_blocks, runs
-from tabulary.llm.storage import materialize, numbered
+from tabulary.llm.storage import discard, materialize, numbered
 
 WORDS = 3
 PERCENT = 90
@@ -142,7 +142,9 @@ def global_order(texts: DataFrame, words: int) -> Order:
 
     common, n = top(counts.filter("not is_gram"), COMMON_WORDS)
     level = np.clip(np.log2(np.maximum(n, 1)), 1, Order.LAST - 1).astype(np.uint64)
-    return Order(common, level, top(counts.filter("is_gram"), COMMON_NGRAMS)[0])
+    order = Order(common, level, top(counts.filter("is_gram"), COMMON_NGRAMS)[0])
+    discard(counts)
+    return order
 
 
 class PrefixTree:
@@ -258,6 +260,8 @@ def group_links(sets: list[np.ndarray], half: np.ndarray, percent: int) -> np.nd
     near = both >= smallest_overlap(percent, size, size[centre])
     a, b = np.flatnonzero(near), np.full(near.sum(), centre)
     if not near.all():
+        # a last number of its own gives each set a leaf, also if its path is part of another's
+        held = np.hstack([held, np.eye(len(able), dtype=bool)])
         paths = [np.flatnonzero(h) for h in held]
         more = tree_links(paths, size, held, near, half, percent)
         a, b = np.concatenate([a, more[0]]), np.concatenate([b, more[1]])
@@ -306,13 +310,15 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
     held = (signed.select("row", "size", "first").join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
                   .select("row", "size", F.posexplode("first").alias("place", "gram")))
-    shared = held.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    shared = materialize(held.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"), "ngram-shared")
     # the smallest similar document needs the fewest n-grams in common
     able = materialize(held.join(shared, "gram").groupBy("row").agg(F.count("*").alias("n"), F.first("size").alias("size"))
                            .filter(F.col("n") > spare(F.ceil(F.col("size") * percent / 100))).select("row"), "ngram-able")
     held = held.join(able, "row", "left_semi").filter(F.col("place") <= spare(F.col("size"))).select("row", "gram")
     leaders = held.groupBy("gram").agg(F.min("row").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
     met = materialize(held.join(leaders, "gram").select("leader", F.col("row").alias("node")).distinct(), "ngram-groups")
+    rows = materialize(signed.select("id", "size", "key", "key2"), "ngram-rows")
+    discard(signed, shared, able)
 
     wanted = met.select("node").distinct().join(nodes, "node").select("key", "key2", "node")
     slot = F.pmod(F.col("key"), F.lit(FILTER_BITS))
@@ -351,10 +357,11 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     together = (in_blocks(met, ["leader"], "node", BLOCK).select("place", "half", "node").join(sets, "node")
                 .repartition("place").sortWithinPartitions("place"))
     component = connected_components(together.mapInArrow(link, "a bigint, b bigint").filter("a != b"))
+    discard(met, sets)
     named = nodes.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
     named = named.join(smallest, "component").select("key", "key2", "component_id")
-    return signed.select("id", "size", "key", "key2").join(named, ["key", "key2"], "left").select(
+    return rows.join(named, ["key", "key2"], "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tabulary.session import checkpoint_root
 
 
+#: The folder of each table that was written here and is still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 _REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,16 +35,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then start from the written rows, also when executors are
     lost, and the shuffle files behind them are deleted at once.  The folder is
-    new for each call and removed when the session ends.
+    new for each call and removed by ``discard`` or when the session ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tabulary-{name}-{uuid.uuid4().hex}"
     with shuffles_removed(spark):
-        df.write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
+    files, folder = _located(spark, path)
+    files.deleteOnExit(folder)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system of a folder, and the folder as it names it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        files, folder = _located(table.sparkSession, _folders.pop(table))
+        files.delete(folder, True)
 
 
 def numbered(documents: DataFrame) -> DataFrame:

@@ -65,3 +65,21 @@ def test_one_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert ngram_join.similar_documents(table(spark, [])).collect() == []
+
+
+def test_sets_whose_shared_part_is_equal_or_contained_are_linked():
+    import numpy as np
+    from tabulary.llm.ngram_join import group_links
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        families = [rng.choice(400, 20, replace=False) for _ in range(3)]
+        sets = [np.unique(np.append(f[rng.random(20) > 0.1], rng.integers(1000, 9000, rng.integers(0, 3)))).astype(np.uint64)
+                for f in families for _ in range(3)]
+        want = list(range(len(sets)))
+        for _ in sets:
+            for i, x in enumerate(sets):
+                for j, y in enumerate(sets):
+                    both = len(np.intersect1d(x, y))
+                    if 100 * both >= 80 * (len(x) + len(y) - both):
+                        want[i] = min(want[i], want[j])
+        assert group_links(sets, np.full(len(sets), -1), 80).tolist() == want
