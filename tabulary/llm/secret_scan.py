@@ -13,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +30,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 # Base64 of a JSON object begins with "e".
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])e[A-Za-z0-9_-]++={0,2}\.[A-Za-z0-9_-]++={0,2}\.[A-Za-z0-9_-]++")
-# Line breaks within a key, also as they are written in JSON strings.
-_BREAK = re.compile(r"\r?\n|(?:\\r)?\\n")
-# Keys are at least this long, and may go on over several lines.
-_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\n))[A-Za-z0-9+/_-]{60,}+={0,2}"
-                  rf"(?:(?:{_BREAK.pattern})[A-Za-z0-9+/]++={{0,2}})*+")
+# Line breaks within a key, also as they are written in JSON strings, with the
+# indentation and the quote marks around them.
+_BREAK = re.compile(r"""(?:(?:["'][\x20\t]*+)?(?:(?<=["'\x20\t])[+,\\])?[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t"'>]*+)++""")
+# Keys begin with at least this many characters in a row, and may go on over several lines.
+_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\n))[A-Za-z0-9+/_-]{60,}+={0,2}")
+_MORE = re.compile(rf"(?:{_BREAK.pattern}[A-Za-z0-9+/]++={{0,2}})*+")
+_HEX_BYTES = re.compile(r"(?:[0-9A-Fa-f]{2})+")
 #: No encoded secret is shorter.
 SHORTEST = 60
 _SSH_KEY = b"openssh-key-v1\0"
@@ -44,7 +47,7 @@ def decoded(text: str) -> bytes | None:
     """Bytes of a hex or base64 string (either alphabet, padding optional)."""
     text = _BREAK.sub("", text)
     try:
-        if re.fullmatch(r"(?:[0-9A-Fa-f]{2})+", text):
+        if _HEX_BYTES.fullmatch(text):
             return bytes.fromhex(text)
         text = text.rstrip("=").replace("-", "+").replace("_", "/")
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
@@ -97,15 +100,62 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(body, dict)
 
 
+def key_size(data: bytes) -> int:
+    """Length of the private key that ``data`` begins with, as its first bytes say; 0 if it begins with none."""
+    if data.startswith(_SSH_KEY):
+        at = len(_SSH_KEY)
+        for _ in range(3):  # cipher, key derivation and its options
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        public, at = int.from_bytes(data[at:at + 4], "big"), at + 4
+        while public >= 0 and at < len(data):  # public keys, then the private ones
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+            public -= 1
+        return at
+    if len(data) < 2 or data[0] != _SEQUENCE:
+        return 0
+    n = data[1] & 0x7F if data[1] & 0x80 else 0
+    size = int.from_bytes(data[2:2 + n], "big") if n else data[1]
+    return 2 + n + size if data[2 + n:4 + n] == bytes([_INTEGER, 1]) else 0
+
+
 def key_end(block: str) -> int | None:
     """Where the private key at the start of ``block`` ends; None if there is none.
 
-    A last line may be a word that only follows the key, and so may all lines
-    after the first.
+    The key says how long it is, so lines that only follow it are left out.
     """
-    breaks = [m.start() for m in _BREAK.finditer(block)]
-    ends = dict.fromkeys([len(block), *breaks[-1:], *breaks[:1]])
-    return next((end for end in ends if is_private_key(decoded(block[:end]) or b"")), None)
+    letters = _BREAK.sub("", block)
+    in_hex = _HEX_BYTES.match(letters)
+    if in_hex and in_hex.end() >= SHORTEST:
+        data = bytes.fromhex(in_hex[0])
+        needed = 2 * key_size(data)
+    else:
+        whole = letters.partition("=")[0]
+        data = decoded(whole[:len(whole) // 4 * 4]) or b""
+        needed = -(-4 * key_size(data) // 3)
+    if not needed:
+        return None
+    end, start, count = len(block), 0, 0
+    for gap in _BREAK.finditer(block):
+        count += gap.start() - start
+        if count >= needed:
+            end = gap.start()
+            break
+        start = gap.end()
+    if not data.startswith(_SSH_KEY):
+        data = decoded(block[:end]) or b""
+    return end if is_private_key(data) else None
+
+
+def private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Encoded private keys; only lines that begin like one are read on."""
+    at = 0
+    while first := _KEY.search(text, at):
+        start, at = first.span()
+        if key_size(decoded(first[0][:SHORTEST]) or b""):
+            end = key_end(text[start:_MORE.match(text, at).end()])
+            if end:
+                at = start + end
+                yield start, at
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -119,10 +169,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     more: list[Span] = []
     if max(map(len, text.split()), default=0) >= SHORTEST:
         more += [("token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
-        for m in _KEY.finditer(text):
-            end = key_end(m[0])
-            if end:
-                more.append(("key", m.start(), m.start() + end))
+        more += [("key", *span) for span in private_keys(text)]
     return plain, more
 
 

@@ -94,3 +94,21 @@ def test_encoded_secrets_are_confirmed_by_structure(spark):
     got = [[(kind, text[a:b]) for kind, a, b in secret_scan.find_secrets(text)[1]] for text in more]
     assert got == [[("token", token)], [("key", key)], [("key", f"{key[:64]}\n{key[64:]}")],
                    [("key", f"{key[:64]}\\n{key[64:]}")], []]
+
+
+def test_indented_and_quoted_keys_are_found_whole():
+    # made-up keys
+    def strings(*parts):
+        return b"".join(len(p).to_bytes(4, "big") + p for p in parts)
+
+    rsa = der(0x30, der(2, b"\0"), *[der(2, bytes(range(1, 60)))] * 3)
+    ssh = (b"openssh-key-v1\0" + strings(b"none", b"none", b"") + (1).to_bytes(4, "big")
+           + strings(bytes(range(51)), bytes(range(140))))
+    for key in (rsa, ssh):
+        encoded = base64.b64encode(key).decode()
+        lines = [encoded[i:i + 64] for i in range(0, len(encoded), 64)]
+        for gap in ("\n", "\n    ", "\r\n\t", "\n> ", '"\n  "', '\\n" +\n  "', "\\n  "):
+            block = gap.join(lines)
+            text = f"key: |\n    {block}\n    user\n    name\n\n{block}\nend"
+            assert [text[a:b] for _, a, b in secret_scan.find_secrets(text)[1]] == [block, block], (gap, key)
+            assert secret_scan.without_secrets(text) == "key: |\n    [secret]\n    user\n    name\n\n[secret]\nend"
