@@ -43,9 +43,14 @@ _BRACKETED = re.compile(rf"{_OPEN}(?:at|dot){_CLOSE}", re.ASCII | re.IGNORECASE)
 _DISGUISE = re.compile(
     # three or more spelled digits in a row, "plus" before them, "dot" between them
     rf"(?P<digits>\b(?:plus[ -])?{_DIGIT}(?:[ -](?:dot[ -])?{_DIGIT}){{2,}}\b)"
-    rf"|(?P<at>{_OPEN}at{_CLOSE})|(?P<dot>{_OPEN}dot{_CLOSE})"
-    # the bare words only where a whole address follows: name at host dot com
-    r"|(?P<host>(?<=[a-z0-9]) at [a-z0-9-]{1,63}(?: dot [a-z0-9-]{1,63})+\b)", re.ASCII | re.IGNORECASE)
+    rf"|(?P<at>{_OPEN}at{_CLOSE})|(?P<dot>{_OPEN}dot{_CLOSE})", re.ASCII | re.IGNORECASE)
+# The bare words count only within a whole address, each sign of which may be
+# written in any way.  Words that no address follows are passed over at once.
+_AT, _DOT = rf"(?:@| at |{_OPEN}at{_CLOSE})", rf"(?:\.| dot |{_OPEN}dot{_CLOSE})"
+_ADDRESS = re.compile(rf"[a-z0-9_%+-]++(?:{_DOT}[a-z0-9_%+-]++)*+(?P<host>{_AT}[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++)?",
+                      re.ASCII | re.IGNORECASE)
+_BARE = re.compile(r" (?:(?P<at>at)|(?P<dot>dot)) ", re.IGNORECASE)
+_HIDDEN_DOT = re.compile(rf" dot |{_OPEN}dot{_CLOSE}", re.ASCII | re.IGNORECASE)
 _WORD = re.compile(r"[ -]?(\w+)[ -]?")
 _HINTS = [f" {word} " for word in ("dot", *_DIGITS)]
 
@@ -116,6 +121,19 @@ def may_be_disguised(text: str) -> bool:
 Part = tuple[int, int, int | None]
 
 
+def disguises(text: str) -> list[re.Match[str]]:
+    """Disguised signs and digits in their order.
+
+    "name at host.com" is left alone: with plain dots only, "at" is mostly just a word.
+    """
+    found = list(_DISGUISE.finditer(text))
+    if _HIDDEN_DOT.search(text):
+        for m in _ADDRESS.finditer(text):
+            if m["host"] and _HIDDEN_DOT.search(m[0]):
+                found += _BARE.finditer(text, *m.span())
+    return sorted(found, key=lambda m: m.start())
+
+
 def rewritten(text: str) -> tuple[str, list[Part]] | None:
     """The text without disguises and the parts it consists of; None if nothing is disguised."""
     folded = _UNUSUAL.sub(lambda m: plain_character(m[0]), text) if _UNUSUAL.search(text) else text
@@ -130,19 +148,16 @@ def rewritten(text: str) -> tuple[str, list[Part]] | None:
             parts.append((length, start, end))
             length += len(written)
 
-    for m in _DISGUISE.finditer(folded) if may_be_disguised(folded) else ():
+    for m in disguises(folded) if may_be_disguised(folded) else ():
+        if m.start() < done:  # within spelled digits
+            continue
         put(folded[done:m.start()], done)
         if m.lastgroup in ("at", "dot"):
             put("@" if m.lastgroup == "at" else ".", *m.span())
         else:
             for word in _WORD.finditer(folded, m.start(), m.end()):
                 w = word[1].lower()
-                sign = _DIGITS.get(w) if m.lastgroup == "digits" else None
-                sign = sign or {"dot": ".", "plus": "+", "at": "@"}.get(w)
-                if sign:
-                    put(sign, *word.span(1))
-                else:
-                    put(word[1], word.start(1))
+                put(_DIGITS.get(w) or {"dot": ".", "plus": "+"}[w], *word.span(1))
         done = m.end()
     if not done and folded == text:
         return None

@@ -55,6 +55,16 @@ def test_disguised_identifiers_are_found_at_their_place(spark):
     assert not any(got[i] for i in range(5, len(texts)))
 
 
+def test_addresses_may_mix_disguises():
+    # made-up addresses
+    for address in ("jane [at] example dot com", "jane@example dot com", "jane at example [dot] com",
+                    "john dot doe at example dot com", "john [dot] doe at example.com", "j.doe (at) mail.example dot com"):
+        text = f"write, {address}, or call"
+        assert [text[a:b] for _, a, b in personal_data.find_personal_data(text)[1]] == [address]
+    for text in ("look at example.com", "the dot com years", "a red dot at noon", "a dot " * 50_000):
+        assert personal_data.find_personal_data(text) == ([], [])
+
+
 def test_long_texts_with_many_identifiers():
     # made-up addresses; one look-alike letter makes the whole text be rewritten
     text = "a@b.cc 10.0.0.1 " * 20_000 + "іvan@example.com " + "0" * 5000 + "1.2.3.4"
