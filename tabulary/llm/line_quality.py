@@ -1,14 +1,14 @@
 """Quality rules: repetition within a document and lines shared across a host.
 
 Lines are normalised (case folded, digits made alike, white space ignored),
-hashed and counted over the distinct documents of each host.  A line above the
-host's limit is boilerplate and is removed; a document that has too few words
-left is rejected.
-
-Copied documents share all their lines without being boilerplate.  A line
-therefore counts as boilerplate only if at least half of the documents that
-hold it are otherwise mostly their own: copies are left for duplicate removal
-to thin out.
+hashed and counted over the distinct documents of each host.  A line on more
+than a few documents is boilerplate and is removed; a document that has too few
+words left is rejected.
+
+Copied documents share nearly all their lines without being boilerplate.  A
+group of copies therefore counts as one document: copies are left for duplicate
+removal to thin out.  A document's group is named by its rarest line, the few
+words that an edited copy may have of its own left aside.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm import text as T
@@ -27,11 +27,10 @@ from tabulary.llm.storage import discard, materialize, numbered
 MIN_WORDS = 10
 #: Largest part of a document, in percent, that repeated five-word windows may cover.
 MAX_REPEATED_PERCENT = 20
-#: A line is common if more documents of its host hold it than both limits say.
+#: A line is boilerplate if more documents of its host hold it, each group of copies counted once.
 MAX_DOCUMENTS = 10
-MAX_DOCUMENT_SHARE = 0.01
-#: A document is mostly its own if common lines hold at most this part of its words.
-MAX_COMMON_SHARE = 0.25
+#: Copies differ in at most this part of their words.
+MAX_EDITED_SHARE = 0.1
 
 SYMBOLS = "#*$%&|<>"
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
@@ -110,18 +109,39 @@ def boilerplate(rows: DataFrame) -> DataFrame:
     """
     held = rows.select("row", "host", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("l")) \
                .select("row", "host", "n_words", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    limits = rows.groupBy("host").agg(
-        F.greatest(F.lit(MAX_DOCUMENTS), F.count("*") * MAX_DOCUMENT_SHARE).alias("most"))
-    common = (held.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > MAX_DOCUMENTS)
-                  .join(limits, "host").filter(F.col("n") > F.col("most")).select("host", "line"))
-    found = materialize(held.join(common, ["host", "line"]), "common-lines")
-
-    own = found.groupBy("row").agg((F.sum("words") <= F.first("n_words") * MAX_COMMON_SHARE).alias("own"))
-    spread = (found.join(own, "row").groupBy("host", "line")
-                   .agg(F.avg(F.col("own").cast("double")).alias("share"))
-                   .filter(F.col("share") >= 0.5).select("host", "line"))
-    return (found.join(spread, ["host", "line"]).groupBy("row")
-                 .agg(F.collect_set("line").alias("removed"), F.sum("words").alias("removed_words")))
+    shared = held.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    found = materialize(held.join(shared, ["host", "line"]), "shared-lines")
+
+    common = found.filter(F.col("n") > MAX_DOCUMENTS)
+    spread = (common.join(copy_groups(found), "row").select("host", "line", "copy_of").distinct()
+                    .groupBy("host", "line").count().filter(F.col("count") > MAX_DOCUMENTS).select("host", "line"))
+    return (common.join(spread, ["host", "line"]).groupBy("row")
+                  .agg(F.collect_set("line").alias("removed"), F.sum("words").alias("removed_words")))
+
+
+def copy_groups(found: DataFrame) -> DataFrame:
+    """The group of copies that each row belongs to: (row, copy_of).
+
+    ``found`` has the lines that rows share with others of their host, and on
+    how many rows (n) each is.  From the rarest line on, lines are passed over
+    until they and the row's own lines make up more words than an edit may
+    change.  The line reached names the group; a row whose own lines are
+    enough is a group of its own.
+    """
+    lines = found.groupBy("row").agg(F.first("n_words").alias("n_words"), F.sum("words").alias("shared"),
+                                     F.sort_array(F.collect_list(F.struct("n", "line", "words"))).alias("lines"))
+    edited = F.col("n_words") * MAX_EDITED_SHARE
+    own = F.col("n_words") - F.col("shared")
+    start = F.struct(own.cast("bigint").alias("passed"), F.lit(None).cast("bigint").alias("line"))
+
+    def step(state: Column, x: Column) -> Column:
+        passed = state["passed"] + x["words"]
+        return F.struct(passed.alias("passed"),
+                        F.coalesce(state["line"], F.when(passed > edited, x["line"])).alias("line"))
+
+    reached = F.aggregate("lines", start, step, lambda state: state["line"])
+    return lines.select("row", F.when(own > edited, F.struct(F.lit(True).alias("alone"), F.col("row").alias("key")))
+                                .otherwise(F.struct(F.lit(False).alias("alone"), reached.alias("key"))).alias("copy_of"))
 
 
 def _verdict(rows: DataFrame, removed: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from tabulary.llm import (balanced_mix, embedding_dedup, language_kernel, line_q
 from tabulary.llm.components import connected_components
 from tests.llm.rows import ODD, table, words
 
+#: Digits are made alike when lines are compared, letters are not.
+LETTERS = str.maketrans("0123456789", "abcdefghij")
+
 
 def test_measures_of_repetition(spark):
     texts = ["a b c d e x a b c d e\ny\ny\n", "# one | two\n\none", "a a a a a a", *ODD]
@@ -34,6 +37,22 @@ def test_boilerplate_is_removed_but_copies_are_not(spark):
     assert clean == {i: t.split("\nCopyright")[0] for i, t in enumerate(texts) if i != 40}
 
 
+def test_template_pages_lose_their_lines_but_edited_copies_do_not(spark):
+    rng = random.Random(8)
+    menu = [" ".join(words(rng, 10)) for _ in range(4)]
+    pages = ["\n".join([*menu, " ".join(f"p{i}x{k}".translate(LETTERS) for k in range(5))]) for i in range(60)]
+    article = [" ".join(words(rng, 12)) for _ in range(20)]
+    copies = ["\n".join(article[:i % 20] + [f"edited {i}".translate(LETTERS)] + article[i % 20 + 1:]) for i in range(60)]
+    notice = "all rights reserved by the owners of this site"
+    others = [" ".join(words(rng, 400)) for _ in range(2000)]
+    noted = [f"{' '.join(words(rng, 50))}\n{notice}" for _ in range(15)]
+    documents = table(spark, pages + copies + noted + others, sources=("host",))
+    report = {r.doc_id: (r.kept, r.removed_words) for r in line_quality.quality_report(documents).collect()}
+    assert [report[i] for i in range(60)] == [(False, 40)] * 60
+    assert [report[i] for i in range(60, 120)] == [(True, 0)] * 60
+    assert [report[i] for i in range(120, 135)] == [(True, 9)] * 15
+
+
 def test_targets_are_capped_and_dealt_anew():
     assert balanced_mix.source_targets([100, 100, 100], [3, 1, 2]) == pytest.approx([200, 250 / 3, 500 / 3])
     assert balanced_mix.source_targets([0, 10], [1, 1]) == pytest.approx([0, 15])
