@@ -1,14 +1,15 @@
 """Quality of a text by a small neural network over word vectors.
 
 Word vectors come from random indexing: each word has a fixed sparse random
-vector, and its word vector sums those of the words around it.  A document is
-the mean of its word vectors.  A two-layer network is trained on a bounded
-sample of labelled documents, and its output is scaled by a temperature chosen
+vector, and its word vector sums those of the words around it in all documents.
+A document is the mean of its word vectors.  A two-layer network is trained on a
+bounded sample of labelled documents, and its output is scaled by a temperature chosen
 on documents it did not train on, so that scores are probabilities.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from tabulary.llm import text as T
 from tabulary.llm.sampling import is_held_out, labelled_sample
 
 #: Slots that words are hashed into, and length of word vectors.
-SLOTS = 1 << 14
+SLOTS = 1 << 16
 SIZE = 48
 #: Signs in a word's random vector, and words on each side that count as near.
 SIGNS = 4
@@ -48,30 +49,59 @@ def word_slots(chunk: T.Chunk) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(begins)
     values = T.byte_values(chunk.data)
     values[kind == 0] = 0
-    slots = (T.segment_hash(values, starts) >> np.uint64(50)).astype(np.int64)
+    slots = (T.segment_hash(values, starts) >> np.uint64(48)).astype(np.int64)
     return slots, np.searchsorted(starts, chunk.bounds)
 
 
-def word_vectors(documents: list[np.ndarray]) -> np.ndarray:
-    """Word vectors by slot, from the slots of some documents' words."""
+def random_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """Places and signs (SIGNS x SLOTS each) of the fixed random vectors."""
     rng = np.random.default_rng(7)
-    index = np.zeros((SLOTS, SIZE), np.float32)
-    for _ in range(SIGNS):
-        index[np.arange(SLOTS), rng.integers(0, SIZE, SLOTS)] += rng.choice([-1, 1], SLOTS)
-    gap = np.full(NEAR, SLOTS)  # keeps words of different documents apart
-    words = np.concatenate([x for d in documents for x in (d, gap)])
-    padded = np.vstack([index, np.zeros((1, SIZE), np.float32)])
-    total = np.zeros((SLOTS + 1, SIZE))
+    return rng.integers(0, SIZE, (SIGNS, SLOTS)), rng.choice([-1, 1], (SIGNS, SLOTS))
+
+
+def add_neighbours(total: np.ndarray, slots: np.ndarray, bounds: np.ndarray, piece: int = 1 << 17) -> None:
+    """Add to each word's row of ``total`` the random vectors of the words near it in its document."""
+    places, signs = random_vectors()
+    document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     for k in range(1, NEAR + 1):
-        for i in range(SIZE):
-            total[:, i] += np.bincount(words[k:], padded[words[:-k], i], SLOTS + 1)
-            total[:, i] += np.bincount(words[:-k], padded[words[k:], i], SLOTS + 1)
-    total = total[:SLOTS]
-    norm = np.linalg.norm(total, axis=1, keepdims=True)
-    seen = norm[:, 0] > 0
-    total[seen] /= norm[seen]
-    total[~seen] = index[~seen] / SIGNS  # a word never met stands for itself
-    return total.astype(np.float32)
+        for at in range(0, len(slots) - k, piece):
+            one, two = slots[at:at + piece + k][:-k], slots[at + k:at + k + piece]
+            same = document[at:at + piece + k][:-k] == document[at + k:at + k + piece]
+            word, near = np.concatenate([one[same], two[same]]), np.concatenate([two[same], one[same]])
+            for place, sign in zip(places, signs):
+                np.add.at(total.reshape(-1), word * SIZE + place[near], sign[near])
+
+
+def neighbour_sums(texts: DataFrame) -> np.ndarray:
+    """The sums of ``add_neighbours`` over all texts, added up per slot by Spark."""
+    names = [f"v{i}" for i in range(SIZE)]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((SLOTS, SIZE), np.int64)
+        for batch in batches:
+            for chunk in T.chunks(batch.column(0)):
+                add_neighbours(total, *word_slots(chunk))
+        met = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(total[met, i]) for i in range(SIZE))],
+                                         names=["slot", *names])
+
+    sums = (texts.mapInArrow(add, "slot bigint, " + ", ".join(f"{n} bigint" for n in names))
+                 .groupBy("slot").agg(*(F.sum(n).alias(n) for n in names)).toArrow())  # at most SLOTS rows
+    total = np.zeros((SLOTS, SIZE), np.int64)
+    total[sums["slot"].to_numpy()] = np.column_stack([sums[n].to_numpy() for n in names])
+    return total
+
+
+def word_vectors(total: np.ndarray) -> np.ndarray:
+    """Word vectors of length 1 by slot; a word that is never near another stands for itself."""
+    places, signs = random_vectors()
+    vectors = total.astype(np.float32)
+    norm = np.linalg.norm(vectors, axis=1, keepdims=True)
+    alone = np.flatnonzero(norm[:, 0] == 0)
+    vectors /= np.maximum(norm, 1)
+    for place, sign in zip(places, signs):
+        vectors[alone, place[alone]] += sign[alone] / SIGNS
+    return vectors
 
 
 def pooled(vectors: np.ndarray, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -100,14 +130,8 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.margin(rows) / self.temperature, -30, 30)))
 
 
-def train(texts: list[str], good: np.ndarray, weight: np.ndarray, steps: int = 400) -> QualityModel:
-    """Train on texts marked good (1) or not (0); every fifth only sets the temperature."""
-    slots: list[np.ndarray] = []
-    for chunk in T.chunks(pa.array(texts, pa.string())):
-        words, bounds = word_slots(chunk)
-        slots += [words[a:b] for a, b in zip(bounds, bounds[1:])]
-    vectors = word_vectors(slots)
-    rows = pooled(vectors, np.concatenate(slots), np.cumsum([0] + [len(s) for s in slots]))
+def train(vectors: np.ndarray, rows: np.ndarray, good: np.ndarray, weight: np.ndarray, steps: int = 400) -> QualityModel:
+    """Train on pooled texts marked good (1) or not (0); every fifth only sets the temperature."""
     checks = np.arange(len(rows)) % 5 == 4
     x, y, w = rows[~checks].astype(float), good[~checks, None], weight[~checks, None]
     rng = np.random.default_rng(11)
@@ -139,20 +163,30 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
         label_col: str = "quality") -> QualityModel | None:
     """Train on up to ``PER_LABEL`` documents of each label; None without both labels.
 
+    Word vectors are learned from all documents, labelled or not.
     The sample holds the rarer label more often than the corpus does; weights
     set that right, so that scores are probabilities for the whole corpus.
     """
     totals = {r[0]: r["count"] for r in labels.filter(F.col(label_col).isin(0, 1)).groupBy(label_col).count().collect()}
     if len(totals) < 2:
         return None
-    rows = labelled_sample(documents.select(id_col, text_col), labels.filter(F.col(label_col).isin(0, 1)),
-                           id_col, label_col, PER_LABEL).collect()
-    rows.sort(key=lambda r: (r[id_col], r[text_col] or ""))
+    vectors = word_vectors(neighbour_sums(documents.select(F.col(text_col).cast("string"))))
+    shared = documents.sparkSession.sparkContext.broadcast(vectors)
+
+    @F.arrow_udf("array<float>")
+    def pool(texts: pa.Array) -> pa.Array:
+        parts = [pooled(shared.value, *word_slots(chunk)) for chunk in T.chunks(texts)]
+        return pa.array([row for part in parts for row in part], pa.list_(pa.float32()))
+
+    sample = labelled_sample(documents.select(id_col, text_col), labels.filter(F.col(label_col).isin(0, 1)),
+                             id_col, label_col, PER_LABEL)
+    rows = sample.select(F.col(id_col).alias("id"), "label", pool(F.col(text_col).cast("string")).alias("row")).collect()
+    rows.sort(key=lambda r: (r.id, r.row))
     good = np.array([r.label for r in rows], float)
     if len(set(good)) < 2:
         return None
     weight = np.where(good == 1, totals[1] / (good == 1).sum(), totals[0] / (good == 0).sum())
-    return train([r[text_col] or "" for r in rows], good, weight)
+    return train(vectors, np.array([r.row for r in rows], np.float32), good, weight)
 
 
 def score_quality(documents: DataFrame, model: QualityModel | None, text_col: str = "text",
@@ -174,7 +208,7 @@ def score_quality(documents: DataFrame, model: QualityModel | None, text_col: st
 
 
 def document_quality_job(spark: SparkSession, root: str) -> DataFrame:
-    """Quality score of every document; a quarter is never learned from."""
+    """Quality score of every document; the labels of a quarter are never learned from."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
     model = fit(documents, labels.filter(~is_held_out("doc_id", 4)))

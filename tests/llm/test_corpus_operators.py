@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabulary.llm import (balanced_mix, embedding_dedup, language_kernel, line_quality, neural_lm, quality_model,
@@ -140,6 +141,16 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert [r.quality_score for r in quality_model.score_quality(table(spark, ODD), None).collect()] == [0.5] * len(ODD)
 
 
+def test_word_vectors_come_from_all_documents(spark):
+    texts = ["good words here", "bad words there", *["zebra yak"] * 9, None, ""]
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, quality int")
+    model = quality_model.fit(table(spark, texts).repartition(5), labels)
+    (zebra, yak), _ = quality_model.word_slots(next(quality_model.T.chunks(pa.array(["zebra yak"]))))
+    places, signs = quality_model.random_vectors()
+    near = np.bincount(places[:, yak], signs[:, yak], quality_model.SIZE)
+    assert np.allclose(model.vectors[zebra], near / np.linalg.norm(near))
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert line_quality.quality_report(none).collect() == []
