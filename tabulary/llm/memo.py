@@ -1,0 +1,27 @@
+"""Results that are worth remembering within a task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from sys import getsizeof
+
+
+class Memo(dict):
+    """A function's results by argument; emptied when they hold ``most`` bytes."""
+
+    ENTRY = 100  # what the table itself needs for an entry
+
+    def __init__(self, function: Callable, most: int = 64 << 20):
+        super().__init__()
+        self.function, self.most, self.held = function, most, 0
+
+    def __missing__(self, key):
+        value = self.function(key)
+        size = getsizeof(key) + getsizeof(value) + self.ENTRY
+        if self.held + size > self.most:
+            self.clear()
+            self.held = 0
+        if size <= self.most:
+            self[key] = value
+            self.held += size
+        return value
