@@ -69,13 +69,13 @@ def transducer(words: list[bytes]) -> dict[str, np.ndarray]:
             "final": final[kept].astype(np.int8), "root": state[:1].astype(np.int32)}
 
 
-def write_lexicon(path: str, words: list[bytes], ids: list[list[int]]) -> None:
+def write_lexicon(path: str, words: list[bytes], ids: pa.ListArray) -> None:
     """Compile distinct words, sorted by their bytes, with the ids of each into ``path``."""
     columns = transducer(words) if words else {
         "arc": np.zeros(0, np.int64), "target": np.zeros(0, np.int32), "add": np.zeros(0, np.int32),
         "final": np.zeros(1, np.int8), "root": np.zeros(1, np.int32)}
-    columns["ids"] = np.array([x for own in ids for x in own], np.int32)
-    columns["begin"] = np.cumsum([0] + [len(own) for own in ids]).astype(np.int32)
+    columns["ids"] = ids.flatten().to_numpy().astype(np.int32)
+    columns["begin"] = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]).astype(np.int32)
     row = pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c))
                            for c in columns.values()], names=list(columns))
     with pa.OSFile(path, "wb") as file, pa.ipc.new_file(file, row.schema) as writer:

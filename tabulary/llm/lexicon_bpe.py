@@ -18,7 +18,6 @@ import os
 import re
 import tempfile
 import uuid
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
@@ -34,7 +33,7 @@ from tokenizers import Tokenizer
 
 from tabulary.llm.byte_bpe import joined
 from tabulary.llm.lexicon import LONGEST, Lexicon, write_lexicon
-from tabulary.llm.memo import Memo
+from tabulary.llm.storage import discard, materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -54,12 +53,93 @@ BYTE_OF = {chr(b): b for b in _VISIBLE} | {
     chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
+class Merges:
+    """Merges of neighbouring tokens by rank."""
+
+    NONE = 1 << 30
+    #: Pieces with more bytes are merged one by one, in time n log n.
+    LONG = 256
+
+    def __init__(self, pairs: np.ndarray, made: np.ndarray):
+        """``pairs`` by rank, and the id that each becomes."""
+        self.size = int(max(pairs.max(initial=0), made.max(initial=0))) + 1
+        code = pairs[:, 0] * self.size + pairs[:, 1]
+        self.rank = np.argsort(code)
+        self.code, self.made = code[self.rank], made
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair; NONE if the two stay apart."""
+        code = left * self.size + right
+        at = np.minimum(np.searchsorted(self.code, code), len(self.code) - 1)
+        return np.where(self.code[at] == code, self.rank[at], self.NONE)
+
+    def apply(self, ids: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge within pieces of ``size`` tokens that stand end to end.
+
+        Gives the ids left and the piece of each.  In every round each piece
+        merges its pair of lowest rank, of equal ones the leftmost.
+        """
+        piece = np.repeat(np.arange(len(size)), size)
+        done = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        if (size > self.LONG).any():
+            for i in np.flatnonzero(size > self.LONG):
+                own = self.merged(ids[np.searchsorted(piece, i):np.searchsorted(piece, i, "right")])
+                done.append((np.full(len(own), i), np.array(own)))
+            short = size[piece] <= self.LONG
+            piece, ids = piece[short], ids[short]
+        rank = np.full(len(ids), self.NONE)
+        rank[:-1] = np.where(piece[1:] == piece[:-1], self.ranks(ids[:-1], ids[1:]), self.NONE)
+        while len(ids):
+            starts = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), starts)
+            merging = best < self.NONE << 32
+            stays = np.repeat(merging, np.diff(np.append(starts, len(ids))))
+            done.append((piece[~stays], ids[~stays]))
+            at = best[merging] & 0xFFFFFFFF
+            ids[at] = self.made[best[merging] >> 32]
+            stays[at + 1] = False
+            at = np.cumsum(stays)[at] - 1
+            ids, piece, rank = ids[stays], piece[stays], rank[stays]
+            for left in (at, at[at > 0] - 1):
+                right = np.minimum(left + 1, len(ids) - 1)
+                rank[left] = np.where((piece[left] == piece[right]) & (left < right), self.ranks(ids[left], ids[right]), self.NONE)
+        piece, ids = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(piece, kind="stable")
+        return ids[order], piece[order]
+
+    def merged(self, ids: np.ndarray) -> list[int]:
+        """Ids of one long piece; merges that are due wait in a heap."""
+        def due(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int, int]]:
+            rank = self.ranks(left, right)
+            some = rank < self.NONE
+            return list(zip(*(x[some].tolist() for x in (rank, at, left, right))))
+
+        n, before, after = len(ids), list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        heap = due(ids[:-1], ids[1:], np.arange(n - 1))
+        heapify(heap)
+        made, known = self.made.tolist(), dict(zip(self.code.tolist(), self.rank.tolist()))
+        ids = ids.tolist()
+        while heap:
+            rank, i, left, right = heappop(heap)
+            j = after[i]
+            if j == n or ids[i] != left or ids[j] != right:
+                continue  # one of the two has been merged since
+            ids[i], ids[j] = made[rank], -1
+            after[i] = k = after[j]
+            if k < n:
+                before[k] = i
+            for a, b in ((before[i], i), (i, k)):
+                if a >= 0 and b < n and (rank := known.get(ids[a] * self.size + ids[b])) is not None:
+                    heappush(heap, (rank, a, ids[a], ids[b]))
+        return [x for x in ids if x >= 0]
+
+
 @dataclass
 class Vocabulary:
     """What a tokenizer file says: ids, merges in order, special tokens, and how text is split."""
 
     ids: dict[str, int]
-    merges: dict[tuple[int, int], tuple[int, int]]  # rank and id of each merge
+    merges: Merges
     special: dict[str, int]
     splitter: object
 
@@ -70,10 +150,9 @@ class Vocabulary:
         path = path or str(Path(os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE)
         parts = json.loads(Path(path).read_text(encoding="utf-8"))
         ids = parts["model"]["vocab"]
-        merges = {}
-        for rank, pair in enumerate(parts["model"]["merges"]):
-            a, b = pair.split(" ") if isinstance(pair, str) else pair
-            merges[ids[a], ids[b]] = rank, ids[a + b]
+        pairs = [x.split(" ") if isinstance(x, str) else x for x in parts["model"]["merges"]]
+        merges = Merges(np.array([(ids[a], ids[b]) for a, b in pairs], np.int64).reshape(-1, 2),
+                        np.array([ids[a + b] for a, b in pairs], np.int64))
         return cls(ids, merges, {t["content"]: t["id"] for t in parts["added_tokens"]},
                    Tokenizer.from_file(path).pre_tokenizer)
 
@@ -86,41 +165,41 @@ class Vocabulary:
             out[i] = token.encode()
         return pa.array(out, pa.large_binary())
 
-    def merged(self, piece: str) -> list[int]:
-        """Ids of a piece (bytes as vocabulary characters): the pair of lowest
-        rank is merged first, of equal ones the leftmost."""
-        ids = [self.ids[c] for c in piece]
-        merges, n = self.merges, len(ids)
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        due = [(*merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        due = [(rank, i, made, pair) for rank, made, i, pair in due]
-        heapify(due)
-        while due:
-            _, i, made, pair = heappop(due)
-            j = after[i]
-            if j == n or (ids[i], ids[j]) != pair:
-                continue  # one of the two has been merged since
-            ids[i], ids[j] = made, -1
-            after[i] = k = after[j]
-            if k < n:
-                before[k] = i
-                if (pair := (made, ids[k])) in merges:
-                    rank, joint = merges[pair]
-                    heappush(due, (rank, i, joint, pair))
-            if (h := before[i]) >= 0 and (pair := (ids[h], made)) in merges:
-                rank, joint = merges[pair]
-                heappush(due, (rank, h, joint, pair))
-        return [x for x in ids if x >= 0]
-
-    def encode_word(self, text: str) -> bytes:
-        """Ids of a text without special tokens, as 32-bit integers."""
-        return array("i", [x for piece, _ in self.splitter.pre_tokenize_str(text) for x in self.merged(piece)]).tobytes()
-
-
-def as_lists(encoded: list[bytes]) -> pa.Array:
-    """Lists of ids from runs of 32-bit integers."""
-    ends = np.cumsum([0] + [len(x) // 4 for x in encoded])
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a text without special tokens, and for each the place in the
+        text where its piece begins."""
+        pieces = self.splitter.pre_tokenize_str(text)
+        letter = np.zeros(512, np.int64)
+        letter[[ord(c) for c in BYTE_OF]] = [self.ids[c] for c in BYTE_OF]
+        letters = np.frombuffer("".join([p for p, _ in pieces]).encode("utf-16-le"), np.uint16)
+        ids, piece = self.merges.apply(letter[letters], np.array([len(p) for p, _ in pieces], np.int64))
+        return ids, np.array([begin for _, (begin, _) in pieces], np.int64)[piece]
+
+    def encode_words(self, words: list[str]) -> pa.Array:
+        """Lists of ids of words, all merged together.
+
+        Words begin with a space and a visible character, which is where a piece
+        begins in any text, or are set apart by a line break.
+        """
+        alone = [w[:1].isspace() and not (w[0] == " " and not w[1:2].isspace() and len(w) > 1) for w in words]
+        parts = ["" if a or not w else w if w[0] == " " else "\n" + w for w, a in zip(words, alone)]
+        begin = np.cumsum([0] + [len(p) for p in parts])
+        ids, place = self.encode("".join(parts))
+        word = np.searchsorted(begin, place, "right") - 1
+        broken = np.array([p[:1] == "\n" for p in parts] + [False])
+        own = ~(broken[word] & (place == begin[word]))
+        ids, word = ids[own], word[own]
+        for i in np.flatnonzero(alone):
+            more = self.encode(words[i])[0]
+            ids, word = np.append(ids, more), np.append(word, np.full(len(more), i))
+        ids = ids[np.argsort(word, kind="stable")].astype(np.int32)
+        return as_lists(ids, np.bincount(word, minlength=len(words)))
+
+
+def as_lists(ids: np.ndarray, size: np.ndarray) -> pa.Array:
+    """Lists of the given sizes that follow each other in ``ids``."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)),
+                                    pa.array(ids.astype(np.int32)))
 
 
 def sections(text: str) -> Iterator[str]:
@@ -140,28 +219,24 @@ class LexiconBpe:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.word = Memo(vocabulary.encode_word)
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.by_piece = "|".join([_SPACES_MEET, *(re.sub(r"(\W)", r"\\\1", s) for s in special)])
 
-    def encode_text(self, text: str) -> bytes:
+    def encode_text(self, text: str) -> np.ndarray:
         """Ids of any text, piece by piece."""
-        out = []
+        out = [np.zeros(0, np.int64)]
         for section in sections(text):
             for part in self.special.split(section) if self.special else [section]:
                 known = self.vocabulary.special.get(part)
-                if known is not None:
-                    out.append(array("i", [known]).tobytes())
-                elif part:
-                    out += [self.word[w] for w in _words(part)]
-        return b"".join(out)
+                out.append(self.vocabulary.encode(part)[0] if known is None else np.array([known]))
+        return np.concatenate(out)
 
     def ids_of_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Lists of ids, and which of them belongs to each word."""
         place = self.lexicon.places(words)
         lacking = np.flatnonzero(place < 0)
-        merged = as_lists([self.word[w] for w in words.take(pa.array(lacking)).to_pylist()])
+        merged = self.vocabulary.encode_words(words.take(pa.array(lacking)).to_pylist())
         place[lacking] = len(self.lexicon) + np.arange(len(lacking))
         return pa.concat_arrays([self.lexicon.ids, merged]), place
 
@@ -185,26 +260,18 @@ class LexiconBpe:
         """Lists of ids; a null text has none."""
         texts = texts.cast(pa.large_string()).fill_null("")
         if not len(texts):
-            return as_lists([])
+            return as_lists(np.zeros(0), np.zeros(0))
         by_piece = pc.match_substring_regex(texts, self.by_piece)
         rest = by_piece.to_numpy(zero_copy_only=False)
         plain = texts.filter(pc.invert(by_piece))
         lists = [self.encode_plain(plain)] if len(plain) else []
         if rest.any():
-            lists.append(as_lists([self.encode_text(t) for t in texts.filter(by_piece).to_pylist()]))
+            found = [self.encode_text(t) for t in texts.filter(by_piece).to_pylist()]
+            lists.append(as_lists(np.concatenate(found), np.array([len(x) for x in found])))
         order = np.argsort(np.argsort(rest, kind="stable"))
         return pa.concat_arrays(lists).take(pa.array(order))
 
 
-def _words(text: str) -> Iterator[str]:
-    """A text cut before every space that a visible character follows."""
-    begin = 0
-    for border in _BORDER.finditer(text):
-        yield text[begin:border.start()]
-        begin = border.start()
-    yield text[begin:]
-
-
 def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """A batch in parts of about ``size`` bytes of text, one row at least."""
     ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy())
@@ -217,18 +284,32 @@ def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Itera
 
 
 def frequent_words(texts: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The words that occur most often in all texts (a single string column), the space before them left out."""
+    """The words that occur most often in all texts (a single string column), the space before them left out.
+
+    Words met once only in a part of a batch are not counted there; no
+    frequent word is missed for that.  Counts are grouped by size, and as many
+    whole groups are taken as fit.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 0):
-                words = pc.split_pattern(part.column(0).drop_null(), " ").flatten()
-                size = pc.binary_length(words)
-                found = words.filter(pc.and_(pc.greater(size, 0), pc.less(size, LONGEST))).value_counts()
+                found = pc.split_pattern(part.column(0).drop_null(), " ").flatten().value_counts()
+                size = pc.binary_length(found.field("values"))
+                often = pc.and_(pc.greater(found.field("counts"), 1), pc.and_(pc.greater(size, 0), pc.less(size, LONGEST)))
+                found = found.filter(often)
                 yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
 
-    top = (texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-                .orderBy(F.desc("n"), "word").limit(most))
-    return [row.word for row in top.collect()]
+    counts = materialize(texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+                              .withColumn("group", F.floor(F.log2("n") * 64)), "frequent-words")
+    least, held = None, 0
+    for group, n in sorted(counts.groupBy("group").count().collect(), reverse=True):
+        held += n
+        if held > most:
+            break
+        least = group
+    words = [] if least is None else [row.word for row in counts.filter(F.col("group") >= least).select("word").collect()]
+    discard(counts)
+    return words
 
 
 #: Folders of files that executors may still fetch; removed when the process ends.
@@ -242,8 +323,7 @@ def send_lexicon(spark: SparkSession, vocabulary: Vocabulary, words: list[str])
     _sent.append(folder)
     name = f"lexicon-{uuid.uuid4().hex}.arrow"
     path = str(Path(folder.name).resolve() / name)
-    write_lexicon(path, [w.encode() for w in spaced],
-                  [np.frombuffer(vocabulary.encode_word(w), np.int32).tolist() for w in spaced])
+    write_lexicon(path, [w.encode() for w in spaced], vocabulary.encode_words(spaced))
     spark.sparkContext.addFile(path)
     return name
 

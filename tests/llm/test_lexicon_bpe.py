@@ -18,7 +18,7 @@ def test_the_lexicon_finds_each_word_and_no_other(tmp_path):
     words = {"".join(rng.choice("abcé ") for _ in range(rng.randint(1, 9))) for _ in range(3000)}
     stored = sorted(w.encode() for w in words)
     path = str(tmp_path / "words.arrow")
-    write_lexicon(path, stored, [[i, i + 1] for i in range(len(stored))])
+    write_lexicon(path, stored, pa.array([[i, i + 1] for i in range(len(stored))]))
     lexicon = Lexicon(path)
     asked = [*stored, *(w + b"a" for w in stored), *(w[:-1] for w in stored), b"", b"x" * 100]
     places = lexicon.places(pa.array([w.decode("latin-1").encode("latin-1") for w in asked], pa.binary()).cast(
@@ -31,7 +31,7 @@ def test_the_lexicon_finds_each_word_and_no_other(tmp_path):
 
 
 def test_an_empty_lexicon(tmp_path):
-    write_lexicon(str(tmp_path / "none.arrow"), [], [])
+    write_lexicon(str(tmp_path / "none.arrow"), [], pa.array([], pa.list_(pa.int32())))
     places = Lexicon(str(tmp_path / "none.arrow")).places(pa.array(["a", ""]))
     assert places.tolist() == [-1, -1]
 
@@ -60,10 +60,20 @@ def test_long_texts_are_cut_where_words_meet(monkeypatch):
     assert all(p[0] == " " and not p[1].isspace() for p in parts[1:])
 
 
+def test_words_are_merged_together_as_each_alone():
+    path = str(Path(os.environ["TOKENIZER_DIR"]) / lexicon_bpe.TOKENIZER_FILE)
+    vocabulary, reference = lexicon_bpe.Vocabulary.load(path), Tokenizer.from_file(path)
+    rng = random.Random(7)
+    words = ["", "\n", "\n\nab", " ", "x\r\n", " x\t\n", "'s", " " + "abcdetion" * 2000, "é" * 5000, *(
+        rng.choice(["", " x", " "]) + "".join(rng.choice("aeinst'.1é\n") for _ in range(rng.randint(0, 9)))
+        for _ in range(3000))]
+    assert vocabulary.encode_words(words).to_pylist() == [reference.encode(w).ids for w in words]
+
+
 def test_long_words_take_time_in_proportion():
     vocabulary = lexicon_bpe.Vocabulary.load()
     word = "".join(np.random.default_rng(0).choice(list("abcdetion"), 300_000))
-    assert len(vocabulary.merged(word)) > 50_000
+    assert len(vocabulary.encode(word)[0]) > 50_000
 
 
 def test_no_documents(spark):
