@@ -40,8 +40,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words that the lexicon holds; others are merged when met.
 LEXICON_WORDS = 100_000
 #: Text encoded at once, and the length at which a text is cut where words meet.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 SECTION = 1 << 20
+#: Documents decoded at once.
+ROWS = 500
 
 _SPACES_MEET = r" [\s\pZ\x{85}\x0b\x1c-\x1f]| $"
 _BORDER = re.compile(r" (?=\S)")
@@ -356,7 +358,8 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str =
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([x.decode("utf-8", "replace") for x in joined(table, ids.fill_null([]))], pa.string())
+        return pa.array((x.decode("utf-8", "replace") for start in range(0, len(ids), ROWS)
+                         for x in joined(table, ids.slice(start, ROWS))), pa.string(), len(ids))
 
     return encoded.withColumn(out_col, decode(ids_col))
 
@@ -369,7 +372,8 @@ def token_digests_job(spark: SparkSession, root: str, tokenizer_path: str | None
 
     @F.arrow_udf("string")
     def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(x[:-1]).hexdigest() for x in joined(decimal, ids)], pa.string())
+        return pa.array([hashlib.sha256(x[:-1]).hexdigest() for start in range(0, len(ids), ROWS)
+                         for x in joined(decimal, ids.slice(start, ROWS))], pa.string())
 
     return decode_documents(encoded, vocabulary).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), digest("ids").alias("ids_sha256"),
