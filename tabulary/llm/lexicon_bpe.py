@@ -358,8 +358,8 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str =
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array((x.decode("utf-8", "replace") for start in range(0, len(ids), ROWS)
-                         for x in joined(table, ids.slice(start, ROWS))), pa.string(), len(ids))
+        return pa.array([x.decode("utf-8", "replace") for start in range(0, len(ids), ROWS)
+                         for x in joined(table, ids.slice(start, ROWS))], pa.string())
 
     return encoded.withColumn(out_col, decode(ids_col))
 
