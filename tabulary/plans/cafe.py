@@ -18,7 +18,7 @@ from tabulary.functions.menus import is_json_object, json_map, object_keys, pric
 from tabulary.operators.ranking import rows_at_extremes, top_k_per_group
 from tabulary.operators.spatial import closest_pair, points_in_polygons
 from tabulary.operators.tables import update_from
-from tabulary.sources.sinks import job_dir, write_snapshot
+from tabulary.sources.sinks import Batch, job_dir, write_snapshot
 from tabulary.sources.tables import read_table
 
 # Venue types, in their declared order (used for display order).
@@ -342,19 +342,20 @@ def _reports(spark: SparkSession, root: str) -> DataFrame:
 
 def cafe_chain_load_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Normalise the feed: write restaurants (with menus), managers, tenure,
-    sales and the two quarantine tables as one snapshot set; rerunning
-    replaces them.  Returns the restaurant table read back."""
-    out = out_dir or job_dir(spark, "cafe_chain", root)
+    sales and the two quarantine tables and publish them together; a rerun
+    replaces them all at once.  Returns the restaurant table read back."""
+    batch = Batch(spark, out_dir or job_dir(spark, "cafe_chain", root), "load")
     reports = _reports(spark, root)
     menus = read_table(spark, root, "cafe_menus")
     derived = restaurant_names(reports)
-    rest = write_snapshot(attach_menus(restaurants(reports), menu_documents(menus, derived)), f"{out}/restaurants")
+    rest = batch.write("restaurants", attach_menus(restaurants(reports), menu_documents(menus, derived)))
     names = rest.select(F.col("name").alias("cafe_name"))  # read back: later tables reuse it
-    write_snapshot(managers(reports), f"{out}/managers")
-    write_snapshot(manager_tenure(reports, names), f"{out}/restaurant_manager_work_dates")
-    write_snapshot(fact_sales(reports, names), f"{out}/sales")
-    write_snapshot(rejected_sales_rows(reports, names), f"{out}/rejected_report_rows")
-    write_snapshot(rejected_menus(menus, names), f"{out}/rejected_menus")
+    batch.write("managers", managers(reports))
+    batch.write("restaurant_manager_work_dates", manager_tenure(reports, names))
+    batch.write("sales", fact_sales(reports, names))
+    batch.write("rejected_report_rows", rejected_sales_rows(reports, names))
+    batch.write("rejected_menus", rejected_menus(menus, names))
+    batch.publish()
     return rest
 
 

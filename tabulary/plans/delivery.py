@@ -19,8 +19,8 @@ from tabulary.functions.columns import strict_date, whole_years
 from tabulary.operators.intervals import interval_overlaps, value_on_day
 from tabulary.operators.numbering import dense_index
 from tabulary.operators.tables import Rule, constraint_violations
-from tabulary.sources.sinks import (commit_batches, has_table, job_dir, overwrite_dates,
-                                    read_committed, write_snapshot, write_sorted)
+from tabulary.sources.sinks import (commit_batches, job_dir, overwrite_dates, published, read_committed,
+                                    write_snapshot, write_sorted)
 from tabulary.sources.tables import read_table
 
 # Order status ids.
@@ -799,10 +799,9 @@ def age_group_preferences_job(spark, root, as_of="2021-10-01", out_dir: str | No
     """Write the day's rows into the summary table's report_date partition
     (other dates untouched) and return that partition."""
     out = out_dir or job_dir(spark, "age_group_preferences", root)
-    rows = age_group_preferences(*_preference_inputs(spark, root), as_of).persist()
+    rows = age_group_preferences(*_preference_inputs(spark, root), as_of)
     reported = _d(as_of) - dt.timedelta(days=1)
-    overwrite_dates(rows, out, "report_date", reported, reported)
-    return rows  # at most one row per age band; kept in memory, not re-listed
+    return overwrite_dates(rows, out, "report_date", reported, reported)
 
 
 def age_group_preferences_backfill_job(spark, root, from_date="2021-04-02", to_date="2022-01-01",
@@ -810,10 +809,9 @@ def age_group_preferences_backfill_job(spark, root, from_date="2021-04-02", to_d
     """Rebuild the summary for every day of the range; only those days'
     partitions are replaced."""
     out = out_dir or job_dir(spark, "age_group_preferences", root)
-    rows = age_group_preferences_backfill(*_preference_inputs(spark, root), from_date, to_date).persist()
+    rows = age_group_preferences_backfill(*_preference_inputs(spark, root), from_date, to_date)
     day = dt.timedelta(days=1)
-    overwrite_dates(rows, out, "report_date", _d(from_date) - day, _d(to_date) - day)
-    return rows  # at most days x bands rows; kept in memory, not re-listed
+    return overwrite_dates(rows, out, "report_date", _d(from_date) - day, _d(to_date) - day)
 
 
 def delivery_times_by_city_job(spark, root):
@@ -879,7 +877,7 @@ def append_orders_job(spark, root, new_orders: DataFrame, batch_id: str, out_dir
     Rerunning a batch replaces it and never reuses an id."""
     out = out_dir or job_dir(spark, "orders", root)
     existing = _t(spark, root, "food_orders").select("order_id")
-    if has_table(spark, f"{out}/_commits"):
+    if published(spark, out):
         earlier = read_committed(spark, out, "orders_appended", keep_batch=True)
         existing = existing.unionByName(earlier.filter(F.col("batch_id") != batch_id).select("order_id"))
     commit_batches(spark, out, batch_id, {"orders_appended": number_new_orders(existing, new_orders)})

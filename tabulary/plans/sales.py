@@ -12,7 +12,7 @@ from tabulary.operators.numbering import dense_index
 from tabulary.operators.ranking import top_k_per_group
 from tabulary.operators.tables import add_column, insert_with_defaults
 from tabulary.plans.delivery import STATUS_PAID, order_line_prices, wall_clock
-from tabulary.sources.sinks import commit_batches, has_table, job_dir, read_committed
+from tabulary.sources.sinks import commit_batches, job_dir, published, read_committed
 from tabulary.sources.tables import read_table, schema_of, table_path
 
 SESSION_GAP_MINUTES = 30
@@ -153,14 +153,14 @@ def order_intake_job(spark: SparkSession, root: str, requests: DataFrame, as_of:
 
     Ids follow the largest ones stored or taken in before; repeating a batch
     replaces it.  A payments table without ``payment_timestamp`` is published
-    again with that column.  Returns the new orders with their payments."""
+    once more, with that column, by the first batch.  Returns the new orders with their payments."""
     out = out_dir or job_dir(spark, "order_intake", root)
     batch = batch_id or f"intake-{as_of}".replace(":", "").replace(" ", "T")
     stored = spark.read.parquet(table_path(root, "payments"))
 
     def last_id(table: DataFrame, name: str, column: str) -> int:
         ids = table.select(column)
-        if has_table(spark, f"{out}/_commits"):
+        if published(spark, out):
             earlier = read_committed(spark, out, name, keep_batch=True)
             ids = ids.unionByName(earlier.filter(F.col("batch_id") != batch).select(column))
         return ids.agg(F.max(column)).first()[0] or 0
@@ -169,7 +169,8 @@ def order_intake_job(spark: SparkSession, root: str, requests: DataFrame, as_of:
         requests, last_id(read_table(spark, root, "food_orders"), "food_orders_appended", "order_id"),
         last_id(stored, "payments_appended", "payment_id"), as_of)
     tables = {"food_orders_appended": orders, "order_statuses_appended": statuses, "payments_appended": payments}
-    if "payment_timestamp" not in stored.columns:
+    if "payment_timestamp" not in stored.columns and not any(
+            "payments" in m.tables and m.batch_id != batch for m in published(spark, out)):
         tables["payments"] = add_column(stored, "payment_timestamp", "timestamp_ntz")
     commit_batches(spark, out, batch, tables)
     return read_committed(spark, out, "food_orders_appended", batch).join(

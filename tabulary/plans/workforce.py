@@ -18,7 +18,7 @@ from tabulary.functions.columns import stable_uuid
 from tabulary.operators.folds import fold_rate_changes
 from tabulary.operators.ranking import top_k_per_group
 from tabulary.operators.tables import update_from
-from tabulary.sources.sinks import commit_batches, job_dir, read_committed, write_snapshot
+from tabulary.sources.sinks import Batch, batch_name, job_dir, published, read_committed, write_snapshot
 from tabulary.sources.tables import load_typed, read_table
 
 RATE_FLOOR = 500
@@ -62,6 +62,13 @@ def read_change_list(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return rows.filter(ok), rows.filter(~ok).withColumn("reason", F.lit("missing_seq_or_employee_id"))
 
 
+def change_list(spark: SparkSession, changes: DataFrame | str) -> tuple[DataFrame, DataFrame]:
+    """(changes, rejected entries) from a DataFrame, a JSON array, or the path of JSON lines files."""
+    if isinstance(changes, str):
+        return (parse_change_list if changes.lstrip().startswith("[") else read_change_list)(spark, changes)
+    return changes, changes.limit(0).withColumn("reason", F.lit(None).cast("string"))
+
+
 def apply_rate_changes(employees: DataFrame, changes: DataFrame,
                        floor: int = RATE_FLOOR) -> tuple[DataFrame, DataFrame]:
     """Apply percent changes (seq, employee_id, rate_change) in seq order.
@@ -310,28 +317,24 @@ def work_log_violations(logs: DataFrame, employees: DataFrame, projects: DataFra
 
 def apply_rate_changes_job(spark: SparkSession, root: str, changes: DataFrame | str,
                            as_of: dt.date | str = "2024-01-15", out_dir: str | None = None,
-                           employees: DataFrame | None = None, list_id: str = "") -> DataFrame:
+                           employees: DataFrame | None = None) -> DataFrame:
     """Apply a change list (a DataFrame, a JSON array, or the path of JSON lines
     files; text is validated); publish the new employees snapshot, the history
-    rows and the rejected entries together (rerunning the same list replaces
-    the same batch).
+    rows and the rejected entries together.
 
     ``employees`` is the snapshot to start from, such as an earlier call's
-    result; by default the raw table.  ``list_id`` tells several lists of one
-    day apart."""
+    result; by default the raw table.  The same list on the same snapshot
+    replaces its earlier batch; any other call adds one."""
     out = out_dir or job_dir(spark, "rate_changes", root)
-    if isinstance(changes, str):
-        read = parse_change_list if changes.lstrip().startswith("[") else read_change_list
-        changes, rejected = read(spark, changes)
-    else:
-        rejected = changes.limit(0).withColumn("reason", F.lit(None).cast("string"))
+    changes, rejected = change_list(spark, changes)
     employees = employees or read_table(spark, root, "employees")
+    batch = Batch(spark, out, batch_name(f"rates-{as_of}", employees, changes))
     new, folded = apply_rate_changes(employees, changes)
-    history = rate_history_rows(folded, as_of)
-    batch = f"rates-{as_of}{list_id and '-'}{list_id}"
-    commit_batches(spark, out, batch, {"employees": new, "employee_rate_history": history,
-                                                  "rejected_changes": rejected})
-    return read_committed(spark, out, "employees", batch).select("id", "name", "rate")
+    new = batch.write("employees", new)
+    batch.write("employee_rate_history", rate_history_rows(folded, as_of))
+    batch.write("rejected_changes", rejected)
+    batch.publish()
+    return new.select("id", "name", "rate")
 
 
 def index_salaries_job(spark: SparkSession, root: str, p: int = 5, as_of: dt.date | str = "2024-01-15",
@@ -339,14 +342,15 @@ def index_salaries_job(spark: SparkSession, root: str, p: int = 5, as_of: dt.dat
                        employees: DataFrame | None = None) -> DataFrame:
     """Index rates; publish the new employees snapshot and its history rows together.
 
-    ``employees`` is the snapshot to start from; by default the raw table."""
+    ``employees`` is the snapshot to start from; by default the raw table.
+    Repeating a call replaces its batch; a call from another snapshot adds one."""
     out = out_dir or job_dir(spark, "index_salaries", root)
-    indexed = index_salaries(employees or read_table(spark, root, "employees"), p, single_pass)
-    indexed = write_snapshot(indexed, f"{out}/_staged_{p}_{as_of}")
-    commit_batches(spark, out, f"index-{p}-{as_of}", {
-        "employees": indexed.select("id", "name", "rate"),
-        "employee_rate_history": capture_rate_history(indexed, as_of)})
-    return read_committed(spark, out, "employees", f"index-{p}-{as_of}").select("id", "name", "rate")
+    employees = employees or read_table(spark, root, "employees")
+    batch = Batch(spark, out, batch_name(f"index-{as_of}", employees, p, single_pass))
+    indexed = batch.write("employees", index_salaries(employees, p, single_pass))
+    batch.write("employee_rate_history", capture_rate_history(indexed, as_of))
+    batch.publish()
+    return indexed.select("id", "name", "rate")
 
 
 def capture_rate_history_job(spark: SparkSession, root: str, p: int = 5,
@@ -365,25 +369,82 @@ def seed_rate_history_job(spark: SparkSession, root: str, from_date: dt.date | s
 
 def close_projects_job(spark: SparkSession, root: str, requests: DataFrame,
                        as_of: dt.date | str = "2024-01-15", out_dir: str | None = None,
-                       projects: DataFrame | None = None, list_id: str = "") -> DataFrame:
+                       projects: DataFrame | None = None) -> DataFrame:
     """Close projects: publish the new projects snapshot, the bonus log rows and
-    the rejected requests as one batch.  Returns (project_id, outcome).
+    the outcome of each request as one batch.  Returns (project_id, outcome).
 
     ``projects`` is the snapshot to start from; by default the raw table.
-    ``list_id`` tells several request lists of one day apart."""
+    The same requests on the same snapshot replace their earlier batch."""
     out = out_dir or job_dir(spark, "close_projects", root)
     projects = projects or read_table(spark, root, "projects")
-    logs = read_table(spark, root, "work_logs")
-    batch = f"close-{as_of}{list_id and '-'}{list_id}"
+    batch = Batch(spark, out, batch_name(f"close-{as_of}", projects, requests))
     outcomes, new = close_projects(projects, requests)
-    outcomes = write_snapshot(outcomes, f"{out}/_staged_outcomes_{batch}")
-    commit_batches(spark, out, batch, {
-        "projects": new,
-        "work_logs_bonus": project_bonus(projects, logs, outcomes, as_of),
-        "rejected_requests": outcomes.filter(F.col("outcome") != "closed")})
+    outcomes = batch.write("close_outcomes", outcomes)
+    batch.write("projects", new)
+    batch.write("work_logs_bonus", project_bonus(projects, read_table(spark, root, "work_logs"), outcomes, as_of))
+    batch.write("rejected_requests", outcomes.filter(F.col("outcome") != "closed"))
+    batch.publish()
     return outcomes.orderBy("pos").select("project_id", "outcome")
 
 
+def month_end_close_job(spark: SparkSession, root: str, changes: DataFrame | str, requests: DataFrame, p: int = 5,
+                        as_of: dt.date | str = "2023-10-31", start: dt.date | str = "2023-10-01",
+                        end: dt.date | str = "2023-10-31", out_dir: str | None = None,
+                        run_id: str | None = None) -> DataFrame:
+    """Close a month: change rates, index salaries, close projects, pay everyone.
+
+    The first run starts from the raw tables, a later one from the state that
+    the last one published; employees and projects that are new in the raw
+    tables join in.  Every table of a run becomes visible together.  ``run_id``
+    names the run; the last run can be repeated under its name, from where it
+    started.  Returns the payroll: bonus hours are those of the range."""
+    out = out_dir or job_dir(spark, "month_end_close", root)
+    runs = published(spark, out)
+    if run_id in [r.batch_id for r in runs]:
+        if runs[-1].batch_id != run_id:
+            raise ValueError(f"later runs started from {run_id}; only {runs[-1].batch_id} can be repeated")
+        runs = runs[:-1]
+    batch = Batch(spark, out, run_id or f"run-{len(runs) + 1:04d}", runs[-1].batch_id if runs else None)
+
+    def state(name: str) -> DataFrame:
+        raw = read_table(spark, root, name)
+        if not runs:
+            return raw
+        stored = read_committed(spark, out, name, batch.base)
+        return stored.unionByName(raw.join(stored.select("id"), "id", "left_anti"))
+
+    logs, earlier = read_table(spark, root, "work_logs"), None
+    if runs:
+        earlier = read_committed(spark, out, "work_logs_bonus", [r.batch_id for r in runs])
+        logs = logs.unionByName(earlier)
+
+    changes, rejected = change_list(spark, changes)
+    changed, folded = apply_rate_changes(state("employees"), changes)
+    changed = batch.write("employees_before_indexing", changed)
+    indexed = batch.write("indexed_rates", index_salaries(changed, p))
+    employees = batch.write("employees", indexed.select("id", "name", "rate"))
+    batch.write("employee_rate_history", rate_history_rows(folded, as_of).drop("seq").unionByName(
+        capture_rate_history(indexed, as_of)))
+    batch.write("rejected_changes", rejected)
+
+    projects = state("projects")
+    outcomes, closed = close_projects(projects, requests)
+    outcomes = batch.write("close_outcomes", outcomes)
+    batch.write("projects", closed)
+    batch.write("rejected_requests", outcomes.filter(F.col("outcome") != "closed"))
+    bonus = batch.write("work_logs_bonus", project_bonus(projects, logs, outcomes, as_of))
+
+    granted = (bonus.unionByName(earlier) if runs else bonus).filter(F.col("work_date").between(_date(start), _date(end))) \
+        .groupBy("employee_id").agg(F.sum("work_hours").alias("bonus_hours"))
+    pay = month_salary(logs.unionByName(bonus), employees, start, end)
+    pay = (pay.join(granted, "employee_id", "left").join(employees.select(F.col("id").alias("employee_id"), "rate"), "employee_id")
+              .select("employee_id", "employee_name", "rate", F.coalesce("bonus_hours", F.lit(0)).alias("bonus_hours"),
+                      "worked_hours", "salary"))
+    pay = batch.write("payroll", pay)
+    batch.publish()
+    return pay
+
+
 def project_labour_cost_job(spark: SparkSession, root: str, run_dates: Sequence[str],
                             out_dir: str | None = None) -> DataFrame:
     """Monthly cost of every project when salaries are indexed on ``run_dates``."""
@@ -403,14 +464,14 @@ def log_work_job(spark: SparkSession, root: str, as_of: dt.date | str = "2023-12
                  out_dir: str | None = None) -> DataFrame:
     """Validate every submitted entry; accepted ones go to the logs sink (not
     paid), rejected ones with their reason to the reject sink."""
-    out = out_dir or job_dir(spark, "log_work", root)
-    checked = write_snapshot(log_work(read_table(spark, root, "projects"),
-                                      read_table(spark, root, "work_logs"), as_of), f"{out}/_checked_{as_of}")
-    accepted = checked.filter(F.col("outcome") == "accepted").select(
-        "employee_id", "project_id", "work_date", "work_hours", "required_review", F.lit(False).alias("is_paid"))
-    rejected = checked.filter(F.col("outcome") != "accepted").select(
-        "employee_id", "project_id", "work_date", "work_hours", F.col("outcome").alias("reason"))
-    commit_batches(spark, out, f"log-{as_of}", {"logs": accepted, "rejected_entries": rejected})
+    batch = Batch(spark, out_dir or job_dir(spark, "log_work", root), f"log-{as_of}")
+    checked = batch.write("checked_entries", log_work(read_table(spark, root, "projects"),
+                                                      read_table(spark, root, "work_logs"), as_of))
+    batch.write("logs", checked.filter(F.col("outcome") == "accepted").select(
+        "employee_id", "project_id", "work_date", "work_hours", "required_review", F.lit(False).alias("is_paid")))
+    batch.write("rejected_entries", checked.filter(F.col("outcome") != "accepted").select(
+        "employee_id", "project_id", "work_date", "work_hours", F.col("outcome").alias("reason")))
+    batch.publish()
     return checked
 
 

@@ -1,9 +1,9 @@
-"""Sinks: snapshots, dated partitions and append batches published together.
+"""Sinks: snapshots, dated partitions and batches of tables published together.
 
 Parquet has no UPDATE or transactions, so jobs never rewrite a path they
-read.  A rerun overwrites what the same run wrote (idempotent), and appends
-to several tables become visible together through a per-batch commit marker
-written after all the data.
+read.  Each attempt to write a batch fills folders of its own; a marker written
+after all of them names those folders.  Until then readers see what was there
+before, and a rerun that breaks off changes nothing.
 """
 
 from __future__ import annotations
@@ -11,9 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import time
+import uuid
+from collections.abc import Iterable
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,7 +26,7 @@ from tabulary.session import warehouse_root
 
 # Version of the written-table layout; raised whenever a sink's columns or a
 # stream's state change, so new code never resumes from an older layout.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
@@ -71,56 +75,107 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
        .partitionBy(*partition_by).parquet(path))
 
 
-def overwrite_dates(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> None:
-    """Replace the partitions of ``path`` dated ``first`` to ``last``; a date that
-    ``df`` has no rows for becomes empty."""
-    spark = df.sparkSession
+def stored_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of ``column`` that the table at ``path`` has partition folders for; no file is read."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return set()
+    names = [f.getPath().getName() for f in files.listStatus(folder)]
+    return {n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")}
 
-    def dates(rows: DataFrame) -> set[dt.date]:
-        return {r[0] for r in rows.select(column).filter(F.col(column).between(first, last)).distinct().collect()}
 
-    stored = dates(spark.read.parquet(path)) if has_table(spark, path) else set()
-    overwrite_partitions(df, path, [column])
-    for day in sorted(stored - dates(df)) if stored else ():
+def overwrite_dates(df: DataFrame, path: str, column: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Replace the partitions of ``path`` dated ``first`` to ``last`` and return
+    them read back; a date that ``df`` has no rows for becomes empty."""
+    spark = df.sparkSession
+    before = {d for d in stored_partitions(spark, path, column) if str(first) <= d <= str(last)}
+    df.persist()
+    try:
+        overwrite_partitions(df, path, [column])
+        now = {str(r[0]) for r in df.select(column).distinct().collect()} if before else set()
+    finally:
+        df.unpersist()  # kept any longer, a later call would get these rows again
+    for day in sorted(before - now):
         write_snapshot(spark.createDataFrame([], df.drop(column).schema), f"{path}/{column}={day}")
+    return spark.read.schema(df.schema).parquet(path).filter(F.col(column).between(first, last)).select(df.columns)
 
 
-def append_batch(df: DataFrame, path: str, batch_id: str | int) -> None:
-    """Append ``df`` as batch ``batch_id``; writing the same batch again replaces it."""
-    (df.withColumn("batch_id", F.lit(str(batch_id))).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+_MARKER = "batch_id string, base string, at bigint, tables map<string,struct<folder:string,columns:string>>"
 
 
-def commit_batches(spark: SparkSession, root: str, batch_id: str | int,
-                   tables: dict[str, DataFrame]) -> None:
-    """Append one batch to several tables under ``root`` and publish them together.
+class Batch:
+    """Tables that are written one after the other and published together.
 
-    Data is written first; the marker under ``_commits`` is written last.
-    Readers using :func:`read_committed` see either every table's batch or none.
+    ``batch_id`` names the batch under ``root``.  Publishing it again replaces
+    its tables; ``base`` notes the batch whose state it started from.
     """
+
+    def __init__(self, spark: SparkSession, root: str, batch_id: str | int, base: str | None = None):
+        self.spark, self.root, self.batch_id, self.base = spark, root, str(batch_id), base
+        self.attempt = uuid.uuid4().hex
+        self.tables: dict[str, tuple[str, str]] = {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table of the batch and return it read back, unseen by others so far."""
+        folder = f"{name}/batch_id={quote(self.batch_id, safe='')}/attempt={self.attempt}"
+        df.write.parquet(f"{self.root}/{folder}")
+        self.tables[name] = folder, df.schema.json()
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}")
+
+    def publish(self) -> None:
+        """Make all tables visible at once."""
+        marker = self.spark.createDataFrame([(self.batch_id, self.base, time.time_ns(), self.tables)], _MARKER)
+        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+
+def commit_batches(spark: SparkSession, root: str, batch_id: str | int, tables: dict[str, DataFrame]) -> None:
+    """Write one batch of several tables under ``root`` and publish them together."""
+    batch = Batch(spark, root, batch_id)
     for name, df in tables.items():
-        append_batch(df, f"{root}/{name}", batch_id)
-    marker = spark.createDataFrame([(name, df.schema.json()) for name, df in sorted(tables.items())],
-                                   "table string, columns string")
-    append_batch(marker.coalesce(1), f"{root}/_commits", batch_id)
+        batch.write(name, df)
+    batch.publish()
+
+
+def published(spark: SparkSession, root: str) -> list[Row]:
+    """The marker of each batch under ``root``, its latest attempt only, in the
+    order in which the batches were first published."""
+    path = f"{root}/_commits"
+    if not has_table(spark, path):
+        return []
+    latest: dict[str, Row] = {}
+    for marker in sorted(spark.read.schema(_MARKER).parquet(path).collect(), key=lambda m: m["at"]):
+        latest[marker.batch_id] = marker  # a batch keeps its place when it is replaced
+    return list(latest.values())
 
 
-def read_committed(spark: SparkSession, root: str, name: str, batch_id: str | None = None,
+def read_committed(spark: SparkSession, root: str, name: str, batch_id: str | Iterable[str] | None = None,
                    keep_batch: bool = False) -> DataFrame:
-    """Rows of table ``name`` from committed batches only (one batch if given).
+    """Rows of table ``name`` from published batches (those given, by default all).
 
-    The columns are those noted with the commit, so a table whose batches
-    are all empty reads as an empty table.
+    The columns are those of the latest batch, so a table whose batches are
+    all empty reads as an empty table.
     """
-    commits = (spark.read.schema("table string, columns string, batch_id string").parquet(f"{root}/_commits")
-                    .filter(F.col("table") == name))
-    columns = StructType.fromJson(json.loads(commits.select(F.max_by("columns", "batch_id")).first()[0]))
-    commits = commits.select("batch_id").distinct()
-    rows = spark.read.schema(StructType([*columns, StructField("batch_id", StringType())])).parquet(f"{root}/{name}")
-    if batch_id is not None:
-        rows = rows.filter(F.col("batch_id") == str(batch_id))
-    rows = rows.join(commits, "batch_id", "left_semi")
-    return rows if keep_batch else rows.drop("batch_id")
+    wanted = {str(batch_id)} if isinstance(batch_id, (str, int)) else batch_id and set(batch_id)
+    markers = [m for m in published(spark, root) if name in m.tables and (wanted is None or m.batch_id in wanted)]
+    if not markers:
+        raise LookupError(f"no published batch of {root} has a table {name}")
+    columns = StructType.fromJson(json.loads(markers[-1].tables[name].columns))
+    rows = (spark.read.schema(StructType([*columns, StructField("batch_id", StringType())]))
+                 .option("basePath", f"{root}/{name}").parquet(*[f"{root}/{m.tables[name].folder}" for m in markers]))
+    return rows.select(*columns.names, *(["batch_id"] if keep_batch else []))
+
+
+def batch_name(prefix: str, *inputs: DataFrame | object) -> str:
+    """A batch id that is the same for equal inputs only, so that repeating a
+    call replaces its batch and any other call makes a new one."""
+    digest = hashlib.md5()
+    for x in inputs:
+        if isinstance(x, DataFrame):
+            x = x.agg(F.count("*"), F.sum(F.xxhash64(*x.columns).cast("decimal(38,0)")),
+                      F.sum(F.xxhash64(F.lit(1), *x.columns).cast("decimal(38,0)"))).first()
+        digest.update(f"{x}|".encode())
+    return f"{prefix}-{digest.hexdigest()[:16]}"
 
 
 def has_table(spark: SparkSession, path: str) -> bool:

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tabulary.plans import delivery
-from tabulary.sources.sinks import append_batch, commit_batches, overwrite_partitions, read_committed
+from tabulary.sources.sinks import Batch, commit_batches, overwrite_partitions, published, read_committed
 from tabulary.sources.tables import SCHEMAS
 
 
@@ -28,7 +28,7 @@ def test_batches_visible_only_when_committed(spark, tmp_path):
     root = str(tmp_path / "t")
     commit_batches(spark, root, "b1", {"x": spark.createDataFrame([(1,)], "v int"),
                                        "y": spark.createDataFrame([(10,)], "v int")})
-    append_batch(spark.createDataFrame([(2,)], "v int"), f"{root}/x", "b2")  # data written, no marker yet
+    Batch(spark, root, "b2").write("x", spark.createDataFrame([(2,)], "v int"))  # data written, no marker yet
     assert [r.v for r in read_committed(spark, root, "x").collect()] == [1]
     commit_batches(spark, root, "b1", {"x": spark.createDataFrame([(5,)], "v int"),
                                        "y": spark.createDataFrame([(50,)], "v int")})  # rerun replaces b1
@@ -36,6 +36,26 @@ def test_batches_visible_only_when_committed(spark, tmp_path):
     assert sorted(r.v for r in read_committed(spark, root, "y").collect()) == [50]
 
 
+def test_a_rerun_that_breaks_off_leaves_the_old_batch_whole(spark, tmp_path):
+    root = str(tmp_path / "t")
+
+    def tables(v):
+        return {name: spark.createDataFrame([(v,)], "v int") for name in ("x", "y", "z")}
+
+    commit_batches(spark, root, "a b/c=1", tables(1))
+    commit_batches(spark, root, "other", tables(5))
+    for written in range(4):  # the rerun stops after so many tables
+        rerun = Batch(spark, root, "a b/c=1")
+        for name, df in list(tables(2).items())[:written]:
+            assert rerun.write(name, df).first().v == 2
+        for name in tables(0):
+            assert sorted(tuple(r) for r in read_committed(spark, root, name, keep_batch=True).collect()) == [
+                (1, "a b/c=1"), (5, "other")]
+    rerun.publish()
+    assert [[r.v for r in read_committed(spark, root, n, "a b/c=1").collect()] for n in tables(0)] == [[2]] * 3
+    assert [m.batch_id for m in published(spark, root)] == ["a b/c=1", "other"]
+
+
 def test_order_batches_never_reuse_ids(spark, tmp_path):
     root = tmp_path / "raw"
     root.mkdir()
@@ -87,12 +107,13 @@ def test_sorted_layout_gives_disjoint_key_ranges(spark, sf001, tmp_path):
 def test_cafe_load_writes_all_tables_and_reruns_replace(spark, sf001, tmp_path):
     from tabulary.plans import cafe
     out = str(tmp_path / "cafe")
-    tables = ["restaurants", "managers", "restaurant_manager_work_dates", "sales", "rejected_report_rows",
-              "rejected_menus"]
     first = cafe.cafe_chain_load_job(spark, sf001, out).count()
-    counts = {t: spark.read.parquet(f"{out}/{t}").count() for t in tables}
+    tables = published(spark, out)[0].tables
+    assert set(tables) == {"restaurants", "managers", "restaurant_manager_work_dates", "sales", "rejected_report_rows",
+                           "rejected_menus"}
+    counts = {t: read_committed(spark, out, t).count() for t in tables}
     assert cafe.cafe_chain_load_job(spark, sf001, out).count() == first
-    assert {t: spark.read.parquet(f"{out}/{t}").count() for t in tables} == counts
+    assert {t: read_committed(spark, out, t).count() for t in tables} == counts
     assert counts["restaurants"] == first and counts["sales"] > 0 and counts["rejected_report_rows"] > 0
 
 
