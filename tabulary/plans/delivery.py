@@ -320,8 +320,8 @@ def age_band(age: Column) -> Column:
 
 # ---------------------------------------------------------------- age-band preferences
 
-def _order_line_counts(orders: DataFrame, users: DataFrame, items: DataFrame, dishes: DataFrame,
-                       before: Column | None) -> DataFrame:
+def order_line_counts(orders: DataFrame, users: DataFrame, items: DataFrame, dishes: DataFrame,
+                      before: Column | None = None) -> DataFrame:
     """Per order: its buyer's birth date, its time, and how many of its lines
     name a known dish, and how many of those are spicy, fish or meat.
 
@@ -355,11 +355,16 @@ def age_group_preferences(orders: DataFrame, users: DataFrame, items: DataFrame,
     """Share of order lines that are spicy, fish or meat per age band, over
     orders before ``as_of``, ages at ``as_of``, labelled the day before."""
     day = _d(as_of)
-    per_order = _order_line_counts(orders, users, items, dishes, _midnight(day))
-    banded = per_order.withColumn("age_group", age_band(whole_years(F.col("birth_date"), F.lit(day))))
+    per_order = order_line_counts(orders, users, items, dishes, _midnight(day))
+    return preference_shares(per_order, day)
+
+
+def preference_shares(counts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Shares per age band at ``as_of`` from counts of lines by birth date."""
+    banded = counts.withColumn("age_group", age_band(whole_years(F.col("birth_date"), F.lit(as_of))))
     agg = banded.groupBy("age_group").agg(
         F.sum("lines").alias("n"), *[F.sum(f).alias(f) for f in ("spicy", "fish", "meat")])
-    return agg.select(F.lit(day - dt.timedelta(days=1)).alias("report_date"), "age_group",
+    return agg.select(F.lit(as_of - dt.timedelta(days=1)).alias("report_date"), "age_group",
                       *[_shares(F.col("n"), F.col(f)).alias(f"{f}_percentage") for f in ("spicy", "fish", "meat")])
 
 
@@ -383,7 +388,7 @@ def age_group_preferences_backfill(orders: DataFrame, users: DataFrame, items: D
     totals.  The work is one aggregation of the lines, not one per day.
     """
     start, end = _d(from_date), _d(to_date)
-    per_order = _order_line_counts(orders, users, items, dishes, _midnight(end))
+    per_order = order_line_counts(orders, users, items, dishes, _midnight(end))
     cohorts = per_order.groupBy("birth_date", F.date_add(F.to_date("order_dt"), 1).alias("first_as_of")).agg(
         F.sum("lines").alias("n"), *[F.sum(f).alias(f) for f in ("spicy", "fish", "meat")])
     b = F.col("birth_date")

@@ -18,7 +18,7 @@ from tabulary.functions.columns import stable_uuid
 from tabulary.operators.folds import fold_rate_changes
 from tabulary.operators.ranking import top_k_per_group
 from tabulary.operators.tables import update_from
-from tabulary.sources.sinks import Batch, batch_name, job_dir, published, read_committed, write_snapshot
+from tabulary.sources.sinks import Batch, batch_name, chain, job_dir, read_committed, write_snapshot
 from tabulary.sources.tables import load_typed, read_table
 
 RATE_FLOOR = 500
@@ -399,7 +399,7 @@ def month_end_close_job(spark: SparkSession, root: str, changes: DataFrame | str
     names the run; the last run can be repeated under its name, from where it
     started.  Returns the payroll: bonus hours are those of the range."""
     out = out_dir or job_dir(spark, "month_end_close", root)
-    runs = published(spark, out)
+    runs = chain(spark, out)
     if run_id in [r.batch_id for r in runs]:
         if runs[-1].batch_id != run_id:
             raise ValueError(f"later runs started from {run_id}; only {runs[-1].batch_id} can be repeated")

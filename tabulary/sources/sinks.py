@@ -149,6 +149,16 @@ def published(spark: SparkSession, root: str) -> list[Row]:
     return list(latest.values())
 
 
+def chain(spark: SparkSession, root: str) -> list[Row]:
+    """The markers that the batch published last builds on, itself included, oldest first."""
+    markers = {m.batch_id: m for m in published(spark, root)}
+    out, at = [], max(markers.values(), key=lambda m: m["at"], default=None)
+    while at:
+        out.append(at)
+        at = markers.get(at.base)
+    return out[::-1]
+
+
 def read_committed(spark: SparkSession, root: str, name: str, batch_id: str | Iterable[str] | None = None,
                    keep_batch: bool = False) -> DataFrame:
     """Rows of table ``name`` from published batches (those given, by default all).

@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 
 import tabulary.plans
-from tabulary.plans import cafe, delivery, sales, statements, workforce
+from tabulary.plans import cafe, delivery, nightly, sales, statements, workforce
 from tabulary.streaming import jobs as streams
 from tests.compare import duck, same_rows
 from tests.conftest import data_dir
 
 SQL_DIR = Path(tabulary.plans.__file__).parent / "sql"
-MODULES = [cafe, workforce, delivery, sales, statements, streams]
+MODULES = [cafe, workforce, delivery, nightly, sales, statements, streams]
 
 
 def job_for(name: str):
