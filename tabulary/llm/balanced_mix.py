@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm import text as T
-from tabulary.llm.storage import materialize, numbered
+from tabulary.llm.storage import keyed, materialize, unused
 
 #: Documents whose copies one task decides together.
 BLOCK = 4000
@@ -100,17 +100,19 @@ def land(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def mix(documents: DataFrame, weights: Sequence[float], id_col: str = "doc_id", text_col: str = "text",
-        source_col: str = "source", share: float = TOTAL_SHARE) -> DataFrame:
+        source_col: str = "source", share: float = TOTAL_SHARE, seed_col: str | None = None) -> DataFrame:
     """How many words the mix takes of every document.
 
     ``weights`` belong to the sources in code point order, null last, and are
     repeated as needed.  The list of sources and their sizes is held on the
     driver.  One row per row of ``documents``: ``id_col``, size (words; 0 for a
-    null text), source_size, target, copies, taken.  The outcome depends on
-    the rows only, not on how they are partitioned.
+    null text), source_size, target, copies, taken.  Which documents are taken
+    depends on ``seed_col`` (by default the id) and the sizes only, not on how
+    the rows are partitioned.
     """
     count = F.arrow_udf(lambda texts: pa.array(T.word_counts(texts)), "bigint")
     rows = materialize(documents.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+                                        F.col(seed_col or id_col).alias("seed"),
                                         count(F.col(text_col).cast("string")).alias("size")), "document-sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")).collect()
     sources.sort(key=lambda s: (s.source is None, (s.source or "").encode()))
@@ -121,7 +123,7 @@ def mix(documents: DataFrame, weights: Sequence[float], id_col: str = "doc_id",
          for s, t in zip(sources, targets)],
         "source string, source_size bigint, target double, ratio double, n bigint")
     left = (rows.join(table.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-                .withColumn("key", F.xxhash64("id", "size"))
+                .withColumn("key", F.xxhash64("seed", "size")).drop("seed")
                 .withColumn("sure", F.floor("ratio").cast("int")).withColumn("chance", F.col("ratio") - F.col("sure")))
     schema = left.withColumn("last", F.lit(True)).drop("last").schema
 
@@ -156,9 +158,11 @@ def mix(documents: DataFrame, weights: Sequence[float], id_col: str = "doc_id",
 def mixed(documents: DataFrame, weights: Sequence[float], text_col: str = "text", source_col: str = "source",
           share: float = TOTAL_SHARE) -> DataFrame:
     """The mix itself: each row of ``documents`` as often as it is taken."""
-    rows = numbered(documents)
-    copies = mix(rows, weights, "_row", text_col, source_col, share).filter("copies > 0").select("_row", "copies")
-    return (rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows, key = keyed(documents, text_col)
+    seed, copies, copy = (unused(rows, name) for name in ("seed", "copies", "copy"))
+    taken = mix(rows.withColumn(seed, F.xxhash64(text_col)), weights, key, text_col, source_col, share, seed)
+    taken = taken.filter("copies > 0").select(key, F.col("copies").alias(copies))
+    return (rows.join(taken, key).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
                 .select(documents.columns))
 
 

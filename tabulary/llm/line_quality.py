@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm import text as T
-from tabulary.llm.storage import discard, materialize, numbered
+from tabulary.llm.storage import discard, divided, keyed, materialize, unused
 
 #: A document with fewer words, before or after lines are removed, is rejected.
 MIN_WORDS = 10
@@ -187,16 +187,19 @@ def without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
 def apply_quality_rules(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         host_col: str = "source") -> DataFrame:
     """The documents that pass, all their columns kept, without boilerplate lines."""
-    rows_of = numbered(documents)
-    plain = rows_of.select(F.col("_row").alias("doc"), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
+    whole, key = keyed(documents, text_col)
+    plain = whole.select(F.col(key).alias("doc"), F.col(text_col).alias("text"), F.col(host_col).alias("host"))
     rows = materialize(measured(plain, "doc", "text", "host"), "line-quality")
-    verdict = materialize(_verdict(rows, boilerplate(rows)).select(F.col("id").alias("_row"), "kept", "removed"), "verdicts")
+    lines = unused(documents, "removed_lines")
+    changed = materialize(_verdict(rows, boilerplate(rows)).filter(~F.col("kept") | F.col("removed").isNotNull())
+                          .select(F.col("id").alias(key), F.col("kept").alias(f"{lines}_kept"), F.col("removed").alias(lines)), "verdicts")
     discard(rows)
+    touched, untouched = divided(whole, key, changed)
+    touched = touched.join(changed, key, "left").filter(F.coalesce(f"{lines}_kept", F.lit(True)))
     clean = F.arrow_udf(without_lines, "string")
-    return (rows_of.join(verdict.filter("kept").drop("kept"), "_row")
-                    .withColumn(text_col, F.when(F.col("removed").isNull(), F.col(text_col))
-                                           .otherwise(clean(F.col(text_col), F.col("removed"))))
-                    .select(documents.columns))
+    touched = touched.withColumn(text_col, F.when(F.col(lines).isNull(), F.col(text_col))
+                                            .otherwise(clean(F.col(text_col), F.col(lines))))
+    return untouched.select(documents.columns).unionByName(touched.select(documents.columns))
 
 
 def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:

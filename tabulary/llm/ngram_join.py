@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tabulary.llm import text as T
 from tabulary.llm.components import connected_components, smallest_reachable
 from tabulary.llm.groups import in_blocks, runs
-from tabulary.llm.storage import discard, materialize, numbered
+from tabulary.llm.storage import discard, divided, keyed, materialize
 
 WORDS = 3
 PERCENT = 90
@@ -310,15 +310,16 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
     held = (signed.select("row", "size", "first").join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
                   .select("row", "size", F.posexplode("first").alias("place", "gram")))
-    shared = materialize(held.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"), "ngram-shared")
+    shared = held.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    held = shared_grams = materialize(held.join(shared, "gram"), "ngram-shared")
     # the smallest similar document needs the fewest n-grams in common
-    able = materialize(held.join(shared, "gram").groupBy("row").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    able = materialize(held.groupBy("row").agg(F.count("*").alias("n"), F.first("size").alias("size"))
                            .filter(F.col("n") > spare(F.ceil(F.col("size") * percent / 100))).select("row"), "ngram-able")
     held = held.join(able, "row", "left_semi").filter(F.col("place") <= spare(F.col("size"))).select("row", "gram")
     leaders = held.groupBy("gram").agg(F.min("row").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
     met = materialize(held.join(leaders, "gram").select("leader", F.col("row").alias("node")).distinct(), "ngram-groups")
     rows = materialize(signed.select("id", "size", "key", "key2"), "ngram-rows")
-    discard(signed, shared, able)
+    discard(signed, shared_grams, able)
 
     wanted = met.select("node").distinct().join(nodes, "node").select("key", "key2", "node")
     slot = F.pmod(F.col("key"), F.lit(FILTER_BITS))
@@ -368,9 +369,11 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
 def one_of_each(documents: DataFrame, text_col: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one row of each group of linked ones; those without words all stay."""
-    rows = numbered(documents)
-    groups = similar_documents(rows, "_row", text_col, words, percent)
-    return rows.join(groups.filter("_row = component_id").select("_row"), "_row", "left_semi").select(documents.columns)
+    rows, key = keyed(documents, text_col)
+    groups = similar_documents(rows, key, text_col, words, percent)
+    dropped = materialize(groups.filter(F.col(key) != F.col("component_id")).select(key), "ngram-copies")
+    touched, untouched = divided(rows, key, dropped)
+    return untouched.unionByName(touched.join(dropped, key, "left_anti")).select(documents.columns)
 
 
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,39 @@ def discard(*tables: DataFrame) -> None:
         files.delete(folder, True)
 
 
-def numbered(documents: DataFrame) -> DataFrame:
-    """``documents`` with a number per row, ``_row``, that stays the same on every read."""
-    return materialize(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def unused(documents: DataFrame, name: str) -> str:
+    """``name``, with underscores put before it until no column is called so."""
+    taken = {c.lower() for c in documents.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
+def keyed(documents: DataFrame, text_col: str) -> tuple[DataFrame, str]:
+    """``documents`` with a key per row that is the same on every read, and the key's name.
+
+    Keys sort by the text's hash, then by file and place in it; rows that come
+    from no file are written to one first.
+    """
+    name = unused(documents, "row_key")
+    place = F.concat_ws(":", F.hex(F.xxhash64(F.col(text_col))), F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index")
+    try:
+        return documents.withColumn(name, place), name
+    except AnalysisException:
+        return materialize(documents, "keyed").withColumn(name, place), name
+
+
+#: Bits that tell which rows a step changes; a row too many is only joined in vain.
+MARK_BITS = 1 << 26
+
+
+def divided(rows: DataFrame, key: str, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those that may have their key in ``marked`` and those
+    that surely have not, so that only the first need to be joined with it."""
+    flag = unused(rows, "bits")
+    slot = F.pmod(F.xxhash64(key), F.lit(MARK_BITS))
+    bits = (marked.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias(f"{flag}_at"))
+                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias(flag)))  # 2 ** 20 rows at most
+    found = rows.join(F.broadcast(bits), F.shiftright(slot, 6) == F.col(f"{flag}_at"), "left").withColumn(
+        flag, F.coalesce(F.getbit(flag, slot % 64), F.lit(0)) == 1)
+    return tuple(found.filter(F.col(flag) == x).select(rows.columns) for x in (True, False))

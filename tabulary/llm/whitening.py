@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm.singular import right_singular_vectors
@@ -54,7 +54,7 @@ class Whitening:
         return pa.array(((self.n * x - self.sums) ** 2).sum(axis=1), mask=size > 2.0 ** 62)
 
 
-def complete(column: str) -> F.Column:
+def complete(column: str) -> Column:
     """Whether a vector has only finite entries and at least one."""
     return F.coalesce((F.size(column) > 0) & F.forall(column, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))),
                       F.lit(False))
