@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulary.llm import balanced_mix, byte_bpe, line_quality, ngram_join, secret_scan
-from tabulary.llm.storage import materialize
+from tabulary.llm.storage import discard, materialize
 
 #: Weights of the sources in code point order, repeated as needed.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -59,6 +59,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents under ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    written = []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        discard(*written)
+        written = [docs]
     return docs
