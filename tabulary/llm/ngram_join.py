@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ PERCENT = 90
 COMMON_WORDS = 100_000
 COMMON_NGRAMS = 50_000
 COMMON_SHARE = 0.001
+#: N-grams are brought together in so many parts, one after the other, to need less disk.
+PARTS = 2
 #: Sets compared at once; larger groups are split into blocks.
 BLOCK = 1024
 #: Bits that tell which sets are needed for comparison; a set too many does no harm.
@@ -305,21 +308,32 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     # equal sets are one node from here on
     nodes = materialize(signed.filter("size > 0").groupBy("key", "key2")
                               .agg(F.min("row").alias("node"), F.min("id").alias("smallest")), "ngram-nodes")
+
     def spare(size: Column) -> Column:
         return size - F.ceil(size * percent / 100)
 
-    held = (signed.select("row", "size", "first").join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-                  .select("row", "size", F.posexplode("first").alias("place", "gram")))
-    shared = held.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    held = shared_grams = materialize(held.join(shared, "gram"), "ngram-shared")
+    # an n-gram, and who holds it; the lowest bit tells whether a similar document must share one up to there
+    holder = F.col("row") * 2 + (F.col("place") <= spare(F.col("size"))).cast("bigint")
+    firsts = materialize(signed.select("row", "size", "first").join(nodes.select(F.col("node").alias("row")), "row", "left_semi"),
+                         "ngram-firsts")
+    rows = materialize(signed.select("id", "size", "key", "key2"), "ngram-rows")
+    discard(signed)
+    held = (firsts.select("row", "size", F.posexplode("first").alias("place", "gram"))
+                  .select("gram", holder.alias("holder")))
+    parts = []
+    for part in range(PARTS):
+        own = held.filter(F.pmod("gram", F.lit(PARTS)) == part)
+        shared = materialize(own.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"), "ngram-shared")
+        parts.append(materialize(own.join(shared, "gram"), "ngram-holders"))
+        discard(shared)
+    held = reduce(DataFrame.unionByName, parts).withColumn("row", F.shiftright("holder", 1))
     # the smallest similar document needs the fewest n-grams in common
-    able = materialize(held.groupBy("row").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    able = materialize(held.groupBy("row").agg(F.count("*").alias("n")).join(firsts.select("row", "size"), "row")
                            .filter(F.col("n") > spare(F.ceil(F.col("size") * percent / 100))).select("row"), "ngram-able")
-    held = held.join(able, "row", "left_semi").filter(F.col("place") <= spare(F.col("size"))).select("row", "gram")
+    held = held.filter("holder % 2 = 1").join(able, "row", "left_semi").select("row", "gram")
     leaders = held.groupBy("gram").agg(F.min("row").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
     met = materialize(held.join(leaders, "gram").select("leader", F.col("row").alias("node")).distinct(), "ngram-groups")
-    rows = materialize(signed.select("id", "size", "key", "key2"), "ngram-rows")
-    discard(signed, shared_grams, able)
+    discard(firsts, able, *parts)
 
     wanted = met.select("node").distinct().join(nodes, "node").select("key", "key2", "node")
     slot = F.pmod(F.col("key"), F.lit(FILTER_BITS))
