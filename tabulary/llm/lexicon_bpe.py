@@ -33,6 +33,7 @@ from tokenizers import Tokenizer
 
 from tabulary.llm.byte_bpe import joined
 from tabulary.llm.lexicon import LONGEST, Lexicon, write_lexicon
+from tabulary.llm.sampling import most_frequent
 from tabulary.llm.storage import discard, materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -289,8 +290,7 @@ def frequent_words(texts: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
     """The words that occur most often in all texts (a single string column), the space before them left out.
 
     Words met once only in a part of a batch are not counted there; no
-    frequent word is missed for that.  Counts are grouped by size, and as many
-    whole groups are taken as fit.
+    frequent word is missed for that.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -301,15 +301,9 @@ def frequent_words(texts: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
                 found = found.filter(often)
                 yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], names=["word", "n"])
 
-    counts = materialize(texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-                              .withColumn("group", F.floor(F.log2("n") * 64)), "frequent-words")
-    least, held = None, 0
-    for group, n in sorted(counts.groupBy("group").count().collect(), reverse=True):
-        held += n
-        if held > most:
-            break
-        least = group
-    words = [] if least is None else [row.word for row in counts.filter(F.col("group") >= least).select("word").collect()]
+    counts = materialize(texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
+                         "frequent-words")
+    words = [row.word for row in most_frequent(counts, most).select("word").collect()]
     discard(counts)
     return words
 

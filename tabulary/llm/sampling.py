@@ -27,3 +27,19 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, id_col: str, label_
         return documents.withColumn("label", F.lit(None)).limit(0)
     chosen = documents.sparkSession.createDataFrame(rows, chosen.schema)  # a few thousand rows
     return documents.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).drop("_id").limit(len(rows))
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Rows of a written table with the highest counts ``n``, at most ``most``.
+
+    Rows are grouped by the size of their count and as many whole groups are
+    taken as fit, so no task and not the driver has to sort more than it keeps.
+    """
+    size = F.floor(F.log2("n") * 64)
+    least, held = None, 0
+    for group, n in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += n
+        if held > most:
+            break
+        least = group
+    return counts.filter(F.lit(False) if least is None else size >= least)
