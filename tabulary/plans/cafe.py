@@ -119,10 +119,10 @@ def manager_stints(reports: DataFrame, names: DataFrame | None = None) -> DataFr
                 .agg(F.min("report_date").alias("start_date"), F.max("report_date").alias("end_date")).drop("_stint"))
 
 
-def _sales_keys(reports: DataFrame, names: DataFrame | None = None) -> DataFrame:
-    names = restaurant_names(reports) if names is None else names
-    cand = reports.filter(F.col("cafe_name").isNotNull() & F.col("report_date").isNotNull()) \
-                  .join(names, "cafe_name", "left_semi")
+def _sales_keys(reports: DataFrame, names: DataFrame | None = None, every_name: bool = False) -> DataFrame:
+    cand = reports.filter(F.col("cafe_name").isNotNull() & F.col("report_date").isNotNull())
+    if not every_name:
+        cand = cand.join(restaurant_names(reports) if names is None else names, "cafe_name", "left_semi")
     return cand.groupBy("report_date", "cafe_name").agg(
         F.min("avg_check").alias("lo"), F.max("avg_check").alias("hi"),
         F.count("avg_check").alias("filled"), F.count(F.lit(1)).alias("n"))
@@ -132,9 +132,12 @@ def _consistent() -> F.Column:
     return (F.col("filled") == 0) | ((F.col("filled") == F.col("n")) & (F.col("lo") == F.col("hi")))
 
 
-def fact_sales(reports: DataFrame, names: DataFrame | None = None) -> DataFrame:
-    """Daily sales per restaurant; keys with conflicting checks are left out."""
-    return _sales_keys(reports, names).filter(_consistent()).select(
+def fact_sales(reports: DataFrame, names: DataFrame | None = None, every_name: bool = False) -> DataFrame:
+    """Daily sales per restaurant; keys with conflicting checks are left out.
+
+    ``every_name`` keeps names that are no restaurant too, for callers that
+    join the restaurants anyway: it saves a scan of the feed."""
+    return _sales_keys(reports, names, every_name).filter(_consistent()).select(
         F.col("report_date").alias("date"), F.col("cafe_name").alias("restaurant_name"),
         F.col("lo").alias("avg_check"))
 
@@ -284,7 +287,8 @@ def _pizzas(items: DataFrame, rest: DataFrame) -> DataFrame:
 def most_pizzas(items: DataFrame, rest: DataFrame) -> DataFrame:
     """Pizzerias listing the most pizzas; tied leaders all kept."""
     counts = _pizzas(items, rest).groupBy("restaurant_name").agg(F.count(F.lit(1)).alias("pizza_count"))
-    return rows_at_extremes(counts, "pizza_count", maximum=True)
+    turn = F.rank().over(Window.orderBy(F.desc("pizza_count")))
+    return counts.withColumn("_turn", turn).filter("_turn = 1").drop("_turn")
 
 
 def priciest_pizza(items: DataFrame, rest: DataFrame) -> DataFrame:
@@ -400,7 +404,7 @@ def fact_sales_job(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 def top_restaurants_by_avg_check_job(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     reports = _reports(spark, root)
-    return top_restaurants_by_avg_check(fact_sales(reports), restaurants(reports), k)
+    return top_restaurants_by_avg_check(fact_sales(reports, every_name=True), restaurants(reports), k)
 
 
 def yearly_avg_check_changes_job(spark: SparkSession, root: str, excluded_year: int = 2023,
@@ -408,7 +412,8 @@ def yearly_avg_check_changes_job(spark: SparkSession, root: str, excluded_year:
     """Yearly changes, kept as a snapshot table (rerun replaces it)."""
     reports = _reports(spark, root)
     out = out_dir or job_dir(spark, "yearly_avg_check_changes", root)
-    return write_snapshot(yearly_avg_check_changes(fact_sales(reports), restaurants(reports), excluded_year), out)
+    return write_snapshot(
+        yearly_avg_check_changes(fact_sales(reports, every_name=True), restaurants(reports), excluded_year), out)
 
 
 def manager_turnover_job(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

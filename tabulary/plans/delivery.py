@@ -93,10 +93,13 @@ def current_order_status(statuses: DataFrame) -> DataFrame:
 
 
 def order_info(orders: DataFrame, statuses: DataFrame, user_id: str) -> DataFrame:
-    """A user's orders with their latest status rows (ties and repeats kept)."""
+    """A user's orders with their latest status rows (ties and repeats kept).
+
+    The status log is read once; ranks of 1 are cut out before rows are shuffled."""
     mine = orders.filter(F.col("user_id") == user_id).select("order_id", "order_dt", "final_cost")
-    st = statuses.join(mine.select("order_id"), "order_id", "left_semi")
-    return latest_status_rows(st).join(mine, "order_id").select("order_id", "order_dt", "final_cost", "status_id")
+    turn = F.rank().over(Window.partitionBy("order_id").orderBy(F.desc("status_dt")))
+    return (statuses.join(mine, "order_id").withColumn("_turn", turn).filter("_turn = 1")
+                    .select("order_id", "order_dt", "final_cost", "status_id"))
 
 
 def _unpaid_city_orders(orders: DataFrame, statuses: DataFrame, city_id: int) -> DataFrame:

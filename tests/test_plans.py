@@ -85,3 +85,10 @@ def test_quarter_layout_prunes_partitions(spark, sf001, tmp_path):
     raw = delivery._t(spark, sf001, "user_logs")
     want = raw.filter("datetime >= '2021-06-15' and datetime < '2021-07-02'").count()
     assert df.count() == want
+
+
+@pytest.mark.parametrize("job, table, scans", [
+    (delivery.order_info_job, "order_statuses", 1), (cafe.top_restaurants_by_avg_check_job, "cafe_reports", 2),
+    (cafe.most_pizzas_job, "cafe_menus", 1)])
+def test_tables_are_scanned_no_more_than_needed(spark, sf001, job, table, scans):
+    assert plan_of(job(spark, sf001)).count(f"{table}.parquet") <= scans
