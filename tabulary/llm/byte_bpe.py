@@ -18,6 +18,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -31,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Entries a task remembers per memo before it starts afresh.
-MEMO_SIZE = 500_000
+#: Bytes that a memo of a task may take before it starts afresh.
+MEMO_BYTES = 64 << 20
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -45,16 +46,19 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 class Memo(dict):
-    """A function's results by argument; emptied when it holds ``MEMO_SIZE``."""
+    """A function's results by argument; emptied when they take ``MEMO_BYTES``."""
 
     def __init__(self, function: Callable):
         super().__init__()
         self.function = function
+        self.used = 0
 
     def __missing__(self, key):
         value = self.function(key)
-        if len(self) >= MEMO_SIZE:
+        self.used += 100 + getsizeof(key) + getsizeof(value)
+        if self.used > MEMO_BYTES:
             self.clear()
+            self.used = 0
         self[key] = value
         return value
 
@@ -69,6 +73,7 @@ class ByteBpe:
         for token, rank in self.ids.items():
             self.automaton.add_word(token, rank)
         self.automaton.make_automaton()
+        self.reach = max(map(len, self.ids))
         self.split = regex.compile(pattern).findall
         self.double_space = regex.compile(r"\s\s").search
         self.lone_space = regex.compile(r"(?<=\S) (?=\S)")
@@ -158,7 +163,7 @@ class ByteBpe:
                 out.append(token)
                 at = end
                 if at < len(piece):
-                    token = next(longest(piece, at))[1]
+                    token = next(longest(piece[at:at + self.reach]))[1]  # no token is longer
         return out
 
     def encode(self, text: str) -> bytes:

@@ -46,19 +46,36 @@ def table_sizes(n: int, cosine: float) -> tuple[int, int]:
 
 
 class Buckets:
-    """Bucket numbers of vectors in every table."""
+    """Bucket numbers of vectors in every table; each size of vector has its own directions."""
 
-    def __init__(self, size: int, directions: int, tables: int):
+    def __init__(self, directions: int, tables: int):
+        self.shape = (tables, directions)
+        self.size = -1
+
+    def draw(self, size: int) -> None:
+        """Make the directions for vectors of this size, the same on every worker."""
+        tables, directions = self.shape
         rng = np.random.default_rng(20240229)
         self.ways = rng.standard_normal((size, directions * tables))
         self.shifts = rng.uniform(0, STEP, directions * tables)
         self.mixers = rng.integers(1, 2 ** 62, directions, dtype=np.int64) * 2 + 1
-        self.shape = (tables, directions)
+        self.size = size
 
     def __call__(self, vectors: np.ndarray) -> np.ndarray:
+        if vectors.shape[1] != self.size:
+            self.draw(vectors.shape[1])
         steps = np.floor((vectors @ self.ways + self.shifts) / STEP).astype(np.int64)
         return (steps.reshape(len(vectors), *self.shape) * self.mixers).sum(axis=2)
 
+    def of_all(self, column: pa.Array) -> np.ndarray:
+        """Bucket numbers of vectors of any sizes."""
+        sizes = column.value_lengths().to_numpy()
+        out = np.empty((len(column), self.shape[0]), np.int64)
+        for size in np.unique(sizes):
+            at = np.flatnonzero(sizes == size)
+            out[at] = self(unit_vectors(column.take(pa.array(at))))
+        return out
+
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
     """Vectors of one size as rows of length 1, in double precision."""
@@ -107,27 +124,22 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     One row per row of ``vectors``: ``id_col``, n_links (other vectors at
     ``cosine`` or above), component_id (smallest id reachable by links, itself
     included) and kept (whether that is its own id).  Equal vectors are
-    compared once and counted each.  A vector that is null, empty, zero or
-    holds null or non-finite components links with nothing, as does one whose
-    size differs from the most common one.
+    compared once and counted each.  Vectors of different sizes never link, nor
+    does one that is null, empty, zero or holds null or non-finite components.
     """
     spark = vectors.sparkSession
     usable = F.col("v").isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists("v", lambda x: x != 0)
     rows = materialize(vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
                               .withColumn("v", F.when(F.coalesce(usable, F.lit(False)), F.col("v"))), "vectors")
-    sizes = rows.filter("v is not null").groupBy(F.size("v").alias("size")).count() \
-                .orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 1
-    rows = rows.withColumn("v", F.when(F.size("v") == size, F.col("v")))
     distinct = materialize(rows.filter("v is not null").groupBy("v").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
                                .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    buckets = Buckets(size, *table_sizes(distinct.count(), cosine))
+    buckets = Buckets(*table_sizes(distinct.count(), cosine))
 
-    number = F.arrow_udf(lambda v: pa.array(buckets(unit_vectors(v)).tolist(), pa.list_(pa.int64())), "array<bigint>")
-    placed = distinct.select("node", F.posexplode(number("v")).alias("table", "bucket"))
+    number = F.arrow_udf(lambda v: pa.array(buckets.of_all(v).tolist(), pa.list_(pa.int64())), "array<bigint>")
+    placed = distinct.select("node", F.size("v").alias("size"), F.posexplode(number("v")).alias("table", "bucket"))
     placed = materialize(placed, "buckets")
-    met = in_blocks(placed, ["table", "bucket"], "node", BLOCK)
+    met = in_blocks(placed, ["size", "table", "bucket"], "node", BLOCK)
     together = (met.join(distinct.select("node", "copies", F.col("v").alias("vector")), "node")
                    .repartition("place").sortWithinPartitions("place"))
     found = materialize(together.mapInArrow(lambda batches: compare(batches, buckets, cosine),

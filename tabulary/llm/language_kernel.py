@@ -9,7 +9,6 @@ to the landmarks, many texts in one matrix product.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +30,6 @@ RIDGE = 1e-3
 ROWS = 1000
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_sets(chunk: T.Chunk) -> np.ndarray:
@@ -118,7 +116,7 @@ def predict_language(documents: DataFrame, model: LanguageModel | None, text_col
     def predict(texts: pa.Array) -> pa.Array:
         language = np.full(len(texts), UNKNOWN, object)
         score = np.zeros(len(texts))
-        has_letter = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
+        has_letter = np.array([any(map(str.isalpha, t or "")) for t in texts.to_pylist()], bool)
         for start in range(0, len(texts) if model else 0, ROWS):
             for chunk in T.chunks(texts.slice(start, ROWS)):
                 best, share = model.predict(ngram_sets(chunk))

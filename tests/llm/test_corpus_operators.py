@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tabulary.llm import (balanced_mix, embedding_dedup, language_kernel, line_quality, neural_lm, quality_model,
                           sampling)
@@ -102,6 +103,14 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert sum(links.values()) >= 0.97 * want.sum() and not any(links[200 + i] for i in range(len(odd)))
 
 
+def test_vectors_of_every_size_are_compared(spark):
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, [2.0, -1.0]), *((10 + i, [1.0, 0.0, float(i)]) for i in (0, 9, 9000)),
+            (20, [3.0]), (21, [0.5]), (22, [-3.0])]
+    got = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    assert {r.vec_id: r.component_id for r in got.collect()} == {
+        1: 1, 2: 1, 3: 3, 10: 10, 19: 19, 9010: 19, 20: 20, 21: 20, 22: 22}
+
+
 def test_language_model_sums_and_learns(spark):
     rng = random.Random(7)
     texts = ODD + ["the cat sat on the mat and " + " ".join(words(rng, 30, 300)) for _ in range(150)]
@@ -133,6 +142,13 @@ def test_language_of_held_out_documents(spark, sf001):
     assert [tuple(r.language) for r in odd] == [("und", 0.0)] * 3
 
 
+def test_texts_without_letters_have_no_language(spark):
+    known = table(spark, ["one two three", "eins zwei drei"]).withColumn("lang", F.element_at(F.array(F.lit("en"), F.lit("de")), F.col("doc_id").cast("int") + 1))
+    model = language_kernel.fit(known, "doc_id", "text", "lang")
+    rows = language_kernel.predict_language(table(spark, ["two", "\u00b2 \u00bd \u2167", "12 !", "", None]), model).collect()
+    assert [r.language.lang for r in sorted(rows, key=lambda r: r.doc_id)] == ["en", "und", "und", "und", "und"]
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     rows = quality_model.document_quality_job(spark, sf001).collect()
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}

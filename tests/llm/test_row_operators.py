@@ -23,6 +23,7 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark):
     rng = random.Random(3)
     signs = " \n\t\x1c\x85\xa0aabbthe'sllß²½#.,!日本語ﬀ🙂 <|endoftext|>"
     texts = ODD + ["".join(rng.choice(signs) for _ in range(rng.randint(0, 60))) for _ in range(400)]
+    texts.append("".join(chr(rng.randrange(0x4E00, 0x6000)) for _ in range(20_000)))  # one piece
     documents = table(spark, texts)
     encoded = byte_bpe.encode_documents(documents, ranks)
     ids = {r.doc_id: r.ids for r in encoded.collect()}
@@ -31,6 +32,13 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark):
     assert data == {i: (t or "").encode() for i, t in enumerate(texts)}
 
 
+def test_memo_is_emptied_when_it_takes_too_many_bytes(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MEMO_BYTES", 10_000)
+    memo = byte_bpe.Memo(lambda n: "x" * n)
+    assert [len(memo[n]) for n in range(2000)] == list(range(2000))
+    assert sum(map(len, memo.values())) <= 10_000
+
+
 def test_plain_identifiers_follow_their_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
