@@ -8,8 +8,9 @@
   exceeds its geodesic, so no pair closer than ``d`` is missed.  The
   spheroid distance runs on candidates only, in a vectorised pandas UDF.
 * :func:`points_in_polygons` explodes each polygon's bounding box into
-  grid cells, equi joins points on their cell and applies the even-odd
-  rule with an explicit on-edge test (boundary points are outside).
+  grid cells, equi joins points on their cell, fetches the polygon's edges at
+  the point's height and applies the even-odd rule with an explicit on-edge
+  test (boundary points are outside).
 """
 
 from __future__ import annotations
@@ -172,28 +173,39 @@ def _grid_size(polygons: Sequence[tuple[str, Sequence[Ring]]]) -> float:
     return spans[len(spans) // 2] / 2 if spans else 1.0
 
 
-def polygon_cells_frame(spark: SparkSession, polygons: Sequence[tuple[str, Sequence[Ring]]],
-                        cell: float) -> tuple[DataFrame, int]:
-    """Polygons with their edges, exploded to the grid cells their bounding
-    boxes touch.  Also returns the number of cell rows (known on the driver)."""
-    rows, n_cells = [], 0
+def polygon_cells(spark: SparkSession, polygons: Sequence[tuple[str, Sequence[Ring]]], cell: float) -> DataFrame:
+    """Grid cells that each polygon's bounding box touches: (poly_id, poly_name,
+    slab_height, gx, gy).  ``slab_height`` is the mean height of its edges."""
+    rows = []
     for idx, (name, rings) in enumerate(polygons):
         edges = polygon_edges(rings)
         if not edges:
             continue
         xs = [e[0] for e in edges]
         ys = [e[1] for e in edges]
-        x0, x1 = math.floor(min(xs) / cell), math.floor(max(xs) / cell)
-        y0, y1 = math.floor(min(ys) / cell), math.floor(max(ys) / cell)
-        n_cells += (x1 - x0 + 1) * (y1 - y0 + 1)
-        rows.append((idx, name, x0, x1, y0, y1, edges))
+        height = math.fsum(abs(y2 - y1) for _, y1, _, y2 in edges) / len(edges)
+        rows.append((idx, name, height or 1.0, math.floor(min(xs) / cell), math.floor(max(xs) / cell),
+                     math.floor(min(ys) / cell), math.floor(max(ys) / cell)))
     frame = spark.createDataFrame(
-        rows, "poly_id int, poly_name string, x0 long, x1 long, y0 long, y1 long, "
-              "edges array<struct<x1:double,y1:double,x2:double,y2:double>>")
-    cells = (frame.withColumn("gx", F.explode(F.sequence("x0", "x1")))
-                  .withColumn("gy", F.explode(F.sequence("y0", "y1")))
-                  .select("poly_id", "poly_name", "gx", "gy", "edges"))
-    return cells, n_cells
+        rows, "poly_id int, poly_name string, slab_height double, x0 long, x1 long, y0 long, y1 long")
+    return (frame.withColumn("gx", F.explode(F.sequence("x0", "x1")))
+                 .withColumn("gy", F.explode(F.sequence("y0", "y1"))).drop("x0", "x1", "y0", "y1"))
+
+
+def polygon_slabs(spark: SparkSession, polygons: Sequence[tuple[str, Sequence[Ring]]], cells: DataFrame) -> DataFrame:
+    """Edges by horizontal slab of their polygon: (poly_id, slab, edges).
+
+    Only edges at a point's own height decide whether it is inside, so a point
+    needs one slab.  As slabs are as high as the mean edge, all of them together
+    hold at most three times the polygon's edges.
+    """
+    edges = spark.createDataFrame([(idx, *e) for idx, (_, rings) in enumerate(polygons) for e in polygon_edges(rings)],
+                                  "poly_id int, x1 double, y1 double, x2 double, y2 double")
+    heights = cells.select("poly_id", "slab_height").distinct()
+    slab = F.explode(F.sequence(F.floor(F.least("y1", "y2") / F.col("slab_height")),
+                                F.floor(F.greatest("y1", "y2") / F.col("slab_height"))))
+    return (edges.join(heights, "poly_id").withColumn("slab", slab).groupBy("poly_id", "slab")
+                 .agg(F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")))
 
 
 def strictly_inside(px: F.Column, py: F.Column, edges: F.Column) -> F.Column:
@@ -212,14 +224,15 @@ def points_in_polygons(points: DataFrame, polygons: Sequence[tuple[str, Sequence
                        cell: float | None = None) -> DataFrame:
     """Pairs (poly_id, poly_name, point columns) for points strictly inside a polygon.
 
-    ``points`` needs columns lon and lat.  Both sides meet on the grid cell;
-    Spark chooses the join from their measured sizes.
+    ``points`` needs columns lon and lat.  A point meets the polygons near it on
+    the grid cell, then only those edges of each that are at its own height.
     """
     spark = points.sparkSession
     cell = cell or _grid_size(polygons)
-    cells, _ = polygon_cells_frame(spark, polygons, cell)
+    cells = polygon_cells(spark, polygons, cell)
     keyed = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumns({
         "gx": F.floor(F.col("lon") / cell), "gy": F.floor(F.col("lat") / cell)})
-    joined = keyed.join(cells, ["gx", "gy"])
-    return joined.filter(strictly_inside(F.col("lon"), F.col("lat"), F.col("edges"))) \
-                 .drop("gx", "gy", "edges")
+    near = keyed.join(cells, ["gx", "gy"]).withColumn("slab", F.floor(F.col("lat") / F.col("slab_height")))
+    return near.join(polygon_slabs(spark, polygons, cells), ["poly_id", "slab"]) \
+               .filter(strictly_inside(F.col("lon"), F.col("lat"), F.col("edges"))) \
+               .drop("gx", "gy", "slab", "slab_height", "edges")
