@@ -11,6 +11,7 @@ the main scan filters on it directly.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tabulary.operators.intervals import interval_overlaps, value_on_day
 from tabulary.operators.numbering import dense_index
 from tabulary.operators.tables import Rule, constraint_violations
 from tabulary.sources.sinks import (commit_batches, job_dir, overwrite_dates, published, read_committed,
-                                    write_snapshot, write_sorted)
+                                    write_bucketed, write_snapshot, write_sorted)
 from tabulary.sources.tables import read_table
 
 # Order status ids.
@@ -551,19 +552,48 @@ def read_logs_between(spark: SparkSession, path: str, from_ts: dt.datetime | str
 LOOKUP_KEYS = {"food_orders": ["user_id", "order_id"], "order_statuses": ["order_id", "status_dt"],
                "user_logs": ["visitor_uuid", "datetime"], "order_items": ["order_id"]}
 
+# Further columns that point queries filter on, served by Bloom filters.
+BLOOM_KEYS = {"food_orders": ["order_id"], "user_logs": ["log_id"]}
+
+# Tables that are joined on order_id.
+ORDER_TABLES = ("food_orders", "order_statuses", "order_items", "payments")
+
 
 def layout_for_lookups_job(spark, root, out_dir: str | None = None, num_files: int | None = None):
     """Rewrite the delivery tables sorted on their lookup keys under
-    ``out_dir`` (same table names), so per-user, per-order and per-visitor
-    lookups read a few files and row groups.  Returns (table, rows, files)."""
+    ``out_dir`` (same table names), with Bloom filters on other ids, so per-user,
+    per-order and per-visitor lookups read a few files and row groups.  Returns (table, rows, files)."""
     out = out_dir or job_dir(spark, "lookup_layout", root)
     summary = []
     for name, keys in LOOKUP_KEYS.items():
-        written = write_sorted(_t(spark, root, name), f"{out}/{name}.parquet", keys, num_files)
+        written = write_sorted(_t(spark, root, name), f"{out}/{name}.parquet", keys, num_files, BLOOM_KEYS.get(name, ()))
         summary.append((name, *written.agg(F.count("*"), F.count_distinct("_metadata.file_path")).first()))
     return spark.createDataFrame(summary, "table string, rows bigint, files bigint")
 
 
+def bucketed_order_tables(spark, root, out_dir: str, buckets: int, prefix: str = "") -> dict[str, DataFrame]:
+    """Orders and everything joined to them, bucketed by order_id under ``out_dir``
+    and registered in the catalog as ``<prefix><table>``.
+
+    Passed to the transforms of this module, they are joined without a shuffle.
+    """
+    return {name: write_bucketed(_t(spark, root, name), f"{prefix}{name}", f"{out_dir}/{name}", "order_id", buckets)
+            for name in ORDER_TABLES}
+
+
+def layout_for_joins_job(spark, root, out_dir: str | None = None, buckets: int | None = None):
+    """Lay the order tables out by order_id, then report per city its orders and
+    how many were never paid, read from that layout: (city_id, orders, unpaid_orders).
+
+    ``buckets`` defaults to the number of shuffle partitions.  The tables stay
+    in the catalog under names that are the same for equal ``root`` only.
+    """
+    out = out_dir or job_dir(spark, "join_layout", root)
+    tables = bucketed_order_tables(spark, root, out, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                   f"orders_{hashlib.md5(root.encode()).hexdigest()[:12]}_")
+    return unpaid_orders_by_city(tables["food_orders"], tables["order_statuses"])
+
+
 # ---------------------------------------------------------------- quality reports
 
 def _multiplicity(df: DataFrame) -> DataFrame:

@@ -47,19 +47,38 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
-def write_sorted(df: DataFrame, path: str, keys: list[str], num_files: int | None = None) -> DataFrame:
+def write_sorted(df: DataFrame, path: str, keys: list[str], num_files: int | None = None,
+                 bloom: Iterable[str] = ()) -> DataFrame:
     """Write ``df`` range-partitioned and sorted on ``keys`` (replacing ``path``)
     and return it read back.
 
     Each file then covers its own key range and row groups are sorted, so
     Parquet min/max statistics let a lookup on the keys skip the other files
     and row groups: the layout does for point lookups what an index does.
+    Columns in ``bloom``, on which the files are not sorted, get a Bloom filter
+    per row group, so a lookup by one of them skips nearly all row groups too.
     """
     ranged = df.repartitionByRange(num_files, *keys) if num_files else df.repartitionByRange(*keys)
-    ranged.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    writer = ranged.sortWithinPartitions(*keys).write.mode("overwrite")
+    for column in bloom:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` hashed on ``key`` into ``buckets`` files, register it in the
+    catalog as ``table`` (replacing both) and return that table.
+
+    Joins and groupings on ``key`` between tables with equally many buckets need
+    no shuffle.  Readers must use the catalog's table: the files alone do not
+    tell Spark how they are laid out.
+    """
+    (df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+       .option("path", path).saveAsTable(table, format="parquet"))
+    return df.sparkSession.table(table)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          num_tasks: int | None = None) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
