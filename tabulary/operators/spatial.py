@@ -149,6 +149,29 @@ def closest_pair(points: DataFrame, metric: str = "geodesic") -> DataFrame:
     return dist.orderBy("distance", "name_1", "name_2").limit(1)
 
 
+def pairs_within(points: DataFrame, radius: float) -> DataFrame:
+    """Pairs (name_1 < name_2) of one group's points at most ``radius`` metres apart on WGS84.
+
+    ``points`` has columns name, group_key, lon, lat.  A point meets only those
+    of its own and the neighbouring grid cells, and of these only the ones whose
+    straight-line distance, never above the geodesic, is within the radius."""
+    at = points.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumn(
+        "at", F.struct("lon", "lat", *[c.alias(n) for n, c in zip("xyz", ecef(F.col("lon"), F.col("lat")))]))
+    side = F.lit(max(radius, 1.0) * (1 + CELL_MARGIN["geodesic"]))
+    cell = [F.floor((F.col(f"at.{n}") + ECEF_SHIFT) / side) for n in "xyz"]
+    here = at.select(F.col("name").alias("name_2"), "group_key", F.col("at").alias("at_2"),
+                     *[c.alias(f"c{n}") for n, c in zip("xyz", cell)])
+    around = at.select(F.col("name").alias("name_1"), "group_key", F.col("at").alias("at_1"),
+                       *[c.alias(f"c{n}") for n, c in zip("xyz", cell)])
+    for n in "xyz":
+        around = around.withColumn(f"c{n}", F.explode(F.sequence(F.col(f"c{n}") - 1, F.col(f"c{n}") + 1)))
+    chord = F.sqrt(sum(((F.col(f"at_1.{n}") - F.col(f"at_2.{n}")) ** 2 for n in "xyz"), F.lit(0.0)))
+    near = around.join(here, ["group_key", "cx", "cy", "cz"]).filter(
+        (F.col("name_1") < F.col("name_2")) & (chord <= radius * (1 + CELL_MARGIN["geodesic"]) + 1e-3))
+    distance = geodesic_distance("at_1.lon", "at_1.lat", "at_2.lon", "at_2.lat")
+    return near.select("name_1", "name_2", "group_key", distance.alias("distance")).filter(F.col("distance") <= radius)
+
+
 def polygon_edges(rings: Sequence[Ring]) -> list[tuple[float, float, float, float]]:
     """Edges (x1, y1, x2, y2) of every ring, each ring closed."""
     edges = []

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabulary.functions.columns import exact_mean, round_money, stable_uuid
 from tabulary.functions.menus import is_json_object, json_map, object_keys, price_value
 from tabulary.operators.ranking import rows_at_extremes, top_k_per_group
-from tabulary.operators.spatial import closest_pair, points_in_polygons
+from tabulary.operators.spatial import closest_pair, pairs_within, points_in_polygons
 from tabulary.operators.tables import update_from
 from tabulary.sources.sinks import Batch, job_dir, write_snapshot
 from tabulary.sources.tables import read_table
@@ -308,6 +308,31 @@ def closest_same_type_pair(rest: DataFrame) -> DataFrame:
                                     F.col("group_key").alias("restaurant_type"), "distance")
 
 
+def restaurant_rivals(reports: DataFrame, radius: float = 3000.0) -> DataFrame:
+    """Every restaurant's mean check beside that of its rivals: those of its type within ``radius`` metres.
+
+    Spellings of one name are one restaurant, with the point and type of the main one."""
+    aliases = restaurant_aliases(reports).select(F.col("name").alias("restaurant_name"), "main_name")
+    means = fact_sales(reports, every_name=True).join(aliases, "restaurant_name").groupBy(F.col("main_name").alias("name")) \
+        .agg(round_money(exact_mean(F.sum("avg_check"), F.count("avg_check"))).alias("avg_check"))
+    main = aliases.select(F.col("main_name").alias("name")).distinct()
+    rest = restaurants(reports).join(main, "name", "left_semi")
+    points = rest.select("name", F.col("restaurant_type").alias("group_key"), F.col("longitude").alias("lon"),
+                         F.col("latitude").alias("lat"))
+    pairs = pairs_within(points, radius).select(F.explode(F.array(
+        F.struct(F.col("name_1").alias("name"), F.col("name_2").alias("rival")),
+        F.struct(F.col("name_2").alias("name"), F.col("name_1").alias("rival")))).alias("p")).select("p.*")
+    theirs = means.select(F.col("name").alias("rival"), F.col("avg_check").alias("rival_check"))
+    against = pairs.join(theirs, "rival", "left").join(means, "name", "left").groupBy("name").agg(
+        F.count("*").alias("rivals"),
+        round_money(exact_mean(F.sum("rival_check"), F.count("rival_check"))).alias("rivals_avg_check"),
+        F.count_if(F.col("rival_check") < F.col("avg_check")).alias("cheaper_rivals"))
+    return rest.select("name", "restaurant_type").join(means, "name", "left").join(against, "name", "left").select(
+        F.col("name").alias("restaurant_name"), "restaurant_type", "avg_check",
+        F.coalesce("rivals", F.lit(0)).alias("rivals"), "rivals_avg_check",
+        F.coalesce("cheaper_rivals", F.lit(0)).alias("cheaper_rivals"))
+
+
 def default_districts() -> list[tuple[str, list[list[tuple[float, float]]]]]:
     """A 5 x 5 grid of 0.12 x 0.08 degree districts from (37.30 E, 55.50 N)."""
     out = []
@@ -395,6 +420,10 @@ def restaurant_aliases_job(spark: SparkSession, root: str) -> DataFrame:
     return restaurant_aliases(_reports(spark, root))
 
 
+def restaurant_rivals_job(spark: SparkSession, root: str, radius: float = 3000.0) -> DataFrame:
+    return restaurant_rivals(_reports(spark, root), radius)
+
+
 def fact_sales_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The sales fact; report rows kept out of it are written with their reason."""
     reports = _reports(spark, root)

@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulary.operators.components import connected_groups
+from tabulary.operators.intervals import value_on_day
 from tabulary.operators.numbering import dense_index
 from tabulary.operators.ranking import top_k_per_group
 from tabulary.operators.tables import add_column, insert_with_defaults
@@ -16,6 +18,10 @@ from tabulary.sources.sinks import commit_batches, job_dir, published, read_comm
 from tabulary.sources.tables import read_table, schema_of, table_path
 
 SESSION_GAP_MINUTES = 30
+#: Days that sales are compared over before and after a price change.
+PRICE_EFFECT_DAYS = 28
+#: Days of orders that a forecast rests on, and days that it covers.
+FORECAST_HISTORY_DAYS, FORECAST_DAYS = 84, 28
 
 
 # ---------------------------------------------------------------- payments
@@ -95,8 +101,92 @@ def dish_companions(items: DataFrame, dishes: DataFrame, k: int = 5) -> DataFram
                                                (F.col("orders_together") / F.col("orders")).alias("share"))
 
 
+def price_changes(prices: DataFrame, from_date: dt.date | str, to_date: dt.date | str) -> DataFrame:
+    """Days on which a dish's valid price differs from the day before.
+
+    A price can only change where a version begins or the day after one ends,
+    so only those days are looked up."""
+    days = prices.select(F.col("dishes_id").alias("dish_id"), F.explode(
+        F.array("date_begin", F.date_add("date_end", 1))).alias("changed_on")).distinct() \
+        .filter(F.col("changed_on").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
+    both = days.select("dish_id", F.explode(F.array("changed_on", F.date_sub("changed_on", 1))).alias("day"))
+    valid = value_on_day(both, "dish_id", "day", prices, "dishes_id", "price", "date_begin", "date_end")
+    new = valid.select("dish_id", F.col("day").alias("changed_on"), F.col("price").alias("new_price"))
+    old = valid.select("dish_id", F.date_add("day", 1).alias("changed_on"), F.col("price").alias("old_price"))
+    return days.join(new, ["dish_id", "changed_on"]).join(old, ["dish_id", "changed_on"]) \
+               .filter("old_price != new_price").select("dish_id", "changed_on", "old_price", "new_price")
+
+
+def price_change_effect(orders: DataFrame, items: DataFrame, prices: DataFrame,
+                        from_date: dt.date | str = "2021-04-29", to_date: dt.date | str = "2021-12-04") -> DataFrame:
+    """Units sold of a dish in the four weeks before and after each change of its price.
+
+    Units are summed per dish and day first; a change then meets 56 days at most."""
+    changes = price_changes(prices, from_date, to_date)
+    day = F.to_date("order_dt")
+    near = orders.filter((F.col("order_dt") >= F.date_sub(F.lit(from_date).cast("date"), PRICE_EFFECT_DAYS).cast("timestamp_ntz"))
+                         & (F.col("order_dt") < F.date_add(F.lit(to_date).cast("date"), PRICE_EFFECT_DAYS).cast("timestamp_ntz")))
+    sold = (items.join(near.select("order_id", day.alias("day")), "order_id")
+                 .groupBy(F.col("item").alias("dish_id"), "day").agg(F.sum("count").alias("units")))
+    window = sold.join(changes.select("dish_id", "changed_on"), "dish_id").filter(
+        F.datediff("day", "changed_on").between(-PRICE_EFFECT_DAYS, PRICE_EFFECT_DAYS - 1))
+    before = F.col("day") < F.col("changed_on")
+    totals = window.groupBy("dish_id", "changed_on").agg(
+        F.sum(F.when(before, F.col("units"))).alias("before"), F.sum(F.when(~before, F.col("units"))).alias("after"))
+    return changes.join(totals, ["dish_id", "changed_on"], "left").select(
+        "dish_id", "changed_on", "old_price", "new_price", F.coalesce("before", F.lit(0)).alias("units_before"),
+        F.coalesce("after", F.lit(0)).alias("units_after"))
+
+
 # ---------------------------------------------------------------- customers and visitors
 
+def customer_identities(logs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every visitor with the person it belongs to, through users logged in on several visitors.
+
+    Each user links its visitors to the smallest of them only, so a user seen
+    on very many visitors brings no pairs of them."""
+    seen = logs.groupBy("visitor_uuid").agg(F.min("datetime").alias("first_seen"))
+    logins = logs.filter(F.col("user_id").isNotNull()).select("visitor_uuid", "user_id").distinct()
+    users = logins.groupBy("user_id").agg(F.min("visitor_uuid").alias("visitor_uuid"))
+    groups = connected_groups(logins.join(users.withColumnRenamed("visitor_uuid", "b"), "user_id")
+                                    .select(F.col("visitor_uuid").alias("a"), "b")) \
+        .select(F.col("node").alias("visitor_uuid"), "leader")
+    leader = F.coalesce("leader", "visitor_uuid").alias("leader")
+    visitors = seen.join(groups, "visitor_uuid", "left").select("visitor_uuid", leader, "first_seen")
+    placed = orders.groupBy("user_id").agg(F.count("*").alias("orders"))
+    bought = (users.join(placed, "user_id", "left").join(groups, "visitor_uuid", "left").select(leader, "orders")
+                   .groupBy("leader").agg(F.count("*").alias("users"), F.sum("orders").alias("orders")))
+    people = visitors.groupBy("leader").agg(F.min("visitor_uuid").alias("person_id"), F.count("*").alias("visitors"),
+                                            F.min("first_seen").alias("first_seen")).join(bought, "leader", "left")
+    return visitors.select("visitor_uuid", "leader").join(people, "leader").select(
+        "visitor_uuid", "person_id", "visitors", F.coalesce("users", F.lit(0)).alias("users"), "first_seen",
+        F.coalesce("orders", F.lit(0)).alias("orders"))
+
+
+def demand_forecast(orders: DataFrame, as_of: dt.datetime | str = "2021-12-04 00:00:00") -> DataFrame:
+    """Expected orders per city and hour of the four weeks from ``as_of`` on.
+
+    The city's mean at that hour of the day over the last twelve weeks, times
+    how busy the weekday is across all cities: single cities have too few orders
+    an hour to tell their own weekdays apart."""
+    start = wall_clock(as_of)
+    earlier = orders.filter((F.col("order_dt") < start) & F.col("city_id").isNotNull())
+    recent = earlier.filter(F.col("order_dt") >= start - F.make_dt_interval(F.lit(FORECAST_HISTORY_DAYS)))
+    counts = recent.groupBy("city_id", F.weekday("order_dt").alias("weekday"), F.hour("order_dt").alias("hour")) \
+                   .agg(F.count("*").alias("n"))
+    hourly = counts.groupBy("city_id", "hour").agg((F.sum("n") / FORECAST_HISTORY_DAYS).alias("mean"))
+    weekdays = counts.groupBy("weekday").agg(F.sum("n").alias("n"))
+    busy = weekdays.crossJoin(F.broadcast(weekdays.agg(F.sum("n").alias("all")))) \
+                   .select("weekday", (F.col("n") * 7 / F.col("all")).alias("factor"))
+    hours = F.transform(F.sequence(F.lit(0), F.lit(FORECAST_DAYS * 24 - 1)),
+                        lambda h: F.date_trunc("hour", start).cast("timestamp_ntz") + F.make_dt_interval(hours=h))
+    ahead = earlier.select("city_id").distinct().select("city_id", F.explode(hours).alias("hour_start")) \
+                   .withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
+    expected = F.coalesce("mean", F.lit(0.0)) * F.coalesce("factor", F.lit(0.0))
+    return ahead.join(hourly, ["city_id", "hour"], "left").join(busy, "weekday", "left").select(
+        "city_id", "hour_start", expected.alias("expected_orders"))
+
+
 def _months(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date)
 
@@ -192,3 +282,17 @@ def customer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def visitor_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return visitor_sessions(read_table(spark, root, "user_logs"))
+
+
+def price_change_effect_job(spark: SparkSession, root: str, from_date: dt.date | str = "2021-04-29",
+                            to_date: dt.date | str = "2021-12-04") -> DataFrame:
+    tables = [read_table(spark, root, t) for t in ("food_orders", "order_items", "dishes_prices")]
+    return price_change_effect(*tables, from_date, to_date)
+
+
+def customer_identities_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_identities(read_table(spark, root, "user_logs"), read_table(spark, root, "food_orders"))
+
+
+def demand_forecast_job(spark: SparkSession, root: str, as_of: dt.datetime | str = "2021-12-04 00:00:00") -> DataFrame:
+    return demand_forecast(read_table(spark, root, "food_orders"), as_of)

@@ -26,7 +26,7 @@ from tabulary.session import warehouse_root
 
 # Version of the written-table layout; raised whenever a sink's columns or a
 # stream's state change, so new code never resumes from an older layout.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:

@@ -2,10 +2,12 @@
 
 * :func:`stream_log_work` - timesheet entries validated as they arrive
   (stream-static join with projects), routed to accepted and rejected sinks.
-* :func:`stream_rate_history` - rate changes folded per employee with the
-  last stored rate kept in Spark's state store.
-* :func:`stream_order_current_status` - latest status per order kept in
-  state; late rows still count.
+* :func:`stream_rate_history` - rate changes folded per employee onto the
+  last stored rate.
+* :func:`stream_order_current_status` - a table of the latest status per
+  order; late rows still count.
+* :func:`stream_late_deliveries` - orders not closed in time, from the order
+  and status streams together.
 * :func:`stream_user_logs_dedup` - exact de-duplication by log id into the
   quarter layout.
 * :func:`stream_city_daily_revenue` - running order count and revenue per
@@ -19,17 +21,15 @@ after a failure rewrites the same folder instead of appending twice.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tabulary.operators.folds import next_rate
-from tabulary.plans.delivery import current_order_status, quarter_label
+from tabulary.operators.folds import fold_rate_changes
+from tabulary.plans.delivery import STATUS_CANCELLED, STATUS_DELIVERED, current_order_status, quarter_label
 from tabulary.plans.workforce import RATE_FLOOR, log_work
 from tabulary.sources.sinks import job_dir
+from tabulary.sources.state import StreamTable
 from tabulary.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -81,86 +81,108 @@ def stream_log_work(entries: DataFrame, projects: DataFrame, out: str,
 # ---------------------------------------------------------------- rate history
 
 HISTORY_SCHEMA = "seq bigint, employee_id string, rate int, from_date date"
-RATE_EVENT_SCHEMA = HISTORY_SCHEMA + ", kind string"
-
-
-def _rate_state(as_of: dt.date, floor: int):
-    def step(key, batches: Iterator[pd.DataFrame], state):
-        pdf = pd.concat(list(batches)).sort_values("seq")
-        if state.exists:
-            known, rate, last_seq = state.get
-            rate = None if pd.isna(rate) else int(rate)
-        else:
-            first = pdf.iloc[0]
-            known = bool(first["known"]) if not pd.isna(first["known"]) else False
-            rate = None if pd.isna(first["start_rate"]) else int(first["start_rate"])
-            last_seq = -1
-        out = []
-        if known:
-            for seq, change in zip(pdf["seq"].tolist(), pdf["rate_change"].tolist()):
-                if seq <= last_seq:  # behind a change already applied: set aside
-                    out.append((int(seq), key[0], None, as_of, "rejected"))
-                    continue
-                new = next_rate(rate, None if pd.isna(change) else int(change), floor)
-                if new != rate:
-                    out.append((int(seq), key[0], new, as_of, "history"))
-                rate, last_seq = new, int(seq)
-        state.update((known, rate, last_seq))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "employee_id", "rate", "from_date", "kind"]) \
-                .astype({"rate": "Int32"})
-    return step
+_RATE_SCHEMA = "employee_id string, rate int, last_seq bigint"
+
+
+def _latest_rates(rows: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("rate", "last_seq"), "last_seq").alias("last")
+    return rows.groupBy("employee_id").agg(last).select("employee_id", "last.rate", "last.last_seq")
 
 
 def stream_rate_history(changes: DataFrame, employees: DataFrame, out: str,
                         as_of: dt.date | str = "2024-01-15", floor: int = RATE_FLOOR) -> DataFrame:
     """Fold streamed changes (seq, employee_id, rate_change), in seq order, onto
     each employee's last stored rate; write one history row per change that
-    alters it.  The stored rate and the last applied sequence number live in
-    the checkpointed state store; a change arriving behind an applied one is
-    written to the rejected rows instead (see :func:`rejected_rate_changes`)."""
+    alters it.
+
+    The last rate and sequence number of everyone changed so far are a table
+    that each batch starts from.  A batch is sorted by Spark and read row by row,
+    so an employee with very many changes needs no more memory than others.  A
+    change arriving behind an applied one is written to the rejected rows
+    instead (see :func:`rejected_rate_changes`)."""
+    spark = changes.sparkSession
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
-    start = employees.select(F.col("id").alias("employee_id"), F.col("rate").alias("start_rate"),
-                             F.lit(True).alias("known"))
-    keyed = changes.join(start, "employee_id", "left")
-    events = keyed.groupBy("employee_id").applyInPandasWithState(
-        _rate_state(day, floor), RATE_EVENT_SCHEMA, "known boolean, rate int, last_seq bigint", "append",
-        GroupStateTimeout.NoTimeout)
-    _drain(events.writeStream.format("parquet").option("path", f"{out}/history")
-                 .option("checkpointLocation", f"{out}/_checkpoint").outputMode("append")
-                 .trigger(availableNow=True).start())
-    written = changes.sparkSession.read.schema(RATE_EVENT_SCHEMA).parquet(f"{out}/history")
-    return written.filter(F.col("kind") == "history").select("seq", "employee_id", "rate", "from_date")
+    rates = StreamTable(spark, f"{out}/rates", _RATE_SCHEMA, _latest_rates)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        known = rates.read(before=batch_id)
+        tagged = batch.join(known.select("employee_id", "last_seq"), "employee_id", "left")
+        behind = F.col("seq") <= F.coalesce("last_seq", F.lit(-1))
+        tagged.filter(behind).select("seq", "employee_id").write.mode("overwrite") \
+              .parquet(_batch_path(f"{out}/rejected", batch_id))
+        stored = known.withColumnRenamed("rate", "last_rate")
+        start = employees.select(F.col("id").alias("employee_id"), "rate").join(stored, "employee_id", "left").select(
+            "employee_id", F.when(F.col("last_seq").isNull(), F.col("rate")).otherwise(F.col("last_rate")).alias("rate"))
+        steps = fold_rate_changes(start, tagged.filter(~behind), floor).persist()
+        steps.filter("changed").select("seq", "employee_id", "rate", F.lit(day).alias("from_date")) \
+             .write.mode("overwrite").parquet(_batch_path(f"{out}/history", batch_id))
+        rates.update(steps.filter("is_last").select("employee_id", "rate", F.col("seq").alias("last_seq")), batch_id)
+        steps.unpersist()
+
+    _drain(changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{out}/_checkpoint")
+                  .trigger(availableNow=True).start())
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/history").select("seq", "employee_id", "rate", "from_date")
 
 
 def rejected_rate_changes(spark: SparkSession, out: str) -> DataFrame:
     """Changes set aside by :func:`stream_rate_history` for arriving out of order."""
-    written = spark.read.schema(RATE_EVENT_SCHEMA).parquet(f"{out}/history")
-    return written.filter(F.col("kind") == "rejected").select("seq", "employee_id")
+    return spark.read.schema("seq bigint, employee_id string").parquet(f"{out}/rejected").select("seq", "employee_id")
 
 
-# ---------------------------------------------------------------- current order status
+# ---------------------------------------------------------------- orders
 
-def current_status_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current status of every order, from the updates written so far."""
-    return current_order_status(
-        spark.read.schema("order_id bigint, status_id int, status_dt timestamp_ntz").parquet(path))
+def current_status_table(spark: SparkSession, out: str) -> StreamTable:
+    """The table of current statuses that :func:`stream_order_current_status` keeps under ``out``."""
+    return StreamTable(spark, f"{out}/current", SCHEMAS["order_statuses"], current_order_status)
 
 
 def stream_order_current_status(statuses: DataFrame, out: str) -> DataFrame:
     """Keep each order's latest status (ties kept) current as rows stream in.
 
-    State is the latest time per order and status; each batch writes those it
-    changed, and late rows change nothing that is newer.
+    Each batch adds the latest statuses among its own rows; late rows change
+    nothing that is newer.
     """
-    latest = statuses.groupBy("order_id", "status_id").agg(F.max("status_dt").alias("status_dt"))
+    table = current_status_table(statuses.sparkSession, out)
+    _drain(statuses.writeStream.foreachBatch(lambda batch, batch_id: table.update(current_order_status(batch), batch_id))
+                   .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    return table.read()
 
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(f"{out}/updates", batch_id))
 
-    _drain(latest.writeStream.foreachBatch(keep).outputMode("update")
-                 .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    return current_status_table(statuses.sparkSession, f"{out}/updates")
+_PROGRESS_SCHEMA = ("order_id bigint, city_id int, order_dt timestamp_ntz, delivered_dt timestamp_ntz, "
+                    "closed_dt timestamp_ntz")
+
+
+def _order_progress(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(
+        F.max("city_id").alias("city_id"), F.max("order_dt").alias("order_dt"),
+        F.min("delivered_dt").alias("delivered_dt"), F.min("closed_dt").alias("closed_dt"))
+
+
+def late_deliveries(spark: SparkSession, out: str, limit: dt.timedelta = dt.timedelta(minutes=90)) -> DataFrame:
+    """Orders neither delivered nor cancelled within ``limit``, as of the rows that
+    :func:`stream_late_deliveries` has taken in under ``out``."""
+    orders = StreamTable(spark, f"{out}/orders", _PROGRESS_SCHEMA, _order_progress).read()
+    in_time = F.coalesce(F.col("closed_dt") <= F.col("order_dt") + F.lit(limit), F.lit(False))
+    return orders.filter(F.col("order_dt").isNotNull() & ~in_time).select(
+        "order_id", "city_id", "order_dt", "delivered_dt")
+
+
+def stream_late_deliveries(orders: DataFrame, statuses: DataFrame, out: str,
+                           limit: dt.timedelta = dt.timedelta(minutes=90)) -> DataFrame:
+    """Follow orders and statuses as they arrive, in any order; return the late orders.
+
+    Both streams become one of partial rows per order: when it was placed, first
+    delivered, and first delivered or cancelled.  Merging them gives the same
+    result whichever came first, so no row is too late to count.
+    """
+    table = StreamTable(orders.sparkSession, f"{out}/orders", _PROGRESS_SCHEMA, _order_progress)
+    closed = statuses.filter(F.col("status_id").isin(STATUS_DELIVERED, STATUS_CANCELLED)).select(
+        "order_id", F.when(F.col("status_id") == STATUS_DELIVERED, F.col("status_dt")).alias("delivered_dt"),
+        F.col("status_dt").alias("closed_dt"))
+    rows = orders.select("order_id", "city_id", "order_dt").unionByName(closed, allowMissingColumns=True)
+    _drain(rows.writeStream.foreachBatch(lambda batch, batch_id: table.update(_order_progress(batch), batch_id))
+               .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    return late_deliveries(orders.sparkSession, out, limit)
 
 
 # ---------------------------------------------------------------- log ingestion
@@ -208,6 +230,11 @@ def stream_order_current_status_job(spark: SparkSession, root: str) -> DataFrame
                                        job_dir(spark, "stream_order_current_status", root))
 
 
+def stream_late_deliveries_job(spark: SparkSession, root: str, limit_minutes: int = 90) -> DataFrame:
+    return stream_late_deliveries(read_stream(spark, root, "food_orders"), read_stream(spark, root, "order_statuses"),
+                                  job_dir(spark, "stream_late_deliveries", root), dt.timedelta(minutes=limit_minutes))
+
+
 def stream_user_logs_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_user_logs_dedup(read_stream(spark, root, "user_logs"), job_dir(spark, "stream_user_logs", root))
 

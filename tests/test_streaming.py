@@ -9,6 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabulary.plans import delivery, workforce
+from tabulary.sources.sinks import published
+from tabulary.sources.state import StreamTable
 from tabulary.sources.tables import SCHEMAS, read_table
 from tabulary.streaming import jobs
 from tests.compare import same_rows
@@ -125,3 +127,34 @@ def test_streams_resume_with_new_files(spark, sf001):
         F.count(F.lit(1)), F.sum("final_cost")).collect()
     assert len(first) < len(want) or sum(r.orders for r in first) < orders.count()
     assert same_rows(final, want)[0]
+
+
+def test_stream_table_merges_and_replays(spark, tmp_path):
+    def largest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    table = StreamTable(spark, str(tmp_path / "t"), "k int, v int", largest)
+    assert table.read().collect() == []
+    batches = [[(1, 1), (2, 5)], [(1, 3)], [(3, 1), (1, 2)], [(2, 9)], []]
+    for i, rows in enumerate(batches):
+        table.update(spark.createDataFrame(rows, "k int, v int"), i)
+    assert dict(table.read().collect()) == {1: 3, 2: 9, 3: 1}
+    assert dict(table.read(before=3).collect()) == {1: 3, 2: 5, 3: 1}
+    versions = [int(m.batch_id) for m in published(spark, table.path)]
+    assert versions and len(versions) < len(batches) - 1
+    for i in (1, 3, 4):  # a batch that is run again starts from the same rows and changes nothing
+        table.update(spark.createDataFrame(batches[i], "k int, v int"), i)
+    assert dict(table.read().collect()) == {1: 3, 2: 9, 3: 1}
+
+
+def test_late_deliveries_in_any_order_of_arrival(spark, sf001):
+    orders, statuses = (split_table(spark, sf001, n, 3, c) for n, c in
+                        (("food_orders", "order_id"), ("order_statuses", "status_id")))
+    streams = [stream_of(spark, orders, "food_orders"), stream_of(spark, statuses, "order_statuses")]
+    out = tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    got = jobs.stream_late_deliveries(*streams, out).collect()
+    want = jobs.stream_late_deliveries(jobs.read_stream(spark, sf001, "food_orders"),
+                                       jobs.read_stream(spark, sf001, "order_statuses"),
+                                       tempfile.mkdtemp(prefix="out-", dir="/tmp")).collect()
+    assert same_rows(got, want)[0] and got
+    assert same_rows(jobs.stream_late_deliveries(*streams, out).collect(), want)[0]
