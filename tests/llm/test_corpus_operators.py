@@ -128,9 +128,16 @@ def test_language_model_sums_and_learns(spark):
 
 
 def test_class_probabilities_are_normalised():
-    model = neural_lm.train(np.array([5, 300, 70000]), np.array([10, 5, 1]))
-    table_ = 10.0 ** model.log10_table().reshape(-1, neural_lm.CLASSES)
-    assert np.allclose(table_.sum(axis=1), 1, atol=1e-4)
+    k = 40
+    model = neural_lm.train(np.array([5, 300, 63999]), np.full(k, 1 / k))
+    two, one, word = (x.ravel() for x in np.meshgrid(*[np.arange(k)] * 3, indexing="ij"))
+    chances = 10.0 ** model.log10((two, one, word), model.normalisers()).reshape(-1, k)
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+
+
+def test_classes_grow_with_the_vocabulary():
+    sizes = [neural_lm.number_of_classes(v) for v in (0, 10**3, 10**6, 10**9)]
+    assert sizes == [2, 82, 802, 8002]
 
 
 def test_language_of_held_out_documents(spark, sf001):
