@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,18 @@ PERCENT = 90
 COMMON_WORDS = 100_000
 COMMON_NGRAMS = 50_000
 COMMON_SHARE = 0.001
+#: Chunks of text whose n-grams are counted together, and keys of each that are added up at once.
+COUNTED_CHUNKS = 32
+COUNTED_KEYS = 1 << 14
 #: N-grams are brought together in so many parts, one after the other, to need less disk.
 PARTS = 2
+#: Texts or whole sets that a task passes to Python at once.
+BATCH_ROWS = 1000
 #: Sets compared at once; larger groups are split into blocks.
 BLOCK = 1024
+#: N-grams of a group, and bytes that tell which of its sets holds which n-gram; a group with more is compared in parts.
+GROUP_NGRAMS = 1 << 21
+HELD_BYTES = 1 << 24
 #: Bits that tell which sets are needed for comparison; a set too many does no harm.
 FILTER_BITS = 1 << 26
 
@@ -115,6 +124,36 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def common_keys(counts: list[tuple[np.ndarray, np.ndarray]], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that occur more than ``least`` times in all, and how often.
+
+    ``counts`` are ascending keys with their counts.  They are added up one
+    range of keys after the other, which needs little memory besides them.
+    """
+    cuts = max((keys for keys, _ in counts), key=len)[COUNTED_KEYS::COUNTED_KEYS]
+    places = [np.concatenate([[0], np.searchsorted(keys, cuts), [len(keys)]]) for keys, _ in counts]
+    found = []
+    for i in range(len(cuts) + 1):
+        parts = [(keys[p[i]:p[i + 1]], n[p[i]:p[i + 1]]) for (keys, n), p in zip(counts, places)]
+        keys, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        n = np.bincount(which, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
+        found.append((keys[n > least], n[n > least]))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def common_words_and_ngrams(texts: pa.Array, words: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Words and n-grams that are frequent in a stretch of ``texts``: whether they are n-grams, keys and counts."""
+    def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = np.unique(keys, return_counts=True)
+        return keys, n.astype(np.int32)
+
+    counted = ((len(c), distinct(c.words), distinct(ngram_sets(c, words, NO_ORDER)[0])) for c in T.chunks(texts, T.LOWER))
+    for stretch in batched(counted, COUNTED_CHUNKS):
+        documents, of_words, of_grams = zip(*stretch)
+        yield False, *common_keys(of_words, 2)
+        yield True, *common_keys(of_grams, max(2, COMMON_SHARE * sum(documents)))
+
+
 def global_order(texts: DataFrame, words: int) -> Order:
     """Order the n-grams by how common they and their words are in all texts.
 
@@ -123,16 +162,10 @@ def global_order(texts: DataFrame, words: int) -> Order:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(np.unique(c.words, return_counts=True),
-                      np.unique(ngram_sets(c, words, NO_ORDER)[0], return_counts=True))
-                     for c in T.chunks(batch.column(0), T.LOWER)]
-            for is_gram, parts in enumerate(zip(*found)):
-                keys, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-                n = np.bincount(which, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
-                often = n > (max(2, COMMON_SHARE * batch.num_rows) if is_gram else 2)
+            for is_gram, keys, n in common_words_and_ngrams(batch.column(0), words):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(often.sum(), bool(is_gram))), pa.array(keys[often].view(np.int64)),
-                     pa.array(n[often])], names=["is_gram", "key", "n"])
+                    [pa.array(np.full(len(keys), is_gram)), pa.array(keys.view(np.int64)), pa.array(n)],
+                    names=["is_gram", "key", "n"])
 
     counts = materialize(texts.mapInArrow(count, "is_gram boolean, key bigint, n bigint")
                               .groupBy("is_gram", "key").agg(F.sum("n").alias("n")), "ngram-order")
@@ -238,6 +271,8 @@ def group_links(sets: list[np.ndarray], half: np.ndarray, percent: int) -> np.nd
     n = len(sets)
     size = np.array([len(s) for s in sets])
     out = np.arange(n)
+    if size.sum() > GROUP_NGRAMS and n > 4:
+        return linked_in_parts(sets, half, out, percent)
     values, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(n), size)
     # an n-gram that no other set of the group holds is in no overlap; order the others rarest first
@@ -253,12 +288,14 @@ def group_links(sets: list[np.ndarray], half: np.ndarray, percent: int) -> np.nd
     rank[order] = np.arange(len(values))
     grams, number = np.unique(rank[number[use]], return_inverse=True)
     row = place[owner[use]]
+    if len(able) * len(grams) > HELD_BYTES and len(able) > 4:
+        return linked_in_parts(sets, half, able, percent)
     held = np.zeros((len(able), len(grams)), bool)
     held[row, number] = True
     size, half = size[able], half[able]
 
     # most sets of a family of copies are similar to its centre; the tree is needed for the rest only
-    centre = int((held @ times[order][grams] / size).argmax())
+    centre = int((np.bincount(row, times[order][grams][number], len(able)) / size).argmax())
     both = (held & held[centre]).sum(axis=1)
     near = both >= smallest_overlap(percent, size, size[centre])
     a, b = np.flatnonzero(near), np.full(near.sum(), centre)
@@ -272,6 +309,18 @@ def group_links(sets: list[np.ndarray], half: np.ndarray, percent: int) -> np.nd
     return out
 
 
+def linked_in_parts(sets: list[np.ndarray], half: np.ndarray, able: np.ndarray, percent: int) -> np.ndarray:
+    """``group_links`` of a large group, by way of each two quarters of its sets ``able`` to have links."""
+    quarters = np.array_split(able, 4)
+    a, b = [], []
+    for i in range(4):
+        for j in range(i):
+            part = np.concatenate([quarters[j], quarters[i]])
+            a.append(part)
+            b.append(part[group_links([sets[k] for k in part], half[part], percent)])
+    return smallest_reachable(np.concatenate(a), np.concatenate(b), len(sets))
+
+
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                       percent: int = PERCENT) -> DataFrame:
     """N-grams and component of every document.
@@ -304,7 +353,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                             F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     signed = materialize(rows.mapInArrow(sign, f"row bigint, id {kind}, size bigint, key bigint, key2 bigint, "
-                                               "first array<bigint>"), "ngram-signatures")
+                                               "first array<bigint>"), "ngram-signatures", BATCH_ROWS)
     # equal sets are one node from here on
     nodes = materialize(signed.filter("size > 0").groupBy("key", "key2")
                               .agg(F.min("row").alias("node"), F.min("id").alias("smallest")), "ngram-nodes")
@@ -359,7 +408,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
                     names=["key", "key2", "grams"])
 
     sets = texts.mapInArrow(whole_sets, "key bigint, key2 bigint, grams array<bigint>")
-    sets = materialize(sets.join(wanted, ["key", "key2"]).select("node", "grams").dropDuplicates(["node"]), "ngram-sets")
+    sets = materialize(sets.join(wanted, ["key", "key2"]).select("node", "grams").dropDuplicates(["node"]), "ngram-sets", BATCH_ROWS)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, "place"):
@@ -371,8 +420,10 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
     together = (in_blocks(met, ["leader"], "node", BLOCK).select("place", "half", "node").join(sets, "node")
                 .repartition("place").sortWithinPartitions("place"))
-    component = connected_components(together.mapInArrow(link, "a bigint, b bigint").filter("a != b"))
+    links = materialize(together.mapInArrow(link, "a bigint, b bigint").filter("a != b"), "ngram-links", BATCH_ROWS)
     discard(met, sets)
+    component = connected_components(links)
+    discard(links)
     named = nodes.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
     named = named.join(smallest, "component").select("key", "key2", "component_id")

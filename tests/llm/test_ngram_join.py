@@ -83,3 +83,31 @@ def test_sets_whose_shared_part_is_equal_or_contained_are_linked():
                     if 100 * both >= 80 * (len(x) + len(y) - both):
                         want[i] = min(want[i], want[j])
         assert group_links(sets, np.full(len(sets), -1), 80).tolist() == want
+
+
+def test_counting_common_ngrams_needs_little_memory():
+    import tracemalloc
+    import numpy as np
+    import pyarrow as pa
+    rng = np.random.default_rng(5)
+    texts = pa.array([" ".join(map(str, rng.integers(10 ** 6, size=500))) + " the same end" for _ in range(6000)])
+    tracemalloc.start()
+    found = list(ngram_join.common_words_and_ngrams(texts, 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [n.tolist() for is_gram, _, n in found if is_gram] == [[6000]]
+    assert peak < 8 * texts.nbytes
+
+
+@pytest.mark.parametrize(("limit", "value"), [("HELD_BYTES", 2000), ("GROUP_NGRAMS", 1000)])
+def test_large_groups_are_compared_in_parts(monkeypatch, limit, value):
+    import numpy as np
+    rng = np.random.default_rng(6)
+    bases = [rng.choice(10 ** 6, 60, replace=False) for _ in range(9)]
+    sets = [np.unique(np.append(bases[i % 9][rng.random(60) > 0.04], rng.integers(10 ** 6, 10 ** 7, i % 3))).astype(np.uint64)
+            for i in range(120)]
+    for half in (np.full(120, -1), np.arange(120) % 2):
+        whole = ngram_join.group_links(sets, half, 90)
+        monkeypatch.setattr(ngram_join, limit, value)
+        assert ngram_join.group_links(sets, half, 90).tolist() == whole.tolist() != list(range(120))
+        monkeypatch.undo()
