@@ -2,12 +2,13 @@
 
 The most frequent words, the end of a text and "any other word" are the
 model's classes; their number grows with the vocabulary.  The two classes before
-a word predict its class through word vectors.  The model is trained by
-noise-contrastive estimation on class triples drawn evenly from all training
-documents, more of them the more classes there are.  One matrix product over all
-pairs of classes then normalises the probabilities of every context.  Within
-"any other word" a word has its share of the corpus, so the model gives every
-text a probability.
+a word predict its class through word vectors.  The model learns from every token
+of all training documents: each is told apart from all classes as noise, which
+makes noise-contrastive estimation the likelihood itself.  As the classes before
+a word contribute to its score one by one, the slopes of the likelihood follow
+from counts of class pairs, which Spark adds up, and from products of matrices
+with a row and a column for each class.  Within "any other word" a word has its
+share of the corpus, so the model gives every text a probability.
 
 Word counts cover all training documents.  Counts of frequent words travel with
 the tasks; those of rarer words, which no document needs many of, are joined.
@@ -15,8 +16,9 @@ the tasks; those of rarer words, which no document needs many of, are joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +36,11 @@ CLASSES_PER_ROOT = 8
 #: Words whose counts travel with the tasks.
 FREQUENT = 100_000
 SIZE = 32
-#: Words of noise that each batch is told apart from.
-NOISE = 64
-BATCH = 4096
-#: Batches that the model is trained on for each class.
-STEPS_PER_CLASS = 6
-#: Parts in which the drawn triples reach the driver.
+#: Training ends when so many steps together raise the mean log-likelihood of a token by less than GAIN.
+STEPS = 20
+GAIN = 1e-3
+RATE = 0.02
+#: Parts in which the counts of class pairs reach the driver.
 PARTS = 16
 
 
@@ -98,39 +99,56 @@ class LogBilinear:
         return out / np.log(10)
 
 
+def class_pairs(triples: tuple[np.ndarray, np.ndarray, np.ndarray], k: int) -> np.ndarray:
+    """The three pairs of each class triple as places in a 3 x k x k table: first
+    and last class, the last two, the first two."""
+    two, one, word = (x.astype(np.int64) for x in triples)
+    return np.concatenate([two * k + word, (k + one) * k + word, (2 * k + two) * k + one])
+
+
 def train(codes: np.ndarray, share: np.ndarray) -> LogBilinear:
-    """Noise-contrastive estimation on drawn class triples.
+    """Model of class triples; a triple's code has the classes as its digits."""
+    k = len(share)
+    pairs = class_pairs((codes // k ** 2, codes // k % k, codes % k), k)
+    return fit(np.bincount(pairs, minlength=3 * k * k).reshape(3, k, k), share)
+
 
-    A triple's code has the classes as its digits; ``share`` is each class's
-    part of all tokens, by which noise is drawn."""
+def fit(pairs: np.ndarray, share: np.ndarray) -> LogBilinear:
+    """Most likely model for the tokens whose ``class_pairs`` are counted in ``pairs``.
+
+    ``share`` is each class's part of all tokens, from which training starts."""
     rng, k = np.random.default_rng(5), len(share)
-    model = LogBilinear(rng.normal(0, 0.1, (2, k, SIZE)), rng.normal(0, 0.1, (k, SIZE)), np.log(share))
-    upto = np.cumsum(share)
-    squares = [np.full_like(p, 1e-2) for p in (model.context, model.predicted, model.offset)]
-    steps = STEPS_PER_CLASS * k if len(codes) else 0
-    for step in range(steps):
-        code = codes[rng.integers(len(codes), size=BATCH)].astype(np.int64)
-        w, one, two = code % k, code // k % k, code // k ** 2
-        noise = np.minimum(np.searchsorted(upto, rng.random(NOISE) * upto[-1], "right"), k - 1)
-        before = model.context[0][two] + model.context[1][one]
-        # how much likelier each word is to be data than noise, and the error of that
-        data = (before * model.predicted[w]).sum(axis=1) + model.offset[w] - np.log(NOISE * share[w])
-        false = before @ model.predicted[noise].T + model.offset[noise] - np.log(NOISE * share[noise])
-        data_error = -1 / (1 + np.exp(np.clip(data, -30, 30)))
-        false_error = 1 / (1 + np.exp(np.clip(-false, -30, 30)))
-        back = data_error[:, None] * model.predicted[w] + false_error @ model.predicted[noise]
-        slopes = [np.zeros_like(model.context), np.zeros_like(model.predicted), np.zeros_like(model.offset)]
-        np.add.at(slopes[0][0], two, back)
-        np.add.at(slopes[0][1], one, back)
-        np.add.at(slopes[1], w, data_error[:, None] * before)
-        np.add.at(slopes[1], noise, false_error.T @ before)
-        slopes[2] += np.bincount(w, data_error, k) + np.bincount(noise, false_error.sum(axis=0), k)
-        rate = 0.2 * (1 - step / steps)
-        for p, g, s in zip((model.context, model.predicted, model.offset), slopes, squares):
-            g /= BATCH
-            s += g * g
-            p -= rate * g / np.sqrt(s)
-    return model
+    model = LogBilinear(*(x.astype(np.float32) for x in (
+        rng.normal(0, 0.1, (2, k, SIZE)), rng.normal(0, 0.1, (k, SIZE)), np.log(share))))
+    tokens = pairs[2].sum()
+    if not tokens:
+        return model
+    skipped, adjacent, before = (pairs / tokens).astype(np.float32)
+    parameters = (model.context, model.predicted, model.offset)
+    means, squares = ([np.zeros_like(p) for p in parameters] for _ in range(2))
+    reached = -np.inf
+    for step in count(1):
+        two, one = model.context @ model.predicted.T
+        one += model.offset
+        top_two, top_one = two.max(axis=1, keepdims=True), one.max(axis=1, keepdims=True)
+        likelihood = float((skipped * two).sum() + (adjacent * one).sum())
+        two, one = np.exp(two - top_two), np.exp(one - top_one)
+        sums = np.maximum(two @ one.T, np.finfo(np.float32).tiny)
+        likelihood -= float((before * (np.log(sums) + top_two + top_one.T)).sum())
+        if step % STEPS == 0:
+            if not likelihood - reached >= GAIN:
+                break
+            reached = likelihood
+        # how much more often each pair occurs than the model expects
+        weight = before / sums
+        more_two, more_one = skipped - two * (weight @ one), adjacent - one * (weight.T @ two)
+        slopes = (np.stack([more_two @ model.predicted, more_one @ model.predicted]),
+                  more_two.T @ model.context[0] + more_one.T @ model.context[1], more_one.sum(axis=0))
+        for p, g, m, s in zip(parameters, slopes, means, squares):
+            m += 0.1 * (g - m)
+            s += 0.01 * (g * g - s)
+            p += RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)
+    return LogBilinear(*(p.astype(np.float64) for p in parameters))
 
 
 @dataclass
@@ -154,49 +172,32 @@ def _hashes(chunk: T.Chunk) -> np.ndarray:
     return chunk.words.view(np.int64)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences of each word: (word, n), counted per batch before the shuffle."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def counted(texts: DataFrame, keys: Callable[[T.Chunk], np.ndarray], name: str) -> DataFrame:
+    """Occurrences of each key of the texts: (``name``, n), counted per batch before the shuffle."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.unique(_hashes(c), return_counts=True) for c in T.chunks(batch.column(0), T.LOWER)]
+            parts = [np.unique(keys(c), return_counts=True) for c in T.chunks(batch.column(0), T.LOWER)]
             if parts:
-                words, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-                n = np.bincount(which, np.concatenate([p[1] for p in parts]), len(words)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
+                found, which = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+                n = np.bincount(which, np.concatenate([p[1] for p in parts]), len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=[name, "n"])
 
-    return texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def drawn_triples(texts: DataFrame, frequent: FrequentWords, classes: int, share: float) -> DataFrame:
-    """Class triples to train on: (code), each token of ``texts`` drawn with the chance ``share``.
-
-    The draws of a piece of text depend on its words only, so a task that runs
-    again draws the same."""
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in T.chunks(batch.column(0), T.LOWER):
-                words = _hashes(chunk)
-                two, one, word = class_triples(*with_ends(chunk, frequent.look_up(words)[1], END))
-                rng = np.random.default_rng([len(chunk), int(np.bitwise_xor.reduce(words.view(np.uint64)))])
-                taken = np.flatnonzero(rng.random(len(word)) < share)
-                codes = (two[taken] * classes + one[taken]) * classes + word[taken]
-                yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64))], names=["code"])
+    return texts.mapInArrow(tally, f"{name} bigint, n bigint").groupBy(name).agg(F.sum("n").alias("n"))
 
-    return texts.mapInArrow(draw, "code bigint")
 
+def pair_counts(texts: DataFrame, frequent: FrequentWords, classes: int) -> np.ndarray:
+    """How often each of the ``class_pairs`` occurs in all tokens of ``texts``."""
+    def pairs(chunk: T.Chunk) -> np.ndarray:
+        return class_pairs(class_triples(*with_ends(chunk, frequent.look_up(_hashes(chunk))[1], END)), classes)
 
-def collected(codes: DataFrame, dtype: np.dtype) -> np.ndarray:
-    """The single column of a written table in ascending order, fetched in parts
-    so that only the result itself has to fit into the driver."""
-    files = sorted(codes.inputFiles())
-    out, at = np.empty(codes.count(), dtype), 0
+    counts = materialize(counted(texts, pairs, "pair"), "class-pairs")
+    out, files = np.zeros(3 * classes ** 2), sorted(counts.inputFiles())
     for i in range(PARTS):
         if part := files[i::PARTS]:
-            for column in codes.sparkSession.read.schema(codes.schema).parquet(*part).toArrow()[0].chunks:
-                out[at:at + len(column)] = column.to_numpy()
-                at += len(column)
-    out.sort()
-    return out
+            rows = counts.sparkSession.read.schema(counts.schema).parquet(*part).toArrow()
+            out[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    discard(counts)
+    return out.reshape(3, classes, classes)
 
 
 def text_log_probabilities(documents: DataFrame, held_out_folds: int = 7, id_col: str = "doc_id",
@@ -212,7 +213,7 @@ def text_log_probabilities(documents: DataFrame, held_out_folds: int = 7, id_col
                              is_held_out(id_col, held_out_folds).alias("held_out"),
                              F.col(text_col).cast("string").alias("text"))
     training = texts.filter(~F.col("held_out")).select("text")
-    counts = materialize(word_counts(training), "word-counts")
+    counts = materialize(counted(training, _hashes, "word"), "word-counts")
     ends = training.count()
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     top = most_frequent(counts, FREQUENT).toArrow().sort_by([("n", "descending"), ("word", "ascending")]).to_pandas()
@@ -224,10 +225,7 @@ def text_log_probabilities(documents: DataFrame, held_out_folds: int = 7, id_col
     named = frequent.classes > OTHER
     of_class = np.bincount(frequent.classes[named], frequent.counts[named], classes) + 1.0
     of_class[[OTHER, END]] += totals["n"] - frequent.counts[named].sum(), ends
-    draws = STEPS_PER_CLASS * BATCH * classes
-    triples = materialize(drawn_triples(training, frequent, classes, min(1.0, draws / max(n, 1))), "class-triples")
-    model = train(collected(triples, np.min_scalar_type(classes ** 3)), of_class / of_class.sum())
-    discard(triples)
+    model = fit(pair_counts(training, frequent, classes), of_class / of_class.sum())
     normalisers = model.normalisers()
 
     n_other, v_other = totals["n"] - int(frequent.counts[named].sum()), totals["v"] - int(named.sum())

@@ -135,6 +135,32 @@ def test_class_probabilities_are_normalised():
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
 
 
+def test_model_learns_from_every_token(spark, monkeypatch):
+    texts = ["a b c " * 100_000, "a c b", "b", "", None] + ["c a"] * 20
+    given = []
+    fit = neural_lm.fit
+    monkeypatch.setattr(neural_lm, "fit", lambda pairs, share: given.append(pairs) or fit(pairs, share))
+    rows = neural_lm.text_log_probabilities(table(spark, texts)).collect()
+    training = [(texts[r.doc_id] or "").split() + [None] for r in rows if not r.held_out]
+    want = [Counter(), Counter(), Counter()]
+    for t in training:
+        for two, one, word in zip([None, None, *t], [None, *t], t):
+            for counts, pair in zip(want, ((two, word), (one, word), (two, one))):
+                counts[pair] += 1
+    assert len(training[0]) > 300_000
+    assert [sorted(x[x > 0]) for x in given[0]] == [sorted(c.values()) for c in want]
+
+
+def test_fitted_model_follows_the_pairs_it_was_given():
+    rng, k = np.random.default_rng(3), 6
+    chance = rng.dirichlet(np.ones(k), k)  # of a class after the one before it
+    pairs = np.stack([np.outer(np.full(k, 1 / k), chance.mean(axis=0)), chance / k, np.full((k, k), 1 / k ** 2)]) * 10 ** 6
+    model = neural_lm.fit(pairs, chance.mean(axis=0))
+    two, one, word = (x.ravel() for x in np.meshgrid(*[np.arange(k)] * 3, indexing="ij"))
+    found = 10.0 ** model.log10((two, one, word), model.normalisers()).reshape(k, k, k)
+    assert np.allclose(found, chance, atol=0.05)
+
+
 def test_classes_grow_with_the_vocabulary():
     sizes = [neural_lm.number_of_classes(v) for v in (0, 10**3, 10**6, 10**9)]
     assert sizes == [2, 82, 802, 8002]
